@@ -32,6 +32,10 @@ def stop_words_of(line: Column | str) -> Column:
     return F.split(line, SEPARATOR_PATTERN, -1)
 
 
-def without(words: Column | str, unwanted: Collection[str]) -> Column:
-    """An array of words less every occurrence of the unwanted ones. Order and repeats are kept."""
-    return F.filter(words, lambda word: ~word.isin(sorted(unwanted)))
+def without(words: str, unwanted: Collection[str]) -> Column:
+    """The array column ``words`` less every occurrence of the unwanted words. Order and repeats are kept."""
+    if not unwanted:
+        return F.col(words)
+    # As one SQL string the list reaches the JVM in a single call, where ``isin`` would take several per word.
+    listed = ", ".join("'" + word.replace("\\", "\\\\").replace("'", "\\'") + "'" for word in sorted(unwanted))
+    return F.expr(f"filter(`{words}`, word -> word NOT IN ({listed}))")

@@ -11,10 +11,10 @@ from pyspark.sql.types import StructType
 
 
 def literal_rows(spark: SparkSession, schema: str | StructType, rows: Iterable[Sequence]) -> DataFrame:
-    """A DataFrame of a few given rows. Passing them as Arrow keeps them in the plan, with no tasks to run."""
+    """A DataFrame of a few given rows. Passed as Arrow, they become part of the plan and need no Python task."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)
 
 
 def literal_column(spark: SparkSession, schema: str, values: Iterable) -> DataFrame:

@@ -73,9 +73,11 @@ class Lookup:
         sample = rows.select(*self.keys).sample(KEY_SAMPLE_FRACTION, seed=0)
         uses = materialize(sample.groupBy(*self.keys).agg(F.expr("count(*) AS _uses")))
         total = uses.selectExpr("coalesce(sum(_uses), 1)").collect()[0][0]
-        budget = broadcast_budget(rows.sparkSession)
-        answers = uses.join(self.table.hint("merge"), self.keys, "left")
-        return materialize(answers.where(f"_uses / {total} * {budget} >= {_row_bytes(self.table)}").drop("_uses"))
+        allowance = f"_uses / {total} * {broadcast_budget(rows.sparkSession)}"
+        candidates = uses.where(f"{allowance} >= {_row_bytes(uses)}")
+        found = self.table.join(F.broadcast(candidates), self.keys, "left_semi")
+        answers = candidates.join(found.hint("merge"), self.keys, "left")
+        return materialize(answers.where(f"{allowance} >= {_row_bytes(self.table)}").drop("_uses"))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

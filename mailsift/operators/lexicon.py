@@ -9,14 +9,17 @@ from mailsift.operators.counts import tally
 from mailsift.operators.joins import Lookup, lookup
 from mailsift.operators.naive_bayes import decide, prior_odds
 from mailsift.operators.ordering import with_position
-from mailsift.operators.terms import count_terms, to_bags
+from mailsift.operators.terms import to_bags
 from mailsift.session import materialize
 
 
 def lexicon_of(documents: DataFrame) -> DataFrame:
     """Every distinct ``term``, numbered from 0 in byte order as ``feature``, with its frequencies."""
-    frequencies = (
-        count_terms(documents).groupBy("term").agg(F.expr("sum(cnt) AS occurrences"), F.expr("count(*) AS n_docs"))
+    # Each document lists its occurrences and then its distinct terms, so that one aggregation counts both.
+    sized = documents.selectExpr("size(terms) AS n", "terms")
+    entries = sized.selectExpr("n", "posexplode(concat(terms, array_distinct(terms))) AS (i, term)")
+    frequencies = entries.groupBy("term").agg(
+        F.expr("count_if(i < n) AS occurrences"), F.expr("count_if(i >= n) AS n_docs")
     )
     return with_position(frequencies, "term", "feature").select("term", "feature", "occurrences", "n_docs")
 

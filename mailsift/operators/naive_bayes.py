@@ -19,7 +19,7 @@ from functools import cached_property
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,7 +36,7 @@ from mailsift.operators.counts import (
     without_each_fold,
     zero_counts,
 )
-from mailsift.operators.joins import Lookup, broadcast_budget, lookup
+from mailsift.operators.joins import BROADCAST_BYTES, Lookup, broadcast_budget, lookup
 from mailsift.operators.vectors import Hashing
 from mailsift.session import materialize
 
@@ -45,6 +45,11 @@ TIE = 1e-9
 MAX_DENSE_MODELS = 20_000
 
 
+def dense_capacity(spark: SparkSession) -> int:
+    """How many buckets, over all models, fit the broadcast budget as an array of weights."""
+    return broadcast_budget(spark) // np.dtype(np.float64).itemsize
+
+
 def prior_odds(smoothing: float) -> str:
     """SQL for the margin of an empty vector. It is infinite if training saw only one class."""
     return (
@@ -168,6 +173,8 @@ class NaiveBayes:
         """
         if self._dense is not None:
             return decide(self._margins_in_place(examples, keep_unscored))
+        if examples.isStreaming:
+            raise ValueError(f"only hashed models within {BROADCAST_BYTES} can score a stream directly")
         margins = self._margins_by_join(examples, [self.smoothing], keep_unscored)
         return decide(margins.drop("smoothing"))
 
@@ -186,7 +193,7 @@ class NaiveBayes:
             *self.keys, f"{prior_odds(self.smoothing)} AS prior", f"{_base_weight(self.smoothing)} AS base"
         )
         models = take_if_few(summary, MAX_DENSE_MODELS)
-        if models is None or 8 * sum(model.width for model in models) > broadcast_budget(spark):
+        if models is None or sum(model.width for model in models) > dense_capacity(spark):
             return None
 
         widths = np.array([model.width for model in models], dtype=np.int64)

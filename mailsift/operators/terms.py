@@ -53,7 +53,8 @@ def drop_stop_words(
         return _drop_by_join(tokenized, stop_list)
     return (
         tokenized.withColumn("_kept", without("_tokens", stop_list))
-        .withColumn("terms", without(F.transform("_kept", term_of), stop_list))
+        .withColumn("terms", F.transform("_kept", term_of))
+        .withColumn("terms", without("terms", stop_list))
         .selectExpr(
             "* EXCEPT (_tokens, _kept)",
             "bigint(size(_tokens) - size(_kept)) AS dropped_tokens",

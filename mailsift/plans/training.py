@@ -89,7 +89,7 @@ def mailbox_models(
     training, test = MailData(spark, data_dir, stop_file).split(test_fold, "mailbox_id")
     counts = materialize(tally(training, "mailbox_id"))
     personal = counts.where("mailbox_id IS NOT NULL").withColumn("model", F.lit("own"))
-    shared = pooled(counts, "mailbox_id").selectExpr("*", "'shared' AS model", "0L AS owner")
+    shared = materialize(pooled(counts, "mailbox_id")).selectExpr("*", "'shared' AS model", "0L AS owner")
     models = NaiveBayes.from_counts(personal.withColumnRenamed("mailbox_id", "owner").unionByName(shared))
 
     has_both = personal.where("feature IS NULL AND spam > 0 AND ham > 0")

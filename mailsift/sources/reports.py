@@ -31,7 +31,8 @@ def append_rows(rows: DataFrame, report: str, order: Sequence[Column | str]) ->
 def read_rows(spark: SparkSession, report: str, schema: StructType | str) -> DataFrame:
     """The rows of a tab-separated report, or of one run's folder, without the headers."""
     reader = spark.read.schema(schema).options(**_TSV, multiLine=True, mode="FAILFAST", recursiveFileLookup=True)
-    return reader.csv(literal_glob(report))
+    # The reader takes an empty string for null; a report has no null text.
+    return reader.csv(literal_glob(report)).fillna("")
 
 
 def append_text(rows: DataFrame, report: str, text: str, order: Sequence[Column | str]) -> str:
