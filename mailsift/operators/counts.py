@@ -15,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from mailsift.operators.vectors import HASHING_COLUMNS
 
@@ -109,19 +110,24 @@ def without_two_folds(counts: DataFrame, folds: Sequence) -> DataFrame:
 
     Where the two are the same, only that one fold is left out.
     """
-    keys = keys_of(counts, "fold")
-    totals = counts.groupBy(*keys, "feature").agg(
+    totals = counts.groupBy(*keys_of(counts, "fold"), "feature").agg(
         *(F.expr(f"sum({name}) AS {name}") for name in CLASSES),
-        F.expr("map_from_entries(collect_list(struct(fold, struct(spam, ham)))) AS share"),
-    )
-    choices = F.lit(list(folds)).cast(f"array<{counts.schema['fold'].dataType.simpleString()}>")
-    outer = totals.withColumn("test_fold", F.explode(choices)).withColumns(
-        {name: F.expr(f"{name} - zeroifnull(share[test_fold].{name})") for name in CLASSES}
+        F.expr("map_from_entries(collect_list(struct(fold, struct(spam, ham)))) AS _shares"),
     )
-    inner = outer.withColumn("fold", F.explode(choices)).withColumns(
-        {name: F.expr(f"{name} - zeroifnull(share[nullif(fold, test_fold)].{name})") for name in CLASSES}
+    return (
+        totals.withColumn("_folds", F.lit(list(folds)).cast(ArrayType(counts.schema["fold"].dataType)))
+        .withColumn("_shares", F.expr("transform(_folds, fold -> struct(fold, _shares[fold]))"))
+        .selectExpr("*", "inline_outer(_shares) AS (test_fold, _outer)")
+        .selectExpr("*", "inline_outer(_shares) AS (fold, _inner)")
+        .selectExpr(
+            "* EXCEPT (spam, ham, _folds, _shares, _outer, _inner)",
+            *(
+                f"{name} - zeroifnull(_outer.{name}) - IF(fold = test_fold, 0, zeroifnull(_inner.{name})) AS {name}"
+                for name in CLASSES
+            ),
+        )
+        .where("spam + ham > 0")
     )
-    return inner.where("spam + ham > 0").drop("share")
 
 
 def set_sizes(counts: DataFrame) -> DataFrame:

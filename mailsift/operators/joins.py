@@ -22,8 +22,8 @@ def broadcast_budget(spark: SparkSession) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether the table is within the broadcast budget."""
-    size = table.selectExpr(f"sum({_row_bytes(table)})").collect()[0][0]
-    return (size or 0) <= broadcast_budget(table.sparkSession)
+    size = table.selectExpr(f"zeroifnull(sum({_row_bytes(table)}))").first()[0]
+    return size <= broadcast_budget(table.sparkSession)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -31,6 +31,11 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return table.hint("broadcast" if fits_broadcast(table) else "merge")
 
 
+def having_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``table`` that agree with a row of ``keys``. For few keys the table is scanned but not shuffled."""
+    return table.join(broadcast_if_small(keys), keys.columns, "left_semi")
+
+
 class Lookup:
     """A table with one row per key, to be left-joined to many more rows whose keys may be very uneven.
 
@@ -56,28 +61,33 @@ class Lookup:
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, "left")
 
-        table = self.table.hint("merge")
         keyless = " OR ".join(f"`{key}` IS NULL" for key in self.keys)
         keyed = rows.where(f"NOT ({keyless})")
-        hot = F.broadcast(self._most_used(keyed))
-        in_place = rows.join(hot.withColumn("_hot", F.lit(True)), self.keys, "left").where(f"_hot OR {keyless}")
-        shuffled = keyed.join(hot, self.keys, "left_anti").join(table, self.keys, "left")
-        return in_place.drop("_hot").unionByName(shuffled)
+        hot, rest = self._divided(keyed.select(*self.keys))
+        flagged = rows.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), self.keys, "left")
+        shuffled = keyed.join(F.broadcast(hot), self.keys, "left_anti").join(rest.hint("merge"), self.keys, "left")
+        return flagged.where(f"_hot OR {keyless}").drop("_hot").unionByName(shuffled)
 
-    def _most_used(self, rows: DataFrame) -> DataFrame:
-        """The answers for the keys whose share of the rows is at least their share of the budget.
+    def _divided(self, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The answers to broadcast, unknown keys included, and the table in which to look up the other keys.
 
-        Shares of the rows add up to 1, so these answers together cannot exceed the budget. The sample only
-        decides which way a key is joined; every row is joined either way.
+        An answer is broadcast if its key's share of the rows is at least its own share of the budget. The former add
+        up to 1, so together these answers cannot exceed the budget. A sample estimates the shares; it only decides
+        which way a key is joined, and every row is joined either way.
         """
-        sample = rows.select(*self.keys).sample(KEY_SAMPLE_FRACTION, seed=0)
+        sample = asked.sample(KEY_SAMPLE_FRACTION, seed=0)
         uses = materialize(sample.groupBy(*self.keys).agg(F.expr("count(*) AS _uses")))
-        total = uses.selectExpr("coalesce(sum(_uses), 1)").collect()[0][0]
-        allowance = f"_uses / {total} * {broadcast_budget(rows.sparkSession)}"
+        total, key_bytes = uses.selectExpr("coalesce(sum(_uses), 1)", f"zeroifnull(sum({_row_bytes(asked)}))").first()
+        table, budget = self.table, broadcast_budget(asked.sparkSession)
+        if key_bytes <= budget * KEY_SAMPLE_FRACTION:
+            # Few keys are asked for, as in one batch of a stream, so most of the table can stay where it is.
+            table = materialize(having_keys(table, materialize(asked.distinct())))
+
+        allowance = f"_uses / {total} * {budget}"
         candidates = uses.where(f"{allowance} >= {_row_bytes(uses)}")
-        found = self.table.join(F.broadcast(candidates), self.keys, "left_semi")
+        found = table.join(F.broadcast(candidates), self.keys, "left_semi")
         answers = candidates.join(found.hint("merge"), self.keys, "left")
-        return materialize(answers.where(f"{allowance} >= {_row_bytes(self.table)}").drop("_uses"))
+        return materialize(answers.where(f"{allowance} >= {_row_bytes(table)}").drop("_uses")), table
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -15,16 +15,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, reduce
+from itertools import chain
 
-import numpy as np
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from mailsift.functions.sparse import dot_products
-from mailsift.operators.bounded import literal_rows, take_if_few
+from mailsift.operators.bounded import take_if_few
 from mailsift.operators.counts import (
     added,
     by_label,
@@ -36,18 +33,14 @@ from mailsift.operators.counts import (
     without_each_fold,
     zero_counts,
 )
-from mailsift.operators.joins import BROADCAST_BYTES, Lookup, broadcast_budget, lookup
+from mailsift.operators.joins import BROADCAST_BYTES, Lookup, lookup
+from mailsift.operators.packed import PackedModels, in_packs, pack_capacity
 from mailsift.operators.vectors import Hashing
 from mailsift.session import materialize
 
 # Margins this close to zero are ties, so that the order of summation cannot flip a verdict.
 TIE = 1e-9
-MAX_DENSE_MODELS = 20_000
-
-
-def dense_capacity(spark: SparkSession) -> int:
-    """How many buckets, over all models, fit the broadcast budget as an array of weights."""
-    return broadcast_budget(spark) // np.dtype(np.float64).itemsize
+MAX_PACKED_MODELS = 100_000
 
 
 def prior_odds(smoothing: float) -> str:
@@ -63,7 +56,7 @@ def _base_weight(smoothing: float) -> str:
     return f"ln(try_divide(ham_total + n_features * {smoothing}D, spam_total + n_features * {smoothing}D))"
 
 
-def _own_weight(smoothing: float) -> str:
+def _extra_weight(smoothing: float) -> str:
     """SQL for the rest of a feature's weight, which is 0 for a feature without counts."""
     return f"ln((spam + {smoothing}D) / (ham + {smoothing}D))"
 
@@ -126,7 +119,8 @@ class NaiveBayes:
         """How documents must be hashed for these models to score them; None if they take exact terms."""
         if not is_hashed(self.features):
             return None
-        return [Hashing(*row) for row in self.classes.select(*Hashing._fields).distinct().collect()]
+        models = chain(*self._packs) if self._packs else self.classes.select(*Hashing._fields).distinct().collect()
+        return sorted({Hashing(model.width, model.signed) for model in models})
 
     def union(self, other: NaiveBayes) -> NaiveBayes:
         """Both sets of models as one. No two models may have the same keys."""
@@ -136,7 +130,7 @@ class NaiveBayes:
 
     def weights(self) -> DataFrame:
         """``features`` with the ``weight`` that one occurrence adds to the margin."""
-        weight = f"{_own_weight(self.smoothing)} + {_base_weight(self.smoothing)} AS weight"
+        weight = f"{_extra_weight(self.smoothing)} + {_base_weight(self.smoothing)} AS weight"
         return lookup(self.features, self.classes, self.keys).selectExpr(*self.features.columns, weight)
 
     def parameters(self) -> DataFrame:
@@ -168,15 +162,16 @@ class NaiveBayes:
         columns. Its remaining columns must identify it. An example that no model matches is left out, or has
         nulls if ``keep_unscored``.
 
-        Hashed models that fit the broadcast budget score in place, with no shuffle, and so can score a stream.
-        All others are joined to the examples feature by feature.
+        Hashed models score in place, with no shuffle, as many at a time as fit the broadcast budget; if all of them
+        fit, they can score a stream. Exact terms, and models too wide for that, are joined to the examples.
         """
-        if self._dense is not None:
-            return decide(self._margins_in_place(examples, keep_unscored))
+        if self._all_packed is not None:
+            return decide(self._all_packed.margins(examples, keep_unscored))
         if examples.isStreaming:
             raise ValueError(f"only hashed models within {BROADCAST_BYTES} can score a stream directly")
-        margins = self._margins_by_join(examples, [self.smoothing], keep_unscored)
-        return decide(margins.drop("smoothing"))
+        if self._packs and not keep_unscored:
+            return decide(self._margins_by_pack(examples))
+        return decide(self._margins_by_join(examples, [self.smoothing], keep_unscored).drop("smoothing"))
 
     def score_at(self, examples: DataFrame, smoothings: Sequence[float]) -> DataFrame:
         """Like :meth:`score`, with one row for each ``smoothing``. All strengths share one join."""
@@ -184,50 +179,31 @@ class NaiveBayes:
         return decide(self._margins_by_join(examples, smoothings, keep_unscored=False))
 
     @cached_property
-    def _dense(self) -> tuple[DataFrame, Broadcast] | None:
-        """All weights end to end in one broadcast array, with where each model starts; None if they are too many."""
+    def _packs(self) -> list[list[Row]]:
+        """The models in runs that each fit the broadcast budget; no run if they cannot be packed."""
         if not is_hashed(self.features):
-            return None
-        spark = self.features.sparkSession
-        summary = self.classes.selectExpr(
-            *self.keys, f"{prior_odds(self.smoothing)} AS prior", f"{_base_weight(self.smoothing)} AS base"
-        )
-        models = take_if_few(summary, MAX_DENSE_MODELS)
-        if models is None or sum(model.width for model in models) > dense_capacity(spark):
-            return None
+            return []
+        terms = f"{prior_odds(self.smoothing)} AS intercept", f"{_base_weight(self.smoothing)} AS base"
+        models = take_if_few(self.classes.selectExpr(*self.keys, *terms), MAX_PACKED_MODELS)
+        capacity = pack_capacity(self.features.sparkSession)
+        if models is None or any(model.width > capacity for model in models):
+            return []
+        return list(in_packs(models, capacity))
 
-        widths = np.array([model.width for model in models], dtype=np.int64)
-        starts = (np.cumsum(widths) - widths).tolist()
-        layout = literal_rows(
-            spark,
-            StructType(list(summary.schema)).add("start", "long"),
-            [(*model, start) for model, start in zip(models, starts)],
-        )
-        cells = self.features.join(F.broadcast(layout), self.keys)
-        cells = cells.selectExpr("start + feature AS cell", f"{_own_weight(self.smoothing)} AS own").toArrow()
-        weights = np.repeat([model.base for model in models], widths)
-        weights[cells["cell"].to_numpy()] += cells["own"].to_numpy()
-        return layout, spark.sparkContext.broadcast(weights)
-
-    def _split_keys(self, examples: DataFrame) -> tuple[list[str], list[str]]:
-        """The key columns that the examples have, and those that they gain."""
-        shared = [key for key in self.keys if key in examples.columns]
-        return shared, [key for key in self.keys if key not in shared]
-
-    def _margins_in_place(self, vectors: DataFrame, keep_unscored: bool) -> DataFrame:
-        layout, weights = self._dense
-        shared, gained = self._split_keys(vectors)
-        choices = layout.groupBy(*shared).agg(F.collect_list(F.struct(*gained, "prior", "start")).alias("_models"))
-        matched = vectors.join(F.broadcast(choices), shared, "left").withColumn(
-            "_products", dot_products("features", "counts", "_models.start", weights)
-        )
-        inline = "inline_outer" if keep_unscored else "inline"
-        return matched.selectExpr(
-            "* EXCEPT (features, counts, _models, _products)",
-            f"{inline}(arrays_zip(_models, _products)) AS (_model, _product)",
-        ).selectExpr(
-            "* EXCEPT (_model, _product)", *(f"_model.{key}" for key in gained), "_model.prior + _product AS margin"
-        )
+    @cached_property
+    def _all_packed(self) -> PackedModels | None:
+        return PackedModels(self._packs[0], self._extra_weights()) if len(self._packs) == 1 else None
+
+    def _extra_weights(self) -> DataFrame:
+        return self.features.selectExpr(*self.keys, "feature", f"{_extra_weight(self.smoothing)} AS extra")
+
+    def _margins_by_pack(self, vectors: DataFrame) -> DataFrame:
+        vectors, extras, parts = materialize(vectors), materialize(self._extra_weights()), []
+        for models in self._packs:
+            pack = PackedModels(models, extras)
+            parts.append(materialize(pack.margins(vectors)))
+            pack.release()
+        return reduce(DataFrame.unionByName, parts)
 
     def _margins_by_join(self, examples: DataFrame, smoothings: Sequence[float], keep_unscored: bool) -> DataFrame:
         features, classes = self._lookups
@@ -241,11 +217,11 @@ class NaiveBayes:
         entries = features.join(features.prepare(examples).selectExpr(*identity, *entry))
         sums = entries.groupBy(*identity).agg(
             F.expr(f"sum({counted}) AS _length"),
-            *(F.expr(f"sum(value * {_own_weight(a)}) AS _own_{i}") for i, a in enumerate(smoothings)),
+            *(F.expr(f"sum(value * {_extra_weight(a)}) AS _extra_{i}") for i, a in enumerate(smoothings)),
         )
         totals = classes.join(classes.prepare(sums))
         margins = ", ".join(
-            f"{a}D, {prior_odds(a)} + zeroifnull(_own_{i}) + zeroifnull(_length * {_base_weight(a)})"
+            f"{a}D, {prior_odds(a)} + zeroifnull(_extra_{i}) + zeroifnull(_length * {_base_weight(a)})"
             for i, a in enumerate(smoothings)
         )
         scored = totals if keep_unscored else totals.where("n_features IS NOT NULL")
@@ -256,7 +232,8 @@ class NaiveBayes:
         return Lookup(self.features, [*self.keys, "feature"]), Lookup(self.classes, self.keys)
 
     def _one_row_per_model(self, examples: DataFrame, classes: DataFrame) -> DataFrame:
-        shared, gained = self._split_keys(examples)
+        shared = [key for key in self.keys if key in examples.columns]
+        gained = [key for key in self.keys if key not in shared]
         if not gained:
             return examples
         choices = Lookup(classes.groupBy(*shared).agg(F.collect_list(F.struct(*gained)).alias("_models")), shared)

@@ -113,6 +113,6 @@ def merge_file_changes(spark: SparkSession, data_dir: str, *, output: str | None
     """Bring the stored corpus up to date with new, rewritten, relabelled and removed files."""
     data = MailData(spark, data_dir)
     store = CorpusStore(spark, f"{output_folder(spark, output)}/corpus_store")
-    store.create(data.table("mail_files"))
+    store.create(data.table("mail_files"), data.size("mail_files"))
     store.apply(data.table("file_changes"))
     return store.files()

@@ -134,7 +134,7 @@ def update_model(
     """
     data, folder = MailData(spark, data_dir, stop_file), output_folder(spark, output)
     store, model = CorpusStore(spark, f"{folder}/corpus_store"), Versions(spark, f"{folder}/model")
-    store.create(data.texts("mail_files"))
+    store.create(data.texts("mail_files"), data.size("mail_files"))
     store.refresh_model(model, data.stop_list)
     store.apply(data.table("file_changes"))
     store.refresh_model(model, data.stop_list)

@@ -15,7 +15,7 @@ from mailsift.operators.counts import accumulated, example_counts, pooled, tally
 from mailsift.operators.folds import FoldLayout, hold_out, list_folds
 from mailsift.operators.lexicon import most_telling_terms
 from mailsift.operators.metrics import confusion, with_metrics
-from mailsift.operators.naive_bayes import NaiveBayes, dense_capacity
+from mailsift.operators.naive_bayes import NaiveBayes
 from mailsift.operators.validation import out_of_fold_models, score_out_of_fold
 from mailsift.operators.vectors import WIDTHS, signed, to_vectors, unsigned, width_rows
 from mailsift.session import materialize, output_folder
@@ -88,13 +88,11 @@ def width_search(
     stop_file: str | None = STOP_FILE,
 ) -> DataFrame:
     """Double the width until ``patience`` widths in a row bring no fewer validation errors than the best so far."""
-    data = MailData(spark, data_dir, stop_file)
-    documents = materialize(data.training(test_fold))
+    documents = materialize(MailData(spark, data_dir, stop_file).training(test_fold))
     ladder = [first_width << step for step in range(max_doublings + 1)]
-    buckets_per_pass = dense_capacity(spark) // max(hold_out(data.folds(), test_fold)[0].count(), 1)
 
     def errors_by_width() -> Iterator[tuple[int, int]]:
-        for widths in _in_passes(ladder, widths_per_pass, buckets_per_pass):
+        for widths in batched(ladder, widths_per_pass):
             predictions = score_out_of_fold(to_vectors(documents, signed(*widths)))
             errors = dict(predictions.where("prediction != label").groupBy("width").count().collect())
             yield from ((width, errors.get(width, 0)) for width in widths)
@@ -107,17 +105,6 @@ def width_search(
     return literal_rows(spark, "width int, errors bigint, improved boolean", tried)
 
 
-def _in_passes(widths: Sequence[int], max_widths: int, max_buckets: int) -> Iterator[list[int]]:
-    """Runs of widths to try together, kept short enough for their models to score without a join."""
-    together = []
-    for width in widths:
-        if together and (len(together) == max_widths or sum(together) + width > max_buckets):
-            yield together
-            together = []
-        together.append(width)
-    yield together
-
-
 def signing_comparison(
     spark: SparkSession,
     data_dir: str,

@@ -6,6 +6,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Mapping
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_materialized: WeakSet[DataFrame] = WeakSet()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Every job also runs in a session built elsewhere."""
@@ -52,6 +55,13 @@ def output_folder(spark: SparkSession, output: str | None = None) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a reliable checkpoint, for several readers or to cut a growing lineage."""
+    """Compute ``rows`` once into a reliable checkpoint, for several readers or to cut a growing lineage.
+
+    A result of this function is returned as it is, so an operator may ask for it without knowing its caller.
+    """
+    if rows in _materialized:
+        return rows
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    _materialized.add(stored)
+    return stored

@@ -23,10 +23,11 @@ class CorpusStore:
     def __init__(self, spark: SparkSession, path: str):
         self.table = KeyedTable(spark, path, ["file_path"], _PRECEDENCE)
 
-    def create(self, mail_files: DataFrame) -> None:
+    def create(self, mail_files: DataFrame, expected_bytes: int) -> None:
         """Store the original files, unless that has been done."""
         columns = ("file_path", "mailbox_id", "modified_at", "contents")
-        self.table.create(mail_files.selectExpr(*columns, "bigint(NULL) AS change_id", "false AS is_removal"))
+        originals = mail_files.selectExpr(*columns, "bigint(NULL) AS change_id", "false AS is_removal")
+        self.table.create(originals, expected_bytes)
 
     def apply(self, changes: DataFrame) -> None:
         """Merge writes and removals, in whatever order and however often they arrive."""

@@ -34,6 +34,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def folders(self) -> list[str]:
         """The names of the folders directly inside this one."""
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path) if entry.isDirectory()]

@@ -12,21 +12,23 @@ from mailsift.operators.folds import in_folds
 from mailsift.operators.terms import StopList, stop_list_from
 from mailsift.sources.filesystem import Location, literal_glob
 
+BYTES_PER_TASK = 16 * 2**20
+
 
 def read_corpus(spark: SparkSession, root: str) -> DataFrame:
     """One row per non-empty file directly in a fold: ``file_path``, ``contents``, ``fold``, ``name`` and ``label``.
 
     Bytes that are not UTF-8 are read as U+FFFD.
     """
-    root = _existing(spark, root).qualified()
+    location = _existing(spark, root)
+    root = location.qualified()
     # Unlike the text source, this one gives paths unescaped and does not take a name's ending for a compression.
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_glob(root))
-    return in_folds(
-        files.where("length > 0").selectExpr(
-            f"substring(path, {len(root.rstrip('/')) + 2}) AS file_path",
-            "make_valid_utf8(string(content)) AS contents",
-        )
-    )
+    # Spark reckons megabytes for opening a file, and would start a task for every few dozen mails.
+    tasks = max(spark.sparkContext.defaultParallelism, location.size() // BYTES_PER_TASK)
+    below_root = f"substring(path, {len(root.rstrip('/')) + 2}) AS file_path"
+    mails = files.where("length > 0").selectExpr(below_root, "make_valid_utf8(string(content)) AS contents")
+    return in_folds(mails.coalesce(tasks))
 
 
 def read_folds(spark: SparkSession, root: str) -> DataFrame:

@@ -2,28 +2,36 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.operators.changes import latest_per_key
-from mailsift.operators.joins import broadcast_if_small
+from mailsift.operators.joins import broadcast_if_small, having_keys
 from mailsift.session import materialize
 from mailsift.sources.versions import Versions
 
+BUCKET_BYTES = 256 * 2**20
+
+# Every so many upserts, a new copy is written if they have grown to this share of the last one.
+COMPACTION_INTERVAL = 50
+COMPACTION_SHARE = 0.1
+
+# A copy's partition column is named for the number of its buckets, such as bucket_of_400.
+_BUCKET_PREFIX = "bucket_of_"
+
 
 class KeyedTable:
     """A full copy plus the upserts made since. Of the rows with one key, the last by ``order`` counts.
 
-    An upsert writes only its own rows, as one new version, so it costs little however large the table is, and it
-    happens whole or not at all. After ``compact_every`` upserts a new full copy is written, to keep reads short.
+    An upsert writes only its own rows, as one new version, so it happens whole or not at all. A large copy is
+    partitioned by a hash of the key, so that the rows which an upsert replaces are found without reading all of it.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str], compact_every: int = 100
-    ):
-        self.keys, self.order, self.compact_every = list(keys), list(order), compact_every
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str]):
+        self.keys, self.order = list(keys), list(order)
         self._copies = Versions(spark, f"{path}/copies")
         self._upserts = Versions(spark, f"{path}/upserts")
 
@@ -32,29 +40,40 @@ class KeyedTable:
         upserted = self._upserts.latest()
         return self._copies.latest() if upserted is None else upserted
 
-    def create(self, rows: DataFrame) -> None:
+    def create(self, rows: DataFrame, expected_bytes: int = 0) -> None:
         """Start the table with these rows, unless it exists."""
         if self.version() is None:
-            self._copies.write(0, rows)
+            self._write_copy(0, rows, expected_bytes)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of a version, by default the latest."""
         copied = self._copies.latest(version)
-        copy = self._copies.read(copied)
-        upserts = self._upserts.read_all(copied, version)
+        copy, upserts = self._read_copy(copied), self._upserts.read_all(copied, version)
         if upserts is None:
             return copy
-        return self._restrict(copy, upserts, "left_anti").unionByName(self._latest(upserts))
+        untouched = copy.join(broadcast_if_small(upserts.select(*self.keys)), self.keys, "left_anti")
+        return untouched.unionByName(self._latest(upserts))
+
+    def find(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows with the keys of ``wanted``, which is read more than once."""
+        copied = self._copies.latest(version)
+        copy, upserts = self._read_copy(copied, wanted), self._upserts.read_all(copied, version)
+        candidates = copy if upserts is None else copy.unionByName(upserts)
+        return self._latest(having_keys(candidates, wanted.select(*self.keys)))
 
     def upsert(self, rows: DataFrame) -> None:
         """Store rows with distinct keys, none of which comes before the stored row with its key."""
-        version = self.version()
-        if version is None:
-            self._copies.write(0, rows)
+        previous = self.version()
+        if previous is None:
+            self.create(rows)
             return
-        self._upserts.write(version + 1, rows)
-        if version + 1 - self._copies.latest() >= self.compact_every:
-            self._copies.write(version + 1, self.read())
+        version = previous + 1
+        self._upserts.write(version, rows)
+        if version % COMPACTION_INTERVAL == 0:
+            copied = self._copies.latest()
+            copy_bytes, upsert_bytes = self._copies.size(after=copied - 1), self._upserts.size(after=copied)
+            if upsert_bytes >= COMPACTION_SHARE * copy_bytes:
+                self._write_copy(version, self.read(), copy_bytes + upsert_bytes)
 
     def merge(self, rows: DataFrame) -> None:
         """Upsert the rows that are news. Repeats and late arrivals do nothing, and alone they add no version."""
@@ -62,7 +81,7 @@ class KeyedTable:
         if self.version() is not None:
             news = materialize(news)
             rank = f"struct({', '.join(self.order)})"
-            stored = self._restrict(self.read(), news, "left_semi").selectExpr(*self.keys, f"{rank} AS _stored")
+            stored = self.find(news).selectExpr(*self.keys, f"{rank} AS _stored")
             compared = news.join(stored.hint("merge"), self.keys, "left")
             news = materialize(compared.where(f"_stored IS NULL OR {rank} > _stored").drop("_stored"))
             if news.isEmpty():
@@ -72,13 +91,33 @@ class KeyedTable:
     def changes(self, since: int, version: int) -> tuple[DataFrame, DataFrame]:
         """The rows that were replaced between two versions, and the rows that were stored in that time."""
         upserts = self._upserts.read_all(since, version)
-        return self._restrict(self.read(since), upserts, "left_semi"), self._latest(upserts)
+        return self.find(upserts, since), self._latest(upserts)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, self.order)
 
-    def _restrict(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        return rows.join(broadcast_if_small(others.select(*self.keys)), self.keys, how)
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.hash(*self.keys), F.lit(n_buckets))
+
+    def _write_copy(self, version: int, rows: DataFrame, expected_bytes: int) -> None:
+        n_buckets = math.ceil(expected_bytes / BUCKET_BYTES)
+        if n_buckets <= 1:
+            self._copies.write(version, rows)
+            return
+        column = f"{_BUCKET_PREFIX}{n_buckets}"
+        bucketed = rows.repartition(n_buckets, *self.keys).withColumn(column, self._bucket(n_buckets))
+        self._copies.write(version, bucketed, [column])
+
+    def _read_copy(self, version: int, wanted: DataFrame | None = None) -> DataFrame:
+        """A copy, or only those of its buckets in which the keys of ``wanted`` fall."""
+        copy = self._copies.read(version)
+        column = copy.columns[-1]
+        if not column.startswith(_BUCKET_PREFIX):
+            return copy
+        if wanted is not None:
+            buckets = wanted.select(self._bucket(int(column.removeprefix(_BUCKET_PREFIX)))).distinct().collect()
+            copy = copy.where(f"{column} IN ({', '.join(str(bucket) for (bucket,) in buckets) or 'NULL'})")
+        return copy.drop(column)
 
 
 def refresh_summary(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mailsift.operators.folds import hold_out, in_folds
 from mailsift.operators.terms import StopList, stop_list_from, to_documents
-from mailsift.sources.filesystem import literal_glob
+from mailsift.sources.filesystem import Location, literal_glob
 
 STOP_FILE = "basic"
 TEST_FOLD = "set1"
@@ -47,6 +47,10 @@ class MailData:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{literal_glob(self.data_dir)}/{name}.parquet")
 
+    def size(self, name: str) -> int:
+        """The bytes that a table takes in storage."""
+        return Location(self.spark, f"{self.data_dir}/{name}.parquet").size()
+
     def texts(self, name: str) -> DataFrame:
         """A table that is about to be tokenised. One with fewer splits than there are cores is spread over them."""
         rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism

@@ -62,6 +62,10 @@ class Versions:
         folders = [folder for _, folder in self._complete(after, up_to)]
         return self._load(folders) if folders else None
 
+    def size(self, after: int = -1) -> int:
+        """The bytes that the versions above a number take in storage."""
+        return sum(Location(self.spark, folder).size() for _, folder in self._complete(after, None))
+
     def _complete(self, after: int, up_to: int | None) -> Iterator[tuple[int, str]]:
         """One finished attempt for each version in the range, newest first."""
         root = Location(self.spark, self.path)

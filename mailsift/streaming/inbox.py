@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mailsift.operators.bounded import literal_rows
 from mailsift.operators.changes import once_each
+from mailsift.operators.joins import having_keys
 from mailsift.operators.terms import count_terms, to_documents
 from mailsift.operators.vectors import signed
 from mailsift.operators.verdicts import with_verdicts
@@ -96,7 +97,8 @@ def stream_new_terms(
 
     def upsert_unknown(changed: DataFrame, _: int) -> None:
         # Known terms are dropped after counting, when even the commonest is a single row and cannot skew the join.
-        table.upsert(materialize(changed).join(known, "term", "left_anti"))
+        changed = materialize(changed)
+        table.upsert(changed.join(having_keys(known, changed.select("term")), "term", "left_anti"))
 
     drain(usage, upsert_unknown, folder, mode="update")
     return literal_rows(spark, usage.schema, []) if table.version() is None else table.read()

@@ -70,7 +70,7 @@ def test_nothing_is_scored_without_training(spark, hashings):
     assert rows_of(outcomes(model.score(examples, keep_unscored=True))) == [(0, None, None)]
 
 
-@both_kinds
+@pytest.mark.parametrize("hashings", [None, signed(8, 11), signed(64)], ids=["exact", "in_packs", "too_wide"])
 def test_models_too_large_to_broadcast_score_the_same(spark, messy_data, request, hashings):
     examples = to_examples(MailData(spark, messy_data).documents(), hashings)
     columns = ("file_path", "margin", "prediction")

@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.ml.classification import NaiveBayes
@@ -10,6 +11,7 @@ from pyspark.ml.classification import NaiveBayes
 from mailsift.operators.bounded import literal_rows
 from mailsift.plans import corpus, features, inbox, training
 from mailsift.session import CHECKPOINT_DIR, output_folder, shared_folder
+from mailsift.sources import keyed
 from mailsift.sources.corpus_store import CorpusStore
 from mailsift.sources.keyed import KeyedTable, refresh_summary
 from mailsift.sources.tables import MailData
@@ -52,8 +54,25 @@ def test_a_version_written_twice_is_read_once(spark, tmp_path):
     assert_rows(log.read_all(), [(0,), (1,)])
 
 
-def test_upserts_and_their_summary_across_a_compaction(spark, tmp_path):
-    table = KeyedTable(spark, f"{tmp_path}/table", ["key"], ["time"], compact_every=2)
+def test_a_large_table_is_searched_in_the_buckets_of_the_keys_only(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], ["time"])
+    table.create(readings(spark, *((f"k{i}", 0, "x") for i in range(100))), expected_bytes=8 * keyed.BUCKET_BYTES)
+    assert table.read().count() == 100
+
+    # The files that do not hold the key are corrupted on purpose, so that reading them would fail.
+    others = [file for file in tmp_path.rglob("part-*") if "k7" not in pq.read_table(file)["key"].to_pylist()]
+    for file in others:
+        file.write_bytes(b"not parquet")
+    assert len(others) == 7
+    table.merge(readings(spark, ("k7", 1, "y")))
+    assert [rows_of(side) for side in table.changes(0, 1)] == [[("k7", 0, "x")], [("k7", 1, "y")]]
+    assert table.find(readings(spark)).isEmpty()
+
+
+def test_upserts_and_their_summary_across_a_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "COMPACTION_INTERVAL", 2)
+    monkeypatch.setattr(keyed, "BUCKET_BYTES", 2000)
+    table = KeyedTable(spark, f"{tmp_path}/table", ["key"], ["time"])
     summary = Versions(spark, f"{tmp_path}/summary")
     table.merge(readings(spark, ("a", 5, "x"), ("a", 4, "y"), ("b", 1, "y")))
     refresh_summary(summary, table, count_kinds, ["count"])
