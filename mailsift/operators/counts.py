@@ -10,12 +10,10 @@ or mailbox, by sums and differences of a table that is far smaller than the corp
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from mailsift.operators.vectors import HASHING_COLUMNS
 
@@ -105,31 +103,6 @@ def without_each_fold(counts: DataFrame) -> DataFrame:
     return others.where("spam + ham > 0")
 
 
-def without_two_folds(counts: DataFrame, folds: Sequence) -> DataFrame:
-    """From counts by ``fold``, the counts of everything outside each ``fold`` and each ``test_fold``.
-
-    Where the two are the same, only that one fold is left out.
-    """
-    totals = counts.groupBy(*keys_of(counts, "fold"), "feature").agg(
-        *(F.expr(f"sum({name}) AS {name}") for name in CLASSES),
-        F.expr("map_from_entries(collect_list(struct(fold, struct(spam, ham)))) AS _shares"),
-    )
-    return (
-        totals.withColumn("_folds", F.lit(list(folds)).cast(ArrayType(counts.schema["fold"].dataType)))
-        .withColumn("_shares", F.expr("transform(_folds, fold -> struct(fold, _shares[fold]))"))
-        .selectExpr("*", "inline_outer(_shares) AS (test_fold, _outer)")
-        .selectExpr("*", "inline_outer(_shares) AS (fold, _inner)")
-        .selectExpr(
-            "* EXCEPT (spam, ham, _folds, _shares, _outer, _inner)",
-            *(
-                f"{name} - zeroifnull(_outer.{name}) - IF(fold = test_fold, 0, zeroifnull(_inner.{name})) AS {name}"
-                for name in CLASSES
-            ),
-        )
-        .where("spam + ham > 0")
-    )
-
-
 def set_sizes(counts: DataFrame) -> DataFrame:
     """Per training set, each class's examples (``*_docs``) and values (``*_total``), and the vector length."""
     n_features = F.expr("max(bigint(width))" if is_hashed(counts) else "count(feature)")

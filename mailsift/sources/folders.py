@@ -1,6 +1,7 @@
 """A corpus on a file system: ``<root>/<fold>/<file>``, one mail per file.
 
-As everywhere in Spark, files and folders whose names start with ``.`` or ``_`` are hidden.
+As everywhere in Spark, files and folders whose names start with ``.`` or ``_`` are hidden, and so are uploads
+in progress, whose names end in ``._COPYING_``.
 """
 
 from __future__ import annotations
@@ -14,6 +15,13 @@ from mailsift.sources.filesystem import Location, literal_glob
 
 BYTES_PER_TASK = 16 * 2**20
 
+_READ_OPTIONS = {
+    "recursiveFileLookup": True,
+    # Looking for a local file's checksum fails if its name has a colon, as the names of mail files often do.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+
 
 def read_corpus(spark: SparkSession, root: str) -> DataFrame:
     """One row per non-empty file directly in a fold: ``file_path``, ``contents``, ``fold``, ``name`` and ``label``.
@@ -23,7 +31,7 @@ def read_corpus(spark: SparkSession, root: str) -> DataFrame:
     location = _existing(spark, root)
     root = location.qualified()
     # Unlike the text source, this one gives paths unescaped and does not take a name's ending for a compression.
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_glob(root))
+    files = spark.read.format("binaryFile").options(**_READ_OPTIONS).load(literal_glob(root))
     # Spark reckons megabytes for opening a file, and would start a task for every few dozen mails.
     tasks = max(spark.sparkContext.defaultParallelism, location.size() // BYTES_PER_TASK)
     below_root = f"substring(path, {len(root.rstrip('/')) + 2}) AS file_path"

@@ -47,6 +47,7 @@ def test_files_are_ingested_unchanged(spark, tmp_path):
     kept = {
         "007/a b+c%20d": "﻿line one\r\n\r\n\tzwölf 🙂\n",
         "007/spmsg.gz": "not compressed",
+        "007/Re: [what?] *": "wildcards and a colon",
         "k=v spmsg/SPMSG": " ",
         "é/a b+c%20d": "\n",
     }
