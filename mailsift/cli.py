@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
+import time
 from collections.abc import Callable, Sequence
 from types import NoneType
 from typing import Any, get_args, get_origin, get_type_hints
 
 from mailsift.catalog import jobs
 from mailsift.session import build_session
+from mailsift.sources.filesystem import literal_glob
+
+log = logging.getLogger("mailsift")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -17,16 +22,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
     job, show, save = options.pop("job"), options.pop("show"), options.pop("save")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    log.setLevel(logging.INFO)
+    spark, started = build_session(), time.monotonic()
     try:
-        result = job(build_session(), **options)
+        result = job(spark, **options)
     except (ValueError, FileNotFoundError) as refusal:
         parser.exit(2, f"{parser.prog}: {refusal}\n")
-    if result is None:
-        return
-    if save is not None:
-        result.write.parquet(save)
-        result = result.sparkSession.read.parquet(save)
-    result.show(show, truncate=60)
+    if result is not None:
+        if save is not None:
+            result.write.parquet(save)
+            result = spark.read.parquet(literal_glob(save))
+        result.show(show, truncate=60)
+    log.info("%s took %.1f s", job.__name__, time.monotonic() - started)
 
 
 def build_parser() -> argparse.ArgumentParser:

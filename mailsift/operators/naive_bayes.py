@@ -16,7 +16,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
-from itertools import chain
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -35,7 +34,7 @@ from mailsift.operators.counts import (
 )
 from mailsift.operators.joins import BROADCAST_BYTES, Lookup, lookup
 from mailsift.operators.packed import PackedModels, in_packs, pack_capacity
-from mailsift.operators.vectors import Hashing
+from mailsift.operators.vectors import Hashing, hashings_of
 from mailsift.session import materialize
 
 # Margins this close to zero are ties, so that the order of summation cannot flip a verdict.
@@ -117,10 +116,7 @@ class NaiveBayes:
     @cached_property
     def hashings(self) -> list[Hashing] | None:
         """How documents must be hashed for these models to score them; None if they take exact terms."""
-        if not is_hashed(self.features):
-            return None
-        models = chain(*self._packs) if self._packs else self.classes.select(*Hashing._fields).distinct().collect()
-        return sorted({Hashing(model.width, model.signed) for model in models})
+        return hashings_of(self.classes) if is_hashed(self.features) else None
 
     def union(self, other: NaiveBayes) -> NaiveBayes:
         """Both sets of models as one. No two models may have the same keys."""

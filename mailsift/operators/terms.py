@@ -94,6 +94,12 @@ def to_bags(documents: DataFrame) -> DataFrame:
     )
 
 
+def from_bags(bags: DataFrame) -> DataFrame:
+    """Turn bags back into documents. Only the order of the terms is lost, which no model uses."""
+    occurrences = "flatten(zip_with(terms, counts, (term, n) -> array_repeat(term, int(n))))"
+    return bags.selectExpr("* EXCEPT (terms, counts)", f"{occurrences} AS terms")
+
+
 def count_terms(documents: DataFrame) -> DataFrame:
     """Replace ``terms`` by one row per distinct ``term`` of the document, with its count ``cnt``."""
     return to_bags(documents).selectExpr("* EXCEPT (terms, counts)", "inline(arrays_zip(terms, counts)) AS (term, cnt)")

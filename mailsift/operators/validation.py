@@ -21,7 +21,7 @@ from mailsift.operators.counts import pooled, tally
 from mailsift.operators.folds import FoldLayout, hold_out
 from mailsift.operators.metrics import confusion, pooled_confusion
 from mailsift.operators.naive_bayes import NaiveBayes
-from mailsift.operators.vectors import HASHING_COLUMNS, Hashing, config_name, to_examples, to_vectors
+from mailsift.operators.vectors import HASHING_COLUMNS, Hashing, config_name, to_vectors
 from mailsift.session import materialize
 
 ALL_FOLDS = "all"
@@ -106,14 +106,14 @@ def in_stages(results: DataFrame, test_fold: Any) -> DataFrame:
 
 
 def experiment(
-    documents: DataFrame,
+    examples: DataFrame,
     folds: DataFrame,
     test_fold: Any,
     hashings: Sequence[Hashing] | None,
     refit: bool = False,
     smoothing: float = 1.0,
 ) -> DataFrame:
-    """Confusion counts by ``stage``, ``fold`` and hashing. With ``hashings`` None, features are exact terms.
+    """Confusion counts by ``stage``, ``fold`` and hashing, for vectors with those ``hashings`` or for documents.
 
     ``folds`` lists the distinct folds, those without documents included. The test fold is scored by the model that
     validated the last fold or, if ``refit``, by a model of all other folds.
@@ -122,7 +122,7 @@ def experiment(
     layout.require_enough_folds()
     layout.require_test_fold()
     left_out = None if refit else layout.last_validation_fold
-    examples = materialize(to_examples(documents, hashings))
+    examples = materialize(examples)
     counts = materialize(tally(hold_out(examples, test_fold)[0], "fold"))
     predictions = experiment_models(counts, test_fold, left_out, smoothing).score(examples)
     return in_stages(fold_results(predictions, folds, hashings), test_fold)

@@ -80,6 +80,11 @@ def to_examples(documents: DataFrame, hashings: Iterable[Hashing] | None) -> Dat
     return documents if hashings is None else to_vectors(documents, hashings)
 
 
+def hashings_of(rows: DataFrame) -> list[Hashing]:
+    """The hashings that vectors, or the counts made from them, were made with."""
+    return sorted(Hashing(*row) for row in rows.select(*Hashing._fields).distinct().collect())
+
+
 def vector_entries(vectors: DataFrame) -> DataFrame:
     """One row per non-zero ``feature`` of each vector, with its ``value``."""
     entries = "inline(arrays_zip(features, CAST(counts AS array<bigint>))) AS (feature, value)"

@@ -28,8 +28,8 @@ _SET_SIZES = (
 
 def ingest_folders(spark: SparkSession, root: str, *, output: str | None = None) -> DataFrame:
     """Load folders of mail files into a table split by fold, with each file's name, label and whole text."""
-    files = read_corpus(spark, root).select("fold", "name", "label", "contents")
-    return publish(files, f"{output_folder(spark, output)}/corpus", ["fold"])
+    stored = publish(read_corpus(spark, root), f"{output_folder(spark, output)}/corpus", ["fold"])
+    return stored.select("fold", "name", "label", "contents")
 
 
 def scan_corpus_indexed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,19 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.functions.rates import CELLS, HEADLINE_RATES
-from mailsift.operators.counts import tally
+from mailsift.operators.counts import is_hashed, tally
 from mailsift.operators.folds import FoldLayout, fold_at, list_folds
 from mailsift.operators.joins import broadcast_if_small
 from mailsift.operators.metrics import confusion, with_metrics
 from mailsift.operators.report_text import from_sections, stage_order, to_sections
-from mailsift.operators.terms import to_documents
+from mailsift.operators.terms import from_bags, to_documents
 from mailsift.operators.validation import experiment, experiment_models, fold_results, in_stages, out_of_fold_models
-from mailsift.operators.vectors import WIDTHS, hashings_for, signed, to_examples, to_vectors, width_rows
+from mailsift.operators.vectors import WIDTHS, hashings_for, hashings_of, signed, to_examples, to_vectors, width_rows
 from mailsift.session import materialize, output_folder
 from mailsift.sources.folders import read_corpus, read_folds, read_stop_list
 from mailsift.sources.reports import append_rows, append_text, read_paragraphs, read_rows
 from mailsift.sources.tables import STOP_FILE, TEST_FOLD, MailData
-from mailsift.sources.versions import Versions
+from mailsift.sources.versions import Versions, read_published
 
 # The commonest function words of the languages in the table of texts.
 FUNCTION_WORDS = ("a", "and", "de", "der", "in", "is", "la", "of", "the", "this", "to")
@@ -42,11 +42,37 @@ def run_experiment(
     output: str | None = None,
 ) -> DataFrame:
     """Cross-validate at each width, pool the results, score the test fold, and append it all to a report."""
-    data = MailData(spark, data_dir, stop_file)
-    counts = experiment(data.documents(), data.folds(), test_fold, hashings_for(mode, widths), refit)
-    results = with_metrics(counts.drop("signed"), *HEADLINE_RATES)
-    this_run = append_rows(results, f"{output_folder(spark, output)}/report", [stage_order(), "fold", "width"])
-    return read_rows(spark, this_run, results.schema)
+    data, hashings = MailData(spark, data_dir, stop_file), hashings_for(mode, widths)
+    counts = experiment(to_examples(data.documents(), hashings), data.folds(), test_fold, hashings, refit)
+    return _report(counts, output)
+
+
+def experiment_on_stored(
+    spark: SparkSession,
+    table: str,
+    *,
+    mode: str = "signed",
+    widths: Sequence[int] = WIDTHS,
+    refit: bool = False,
+    test_fold: str = TEST_FOLD,
+    stop_file: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Run the experiment on a table stored by ``ingest_folders``, ``bag_of_words`` or ``multi_width_features``.
+
+    What the table already holds is not computed again, so ``stop_file``, a path, applies to ingested texts only, and
+    stored vectors must include the mode and widths asked for. The folds are those that have a row in the table.
+    """
+    stored, hashings = read_published(spark, table), hashings_for(mode, widths)
+    if is_hashed(stored):
+        examples = stored.where(F.col("width").isin(*widths))
+        if hashings_of(examples) != hashings:
+            raise ValueError(f"{table} lacks {mode} vectors at some of the widths {list(widths)}")
+    elif "terms" in stored.columns:
+        examples = to_examples(from_bags(stored), hashings)
+    else:
+        examples = to_examples(to_documents(stored, read_stop_list(spark, stop_file)), hashings)
+    return _report(experiment(examples, stored.select("fold").distinct(), test_fold, hashings, refit), output)
 
 
 def experiment_on_folders(
@@ -64,10 +90,10 @@ def experiment_on_folders(
 
     ``test_index`` counts the root's folders from 0 in byte order. Returns the result lines of this run.
     """
-    folds = read_folds(spark, root)
+    folds, hashings = read_folds(spark, root), hashings_for(mode, widths)
     test_fold, stop_list = fold_at(folds, test_index), read_stop_list(spark, stop_file)
     documents = to_documents(read_corpus(spark, root).drop("name"), stop_list)
-    sections = to_sections(experiment(documents, folds, test_fold, hashings_for(mode, widths), refit))
+    sections = to_sections(experiment(to_examples(documents, hashings), folds, test_fold, hashings, refit))
     this_run = append_text(sections, f"{output_folder(spark, output)}/report", "text", [stage_order(), "fold"])
     return from_sections(read_paragraphs(spark, this_run))
 
@@ -104,12 +130,12 @@ def table_experiment(
     stop_words: Sequence[str] = FUNCTION_WORDS,
 ) -> DataFrame:
     """Run the experiment on a table of texts and a table of labels. Ids decide the folds, and fold 0 is the test."""
-    data = MailData(spark, data_dir)
+    data, hashings = MailData(spark, data_dir), hashings_for(mode, widths)
     labels = data.table("labels").select("doc_id", F.col(label).alias("label")).where("label IN (0, 1)")
     texts = data.texts("documents").join(broadcast_if_small(labels), "doc_id")
     documents = to_documents(texts.withColumn("fold", F.pmod("doc_id", F.lit(n_folds))), stop_words, text="text")
     folds = spark.range(n_folds, numPartitions=1).toDF("fold")
-    results = experiment(documents, folds, 0, hashings_for(mode, widths), refit)
+    results = experiment(to_examples(documents, hashings), folds, 0, hashings, refit)
     return results.where("stage != 'validation'").select("stage", "width", *CELLS)
 
 
@@ -176,3 +202,10 @@ def resume_experiment(
     for max_folds in folds_per_start:
         advance_experiment(spark, data_dir, folder, max_folds=max_folds, mode=mode)
     return advance_experiment(spark, data_dir, folder, mode=mode)
+
+
+def _report(counts: DataFrame, output: str | None) -> DataFrame:
+    """Append an experiment's counts and rates to the tab-separated report, and return them as written."""
+    spark, results = counts.sparkSession, with_metrics(counts.drop("signed"), *HEADLINE_RATES)
+    this_run = append_rows(results, f"{output_folder(spark, output)}/report", [stage_order(), "fold", "width"])
+    return read_rows(spark, this_run, results.schema)

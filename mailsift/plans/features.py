@@ -76,10 +76,10 @@ def multi_width_features(
     output: str | None = None,
 ) -> DataFrame:
     """Store every mail's signed vector at each width, in a table split by width and fold, for many fits to reuse."""
-    vectors = to_vectors(MailData(spark, data_dir, stop_file).documents(), signed(*widths)).selectExpr(
+    vectors = to_vectors(MailData(spark, data_dir, stop_file).documents(), signed(*widths))
+    return publish(vectors, f"{output_folder(spark, output)}/vectors", ["width", "fold"]).selectExpr(
         "file_path", "width", "fold", "label", "features", "CAST(counts AS array<bigint>) AS counts"
     )
-    return publish(vectors, f"{output_folder(spark, output)}/vectors", ["width", "fold"])
 
 
 def ml_examples(
@@ -93,12 +93,15 @@ def ml_examples(
 ) -> DataFrame:
     """Store training and test examples that any ``pyspark.ml`` trainer takes as they are, and list both."""
     folder = output_folder(spark, output)
-    training, test = (
-        publish(to_ml_examples(to_vectors(documents, signed(width))), f"{folder}/{role}").withColumn("role", F.lit(role))
-        for role, documents in zip(("train", "test"), MailData(spark, data_dir, stop_file).split(test_fold))
-    )
+
+    def store(documents: DataFrame, role: str) -> DataFrame:
+        examples = to_ml_examples(to_vectors(documents, signed(width))).select("file_path", "label", "features")
+        return publish(examples, f"{folder}/{role}").withColumn("role", F.lit(role))
+
+    training, test = MailData(spark, data_dir, stop_file).split(test_fold)
     return (
-        training.unionByName(test)
+        store(training, "train")
+        .unionByName(store(test, "test"))
         .withColumn("vector", F.unwrap_udt("features"))
         .selectExpr(
             "file_path", "role", "label", "vector.size", "vector.indices AS features", "vector.values AS weights"
@@ -124,8 +127,8 @@ def hash_collisions(
             F.expr("sum(occurrences) AS occurrences"),
         )
     )
-    surviving = to_vectors(documents, signed(*widths)).groupBy("width").agg(F.sum(vector_total()).alias("surviving"))
-    losses = crowding.join(surviving, "width").selectExpr("* EXCEPT (surviving)", "occurrences - surviving AS cancelled")
+    surviving = to_vectors(documents, signed(*widths)).groupBy("width").agg(F.sum(vector_total()).alias("kept"))
+    losses = crowding.join(surviving, "width").selectExpr("* EXCEPT (kept)", "occurrences - kept AS cancelled")
     return width_rows(spark, widths).join(losses, "width", "left").fillna(0)
 
 

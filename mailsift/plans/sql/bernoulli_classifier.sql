@@ -11,7 +11,8 @@ scores AS (
     GROUP BY id, label, class, n
 ),
 leads AS (
-    SELECT id, label, max(score) FILTER (class = 1) - max(score) FILTER (class = 0) AS spam_lead, max(class) AS top_class
+    SELECT id, label, max(score) FILTER (class = 1) - max(score) FILTER (class = 0) AS spam_lead,
+           max(class) AS top_class
     FROM scores
     GROUP BY id, label
 )

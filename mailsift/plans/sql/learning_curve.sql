@@ -1,7 +1,12 @@
 WITH wanted AS (SELECT 'signed' AS mode, {widths} AS width),
 {documents},
 {vectors},
-steps AS (SELECT fold AS last_fold, row_number() OVER (ORDER BY fold)::INT AS model FROM docs WHERE fold != 'set1' GROUP BY fold),
+steps AS (
+    SELECT fold AS last_fold, row_number() OVER (ORDER BY fold)::INT AS model
+    FROM docs
+    WHERE fold != 'set1'
+    GROUP BY fold
+),
 training AS (SELECT config, model, id, label FROM docs, steps, configs WHERE fold != 'set1' AND fold <= last_fold),
 scoring AS (SELECT config, model, id, label FROM docs, steps, configs WHERE fold = 'set1'),
 {naive_bayes},

@@ -7,12 +7,15 @@ tables AS (
     GROUP BY term, spam, ham
 ),
 scored AS (
-    SELECT term, (a + b + c + d) * (a * d - b * c) * (a * d - b * c) / nullif((a + b) * (c + d) * (a + c) * (b + d), 0) AS chi
+    SELECT term, (a + b + c + d) * (a * d - b * c) * (a * d - b * c)
+                 / nullif((a + b) * (c + d) * (a + c) * (b + d), 0) AS chi
     FROM tables
 ),
 ranked AS (SELECT term, row_number() OVER (ORDER BY round(coalesce(chi, 0), 6) DESC, term) AS rank FROM scored),
 configs AS (SELECT {widths} AS config, NULL::INT AS width, 1::DOUBLE AS a),
-entries AS (SELECT config, id, term AS feature, cnt AS value FROM bags JOIN ranked USING (term), configs WHERE rank <= config),
+entries AS (
+    SELECT config, id, term AS feature, cnt AS value FROM bags JOIN ranked USING (term), configs WHERE rank <= config
+),
 {holdout_roles},
 {naive_bayes},
 {by_config}

@@ -36,8 +36,9 @@ training AS (
 results AS (
     SELECT config, is_test, {cells}
     FROM (FROM configs, (VALUES (true), (false)) AS s(is_test))
-    LEFT JOIN (SELECT config, label, prediction, model = test_fold AS is_test FROM predictions JOIN configs USING (config))
-        USING (config, is_test)
+    LEFT JOIN (
+        SELECT config, label, prediction, model = test_fold AS is_test FROM predictions JOIN configs USING (config)
+    ) USING (config, is_test)
     GROUP BY ALL
 )
 SELECT r.config AS request_id, status,

@@ -1,6 +1,8 @@
 WITH wanted AS (SELECT mode, {widths} AS width FROM (VALUES ('signed'), ('unsigned')) AS m(mode)),
 {cross_validation},
-outcomes AS (SELECT mode, configs.width, id, prediction = label AS is_right FROM predictions JOIN configs USING (config)),
+outcomes AS (
+    SELECT mode, configs.width, id, prediction = label AS is_right FROM predictions JOIN configs USING (config)
+),
 paired AS (
     SELECT width, s.is_right AS with_signs, u.is_right AS without_signs
     FROM outcomes AS s JOIN outcomes AS u USING (width, id)

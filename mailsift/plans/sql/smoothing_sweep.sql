@@ -1,5 +1,7 @@
 WITH {documents},
-configs AS (SELECT config, config::DOUBLE AS a, NULL::INT AS width FROM (VALUES ('0.01'), ('0.1'), ('1'), ('10')) AS c(config)),
+configs AS (
+    SELECT config, config::DOUBLE AS a, NULL::INT AS width FROM (VALUES ('0.01'), ('0.1'), ('1'), ('10')) AS c(config)
+),
 entries AS (SELECT config, id, term AS feature, cnt AS value FROM bags, configs),
 {validation_roles},
 {naive_bayes},

@@ -13,7 +13,9 @@ entries AS (
     ANTI JOIN stop_words AS normalised ON normalised.stop_file = t.stop_file AND normalised.word = term
     GROUP BY ALL
 ),
-docs AS (SELECT config, 0 AS model, id, label, fold, sum(uses) AS length FROM entries JOIN files USING (id) GROUP BY ALL),
+docs AS (
+    SELECT config, 0 AS model, id, label, fold, sum(uses) AS length FROM entries JOIN files USING (id) GROUP BY ALL
+),
 training AS (FROM docs WHERE fold != 'set1'),
 scoring AS (FROM docs WHERE fold = 'set1'),
 {naive_bayes},

@@ -5,7 +5,8 @@ terms AS (
     GROUP BY term
 ),
 weighed AS (
-    SELECT *, ln((spam_count + 1) / sum(spam_count + 1) OVER ()) - ln((ham_count + 1) / sum(ham_count + 1) OVER ()) AS weight
+    SELECT *, ln((spam_count + 1) / sum(spam_count + 1) OVER ())
+              - ln((ham_count + 1) / sum(ham_count + 1) OVER ()) AS weight
     FROM terms
 )
 SELECT side,

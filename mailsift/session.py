@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import tempfile
 import uuid
@@ -24,6 +25,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+log = logging.getLogger(__name__)
+
 _materialized: WeakSet[DataFrame] = WeakSet()
 
 
@@ -51,7 +54,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, output: str | None = None) -> str:
     """Return ``output``, or the path of a new folder on shared storage if there is none."""
-    return output.rstrip("/") if output else f"{shared_folder(spark)}/mailsift-{uuid.uuid4().hex}"
+    folder = output.rstrip("/") if output else f"{shared_folder(spark)}/mailsift-{uuid.uuid4().hex}"
+    log.info("writing to %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

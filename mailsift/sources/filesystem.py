@@ -38,6 +38,13 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def names(self) -> list[str]:
+        """The names of everything directly inside this folder."""
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
+        # Fetched as one string, "{path,path}", a long listing does not cost several calls to the JVM per entry.
+        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        return f",{listing[1:-1]}".split(f",{self.qualified().rstrip('/')}/")[1:]
+
     def folders(self) -> list[str]:
         """The names of the folders directly inside this one."""
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path) if entry.isDirectory()]

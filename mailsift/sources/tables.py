@@ -15,6 +15,9 @@ from mailsift.sources.filesystem import Location, literal_glob
 STOP_FILE = "basic"
 TEST_FOLD = "set1"
 
+# By default Spark does not cut files into smaller pieces than this.
+MIN_SPLIT_BYTES = 4 * 2**20
+
 # Timestamps carry no zone and mean UTC, so no result depends on the session's time zone.
 SCHEMAS = {
     "mail_files": "file_path string, mailbox_id bigint, modified_at timestamp_ntz, contents string",
@@ -52,9 +55,9 @@ class MailData:
         return Location(self.spark, f"{self.data_dir}/{name}.parquet").size()
 
     def texts(self, name: str) -> DataFrame:
-        """A table that is about to be tokenised. One with fewer splits than there are cores is spread over them."""
+        """A table that is about to be tokenised. One too small to keep half the cores busy is spread over all."""
         rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+        return rows.repartition(cores) if self.size(name) < MIN_SPLIT_BYTES * cores / 2 else rows
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream, which takes up the files added to it."""

@@ -70,7 +70,7 @@ class Versions:
         """One finished attempt for each version in the range, newest first."""
         root = Location(self.spark, self.path)
         attempts = defaultdict(list)
-        for name in root.folders() if root.exists() else []:
+        for name in root.names() if root.exists() else []:
             if match := _FOLDER_NAME.fullmatch(name):
                 attempts[int(match[1])].append(f"{self.path}/{name}")
         for number in sorted(attempts, reverse=True):

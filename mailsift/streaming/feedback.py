@@ -15,7 +15,7 @@ from mailsift.session import output_folder
 from mailsift.sources.keyed import KeyedTable, refresh_summary
 from mailsift.sources.tables import STOP_FILE, MailData
 from mailsift.sources.versions import Versions
-from mailsift.streaming.runner import drain, standing_model
+from mailsift.streaming.runner import consume, standing_model
 
 ACCURACY_SCHEMA = "day date, tp bigint, fp bigint, fn bigint, tn bigint"
 
@@ -28,6 +28,7 @@ def stream_report_metrics(
     salts: int = 8,
     width: int = 10000,
     stop_file: str | None = STOP_FILE,
+    every: str | None = None,
     files_per_batch: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
@@ -50,7 +51,7 @@ def stream_report_metrics(
         truths.merge(batch)
         refresh_summary(accuracy, truths, lambda rows: confusion(rows, "day"), CELLS)
 
-    drain(matches, record, folder)
+    consume(matches, record, folder, every)
     return literal_rows(spark, ACCURACY_SCHEMA, []) if accuracy.latest() is None else accuracy.read()
 
 

@@ -15,7 +15,7 @@ from mailsift.session import materialize, output_folder
 from mailsift.sources.keyed import KeyedTable
 from mailsift.sources.tables import STOP_FILE, MailData
 from mailsift.sources.versions import Versions
-from mailsift.streaming.runner import drain, standing_model
+from mailsift.streaming.runner import consume, standing_model
 
 VERDICTS_SCHEMA = "message_id bigint, verdict string, margin double"
 
@@ -25,6 +25,7 @@ def stream_score_inbox(
     data_dir: str,
     *,
     stop_file: str | None = STOP_FILE,
+    every: str | None = None,
     files_per_batch: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
@@ -36,7 +37,7 @@ def stream_score_inbox(
         verdicts.write(batch_id, with_verdicts(mails, model, data.stop_list))
 
     mails = data.stream("inbox_mail", files_per_batch).select("message_id", "contents")
-    drain(once_each(mails, "message_id"), append, folder)
+    consume(once_each(mails, "message_id"), append, folder, every)
     stored = verdicts.read_all()
     return literal_rows(spark, VERDICTS_SCHEMA, []) if stored is None else stored
 
@@ -48,6 +49,7 @@ def stream_spam_rate(
     late_after_hours: int = 24,
     width: int = 10000,
     stop_file: str | None = STOP_FILE,
+    every: str | None = None,
     files_per_batch: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
@@ -67,7 +69,7 @@ def stream_spam_rate(
         .withColumn("spam_rate", F.expr("spam / messages"))
     )
     table = KeyedTable(spark, f"{folder}/spam_rate", ["mailbox_id", "day"], order=["messages"])
-    drain(counts, lambda changed, _: table.upsert(changed), folder, mode="update")
+    consume(counts, lambda changed, _: table.upsert(changed), folder, every, mode="update")
     return literal_rows(spark, counts.schema, []) if table.version() is None else table.read()
 
 
@@ -76,6 +78,7 @@ def stream_new_terms(
     data_dir: str,
     *,
     stop_file: str | None = STOP_FILE,
+    every: str | None = None,
     files_per_batch: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
@@ -100,5 +103,5 @@ def stream_new_terms(
         changed = materialize(changed)
         table.upsert(changed.join(having_keys(known, changed.select("term")), "term", "left_anti"))
 
-    drain(usage, upsert_unknown, folder, mode="update")
+    consume(usage, upsert_unknown, folder, every, mode="update")
     return literal_rows(spark, usage.schema, []) if table.version() is None else table.read()

@@ -1,9 +1,12 @@
 """What the streaming jobs share.
 
-Each job works through everything that has arrived and then returns. Started again with the same ``output`` folder,
-it continues from its checkpoint there. No job sets a watermark, because a copy or a report may come at any time
-and must still be handled; state therefore grows with the number of messages, and belongs in the RocksDB state
-store that :func:`mailsift.session.build_session` selects.
+A job works through everything that has arrived and then returns or, given an interval such as ``every="1 minute"``,
+keeps looking for new files until its query is stopped. Started again with the same ``output`` folder, it continues
+from its checkpoint there.
+
+No job sets a watermark, because a copy or a report may come at any time and must still be handled. State therefore
+grows with the number of messages, and belongs in the RocksDB state store that
+:func:`mailsift.session.build_session` selects.
 """
 
 from __future__ import annotations
@@ -19,10 +22,12 @@ from mailsift.sources.tables import MailData
 from mailsift.sources.versions import Versions
 
 
-def drain(stream: DataFrame, sink: Callable[[DataFrame, int], None], folder: str, mode: str = "append") -> None:
-    """Pass all that has arrived to ``sink``, batch by batch. After a stop a batch may come again, unchanged."""
+def consume(
+    stream: DataFrame, sink: Callable[[DataFrame, int], None], folder: str, every: str | None, mode: str = "append"
+) -> None:
+    """Pass the stream to ``sink``, batch by batch. After a stop a batch may come again, unchanged."""
     writer = stream.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", f"{folder}/checkpoint")
-    query = writer.trigger(availableNow=True).start()
+    query = (writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)).start()
     try:
         query.awaitTermination()
     finally:

@@ -10,7 +10,7 @@ from mailsift.sources.corpus_store import CorpusStore
 from mailsift.sources.models import load_model
 from mailsift.sources.tables import STOP_FILE, MailData
 from mailsift.sources.versions import Versions
-from mailsift.streaming.runner import drain
+from mailsift.streaming.runner import consume
 
 
 def stream_train_model(
@@ -19,6 +19,7 @@ def stream_train_model(
     *,
     width: int = 1000,
     stop_file: str | None = STOP_FILE,
+    every: str | None = None,
     files_per_batch: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
@@ -35,5 +36,5 @@ def stream_train_model(
         store.apply(changes)
         store.refresh_model(model, data.stop_list, signed(width))
 
-    drain(data.stream("file_changes", files_per_batch), learn, folder)
+    consume(data.stream("file_changes", files_per_batch), learn, folder, every)
     return load_model(spark, model.path).parameters().select("label", "feature", "n_docs", "feature_sum", "log_theta")

@@ -49,8 +49,8 @@ class Corpus:
         """Labels and margins of the documents outside set1, retraining for every fold."""
         matrix, margins, validated = signed_matrix(self.terms, width), np.zeros(len(self.paths)), self.folds != "set1"
         for fold in set(self.folds[validated]):
-            training = validated & (self.folds != fold)
-            margins[self.folds == fold] = bayes_margins(matrix[training], self.labels[training], matrix[self.folds == fold])
+            training, scored = validated & (self.folds != fold), self.folds == fold
+            margins[scored] = bayes_margins(matrix[training], self.labels[training], matrix[scored])
         return self.labels[validated], margins[validated]
 
 
@@ -75,4 +75,5 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def confusion_of(labels: np.ndarray, is_spam: np.ndarray) -> tuple[int, ...]:
-    return tuple(int(np.sum((labels == label) & (is_spam == guess))) for label, guess in [(1, 1), (0, 1), (1, 0), (0, 0)])
+    cells = [(1, True), (0, True), (1, False), (0, False)]
+    return tuple(int(np.sum((labels == label) & (is_spam == guess))) for label, guess in cells)

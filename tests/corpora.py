@@ -23,7 +23,7 @@ ARROW_TYPES = {
 
 SPAM_WORDS = ["win", "cash", "Prizes", "FREE", "offer", "now", "casinos", "bonus"]
 HAM_WORDS = ["syntax", "papers", "due", "Conference", "trees", "minutes", "CLASS", "agenda"]
-COMMON_WORDS = ["the", "This", "this", "is", "it's", "café", "a_b", "42", "Kelvin", *(f"w{i}" for i in range(150))]
+COMMON_WORDS = ["the", "This", "this", "is", "it's", "café", "a_b", "42", "\u212aelvin", *(f"w{i}" for i in range(150))]
 
 JANUARY = datetime(2024, 1, 1)
 
@@ -46,7 +46,7 @@ def _text(rng: random.Random, is_spam: bool) -> str:
     words = rng.choices(own, k=rng.randint(0, 4)) + rng.choices(other, k=rng.randint(0, 2))
     words += rng.choices(COMMON_WORDS, [1 / rank for rank in range(1, len(COMMON_WORDS) + 1)], k=rng.randint(2, 14))
     rng.shuffle(words)
-    return "".join(word + rng.choice([" ", ", ", "\r\n", "\t", "! "]) for word in words)
+    return "".join(word + rng.choice([" ", ", ", "\r\n", "\t", "!\u00a0"]) for word in words)
 
 
 def _mail_files(rng: random.Random) -> list[tuple]:
@@ -56,7 +56,8 @@ def _mail_files(rng: random.Random) -> list[tuple]:
             is_spam = rng.random() < 0.4
             written = rng.choice([None, *(datetime(2023, month, 1) - timedelta(seconds=1) for month in (1, 2, 3, 7))])
             name = f"{'spmsg' if is_spam else 'msg'}{number}.txt"
-            files.append((f"{fold}/{name}", rng.choice([0, 0, 0, 1, 2, number + 10, None]), written, _text(rng, is_spam)))
+            mailbox = rng.choice([0, 0, 0, 1, 2, number + 10, None])
+            files.append((f"{fold}/{name}", mailbox, written, _text(rng, is_spam)))
     odd = {
         "spmsg_in_root.txt": "win cash",
         "set1/old/spmsg_nested.txt": "win cash",
@@ -95,7 +96,7 @@ def _inbox_mail(rng: random.Random) -> list[tuple]:
     mails = []
     for message_id, text in enumerate(odd_texts + [_text(rng, i % 2 == 0) + f" novel{i % 7}" for i in range(50)], -3):
         received = JANUARY + timedelta(days=rng.choice([0, 1, 2, 5]), seconds=rng.choice([0, 40_000, 86_399]))
-        delay = rng.choice([timedelta(0), timedelta(hours=24), timedelta(hours=24, microseconds=1), timedelta(hours=-5)])
+        delay = rng.choice([timedelta(0), timedelta(days=1), timedelta(days=1, microseconds=1), timedelta(hours=-5)])
         sent = None if rng.random() < 0.1 else received - delay
         mails.append((message_id, rng.choice([0, 1, 99, None]), sent, received, text))
     return mails + rng.sample(mails, 10) + mails[10:11] * 30

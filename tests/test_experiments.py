@@ -5,8 +5,8 @@ import pytest
 from mailsift.cli import build_parser, main
 from mailsift.operators.terms import to_documents
 from mailsift.operators.validation import experiment
-from mailsift.operators.vectors import hashings_for
-from mailsift.plans import corpus, cross_validation, experiments, inbox, learners, tuning
+from mailsift.operators.vectors import hashings_for, to_examples
+from mailsift.plans import corpus, cross_validation, experiments, features, inbox, learners, preprocessing, tuning
 from mailsift.sources.folders import read_corpus, read_folds
 from tests import corpora
 from tests.compare import assert_matches_sql, assert_rows, rows_of
@@ -45,7 +45,7 @@ def root(tmp_path):
 
 def test_files_are_ingested_unchanged(spark, tmp_path):
     kept = {
-        "007/a b+c%20d": "﻿line one\r\n\r\n\tzwölf 🙂\n",
+        "007/a b+c%20d": "\ufeffline one\r\n\r\n\tzwölf 🙂\n",
         "007/spmsg.gz": "not compressed",
         "007/Re: [what?] *": "wildcards and a colon",
         "k=v spmsg/SPMSG": " ",
@@ -56,7 +56,7 @@ def test_files_are_ingested_unchanged(spark, tmp_path):
 
     table = corpus.ingest_folders(spark, root + "/", output=str(tmp_path / "out"))
     expected = [(*path.split("/"), int("/spmsg" in path), text) for path, text in kept.items()]
-    assert_rows(table, [*expected, ("007", "latin", 0, "caf�")])
+    assert_rows(table, [*expected, ("007", "latin", 0, "caf\ufffd")])
     assert len(list((tmp_path / "out").glob("corpus/*/fold=*"))) == 3
 
 
@@ -71,12 +71,31 @@ def test_files_are_ingested_unchanged(spark, tmp_path):
     ],
 )
 def test_results_of_a_corpus_small_enough_to_check(spark, root, mode, refit, summary, test):
-    documents = to_documents(read_corpus(spark, root), STOP_WORDS.split())
-    results = experiment(documents, read_folds(spark, root), "part1", hashings_for(mode, [8]), refit)
+    documents, hashings = to_documents(read_corpus(spark, root), STOP_WORDS.split()), hashings_for(mode, [8])
+    results = experiment(to_examples(documents, hashings), read_folds(spark, root), "part1", hashings, refit)
     pooled = results.where("stage != 'validation'").select("stage", "tp", "fp", "fn", "tn")
     assert_rows(pooled, [("summary", *summary), ("test", *test)])
 
 
+def test_every_stored_form_of_a_corpus_gives_the_same_experiment(spark, root, tmp_path):
+    tables = {
+        "mail_files": [(path, 1, None, text) for path, text in MAILS.items()],
+        "stop_lines": [("basic", 1, STOP_WORDS)],
+    }
+    data, output = corpora.write_tables(tables, tmp_path / "data"), write_files(tmp_path, {"stop.txt": STOP_WORDS})
+    corpus.ingest_folders(spark, root, output=output)
+    preprocessing.bag_of_words(spark, data, output=output)
+    features.multi_width_features(spark, data, widths=[8, 16], output=output)
+
+    settings = {"widths": [8], "test_fold": "part1"}
+    expected = rows_of(experiments.run_experiment(spark, data, **settings))
+    settings["stop_file"] = f"{output}/stop.txt"
+    for table in ("corpus", "bags", "vectors"):
+        assert_rows(experiments.experiment_on_stored(spark, f"{output}/{table}", **settings), expected)
+    with pytest.raises(ValueError, match="lacks unsigned vectors"):
+        experiments.experiment_on_stored(spark, f"{output}/vectors", mode="unsigned", **settings)
+
+
 def test_known_results_on_the_sample_texts(spark, sample_data):
     summary = [(5, 11, 42, 309), (4, 8, 43, 312), (7, 4, 40, 316), (6, 5, 41, 315), (4, 4, 43, 316)]
     test = [(2, 7, 2, 21), (3, 7, 1, 21), (1, 4, 3, 24), (2, 3, 2, 25), (1, 2, 3, 26)]

@@ -1,6 +1,8 @@
 """The streaming jobs give their batch result whatever the order of arrival, the batches and the restarts."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -26,7 +28,9 @@ def deliver(messy_tables, tmp_path):
     def add(number):
         for name in STREAMED:
             shuffled = random.Random(3).sample(messy_tables[name], len(messy_tables[name]))
-            write_table(name, shuffled[number::DELIVERIES], folder / f"{name}.parquet" / f"{number}.parquet")
+            hidden = folder / f"{name}.parquet" / "_incomplete"
+            write_table(name, shuffled[number::DELIVERIES], hidden)
+            hidden.rename(hidden.with_name(f"{number}.parquet"))
         return str(folder)
 
     return add
@@ -51,6 +55,24 @@ def test_restarts_and_a_crash_after_a_write_change_nothing(spark, messy_data, de
     assert_matches_sql(job(spark, data, output=output), job, messy_data)
 
 
+def test_a_running_stream_takes_up_files_as_they_arrive(spark, messy_data, deliver):
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_score_inbox, spark, deliver(0), every="100 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                deliver(1)
+                deliver(2)
+                # The first wait may end with a look for files that began before they were there.
+                query.processAllAvailable()
+                query.processAllAvailable()
+            finally:
+                query.stop()
+        assert_matches_sql(running.result(), stream_score_inbox, messy_data)
+
+
 def test_a_model_too_wide_to_broadcast_is_refused(spark, messy_data, tiny_broadcasts):
     with pytest.raises(ValueError, match="can score a stream"):
         stream_spam_rate(spark, messy_data)

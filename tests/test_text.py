@@ -14,7 +14,7 @@ from tests.compare import assert_rows, rows_of
         ("Cats CLASS was", [], {"cat": 1, "clas": 1, "wa": 1}),
         ("it's", [], {"it": 1, "": 1}),
         ("café über a_b 42", [], {"caf": 1, "ber": 1, "a_b": 1, "42": 1}),
-        ("Kelvin İstanbul no break", [], {"elvin": 1, "stanbul": 1, "no": 1, "break": 1}),
+        ("\u212aelvin \u0130stanbul no\u00a0break", [], {"elvin": 1, "stanbul": 1, "no": 1, "break": 1}),
         ("this This THIS", ["this"], {"thi": 2}),
         ("The Cats", ["the", "cat"], {}),
         ("The the", ["The"], {"the": 1}),
