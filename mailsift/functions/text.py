@@ -21,10 +21,9 @@ def tokens_of(text: Column | str, pattern: str = TOKEN_PATTERN) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)
 
 
-def term_of(token: Column) -> Column:
-    """The normalised form of a token."""
-    is_plural = F.endswith(token, F.lit("s")) | F.endswith(token, F.lit("S"))
-    return F.lower(F.when(is_plural, F.left(token, F.length(token) - 1)).otherwise(token))
+def term_of(token: str) -> Column:
+    """The normalised form of the column ``token``."""
+    return F.expr(_term_sql(f"`{token}`"))
 
 
 def stop_words_of(line: Column | str) -> Column:
@@ -32,10 +31,22 @@ def stop_words_of(line: Column | str) -> Column:
     return F.split(line, SEPARATOR_PATTERN, -1)
 
 
-def without(words: str, unwanted: Collection[str]) -> Column:
-    """The array column ``words`` less every occurrence of the unwanted words. Order and repeats are kept."""
-    if not unwanted:
-        return F.col(words)
+def unlisted(tokens: str, stop_words: Collection[str]) -> Column:
+    """The array column ``tokens`` less those that are stop words as written. Order and repeats are kept."""
+    return F.expr(_unlisted_sql(f"`{tokens}`", stop_words))
+
+
+def terms_left(tokens: str, stop_words: Collection[str]) -> Column:
+    """The terms of the array column ``tokens``, less those that are stop words as written or once normalised."""
+    as_written = _unlisted_sql(f"`{tokens}`", stop_words)
+    return F.expr(_unlisted_sql(f"transform({as_written}, token -> {_term_sql('token')})", stop_words))
+
+
+def _term_sql(token: str) -> str:
+    return f"lower(IF(endswith({token}, 's') OR endswith({token}, 'S'), left({token}, length({token}) - 1), {token}))"
+
+
+def _unlisted_sql(words: str, stop_words: Collection[str]) -> str:
     # As one SQL string the list reaches the JVM in a single call, where ``isin`` would take several per word.
-    listed = ", ".join("'" + word.replace("\\", "\\\\").replace("'", "\\'") + "'" for word in sorted(unwanted))
-    return F.expr(f"filter(`{words}`, word -> word NOT IN ({listed}))")
+    listed = ", ".join("'" + word.replace("\\", "\\\\").replace("'", "\\'") + "'" for word in sorted(stop_words))
+    return f"filter({words}, word -> word NOT IN ({listed}))" if stop_words else words

@@ -39,6 +39,9 @@ from mailsift.session import materialize
 
 # Margins this close to zero are ties, so that the order of summation cannot flip a verdict.
 TIE = 1e-9
+
+# Each pack costs a scan of the vectors, so beyond these limits one join is cheaper.
+MAX_PACKS = 16
 MAX_PACKED_MODELS = 100_000
 
 
@@ -184,7 +187,8 @@ class NaiveBayes:
         capacity = pack_capacity(self.features.sparkSession)
         if models is None or any(model.width > capacity for model in models):
             return []
-        return list(in_packs(models, capacity))
+        packs = list(in_packs(models, capacity))
+        return packs if len(packs) <= MAX_PACKS else []
 
     @cached_property
     def _all_packed(self) -> PackedModels | None:

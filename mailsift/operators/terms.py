@@ -6,12 +6,13 @@ one row from the scan onwards, so preprocessing needs no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.functions.text import TOKEN_PATTERN, stop_words_of, term_of, tokens_of, without
+from mailsift.functions.text import TOKEN_PATTERN, stop_words_of, term_of, terms_left, tokens_of, unlisted
 from mailsift.operators.bounded import take_if_few
 from mailsift.operators.joins import Lookup, lookup
 from mailsift.session import materialize
@@ -37,7 +38,7 @@ def stop_list_from(lines: DataFrame) -> StopList:
 def token_occurrences(mails: DataFrame, text: str = "contents", pattern: str = TOKEN_PATTERN) -> DataFrame:
     """Replace the text by one row per token, with its ``position`` from 0, the ``token`` and its ``term``."""
     tokens = mails.select("*", F.posexplode(tokens_of(text, pattern)).alias("position", "token"))
-    return tokens.withColumn("term", term_of(F.col("token"))).drop(text)
+    return tokens.withColumn("term", term_of("token")).drop(text)
 
 
 def drop_stop_words(
@@ -51,15 +52,11 @@ def drop_stop_words(
     tokenized = mails.withColumn("_tokens", tokens_of(text, pattern))
     if isinstance(stop_list, DataFrame):
         return _drop_by_join(tokenized, stop_list)
-    return (
-        tokenized.withColumn("_kept", without("_tokens", stop_list))
-        .withColumn("terms", F.transform("_kept", term_of))
-        .withColumn("terms", without("terms", stop_list))
-        .selectExpr(
-            "* EXCEPT (_tokens, _kept)",
-            "bigint(size(_tokens) - size(_kept)) AS dropped_tokens",
-            "bigint(size(_kept) - size(terms)) AS dropped_terms",
-        )
+    outcome = {"terms": terms_left("_tokens", stop_list), "_kept": F.size(unlisted("_tokens", stop_list))}
+    return tokenized.withColumns(outcome).selectExpr(
+        "* EXCEPT (_tokens, _kept)",
+        "bigint(size(_tokens) - _kept) AS dropped_tokens",
+        "bigint(_kept - size(terms)) AS dropped_terms",
     )
 
 
@@ -80,6 +77,20 @@ def to_documents(
     )
 
 
+def to_documents_by_list(mails: DataFrame, stop_lists: Sequence[StopList], text: str = "contents") -> DataFrame:
+    """The documents that each of the stop lists leaves, with its position as ``stop_list``. Texts are read once."""
+    if any(isinstance(words, DataFrame) for words in stop_lists):
+        parts = (to_documents(mails, words, text) for words in stop_lists)
+        return reduce(DataFrame.unionByName, (part.withColumn("stop_list", F.lit(i)) for i, part in enumerate(parts)))
+    variants = F.array(*(terms_left("_tokens", words) for words in stop_lists))
+    return (
+        mails.withColumn("_tokens", tokens_of(text))
+        .select("*", F.posexplode(variants).alias("stop_list", "terms"))
+        .drop(text, "_tokens")
+        .where("size(terms) > 0")
+    )
+
+
 def to_bags(documents: DataFrame) -> DataFrame:
     """Reduce ``terms`` to the distinct ones in byte order, and add their ``counts`` in the same order."""
     run_ends = "filter(sequence(0, size(_sorted)), i -> NOT get(_sorted, i - 1) <=> get(_sorted, i))"
@@ -112,7 +123,7 @@ def _drop_by_join(tokenized: DataFrame, words: DataFrame) -> DataFrame:
     tokens = numbered.selectExpr("_mail", "posexplode_outer(_tokens) AS (position, token)")
     tokens = lookup(tokens, words.selectExpr("word AS token", "true AS token_listed"), ["token"])
     by_term = Lookup(words.selectExpr("word AS term", "true AS term_listed"), ["term"])
-    tokens = by_term.join(by_term.prepare(tokens.withColumn("term", term_of(F.col("token")))))
+    tokens = by_term.join(by_term.prepare(tokens.withColumn("term", term_of("token"))))
     kept = "IF(token IS NULL OR token_listed OR term_listed, NULL, struct(position, term))"
     outcome = tokens.groupBy("_mail").agg(
         F.expr(f"sort_array(collect_list({kept})).term AS terms"),

@@ -28,7 +28,7 @@ def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each distinct spelling in the corpus to its term, to show what normalising merges."""
     spellings = tokenize(spark, data_dir).groupBy("token").agg(F.count("*").alias("occurrences"))
-    return spellings.select("token", term_of(F.col("token")).alias("term"), "occurrences")
+    return spellings.select("token", term_of("token").alias("term"), "occurrences")
 
 
 def remove_stopwords(spark: SparkSession, data_dir: str, *, stop_file: str | None = "wide") -> DataFrame:

@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import batched
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.operators.bounded import literal_rows
-from mailsift.operators.counts import keys_of, tally
+from mailsift.operators.counts import tally
 from mailsift.operators.folds import numbered_folds
 from mailsift.operators.joins import lookup
 from mailsift.operators.metrics import OUTCOMES
 from mailsift.operators.validation import experiment_models
-from mailsift.operators.vectors import LEXICON, MODES, Hashing, to_examples
+from mailsift.operators.vectors import HASHING_COLUMNS, LEXICON, MODES, Hashing, to_examples
 from mailsift.session import materialize, output_folder
 from mailsift.sources.tables import MailData
 from mailsift.sources.versions import publish
@@ -81,25 +80,28 @@ def check_requests(requests: DataFrame, stop_lines: DataFrame, folds: DataFrame)
 
 def _run_together(data: MailData, experiments: Sequence[Row], last_folds: Sequence[str]) -> DataFrame:
     """The counts of experiments that all use hashed features or all use exact terms."""
-    is_hashed = experiments[0].width is not None
-    by_stop_file = defaultdict(list)
-    for wanted in experiments:
-        by_stop_file[wanted.stop_file].append(wanted)
-
-    parts, layouts = [], []
-    for stop_list, (stop_file, group) in enumerate(by_stop_file.items()):
-        documents = MailData(data.spark, data.data_dir, stop_file).documents()
-        hashings = [Hashing(wanted.width, wanted.signed) for wanted in group] if is_hashed else None
-        parts.append(to_examples(documents, hashings).withColumn("stop_list", F.lit(stop_list)))
-        for wanted in group:
-            left_out = next((fold for fold in last_folds if fold != wanted.test_fold), None)
-            layouts.append((wanted.experiment, wanted.test_fold, left_out, stop_list, wanted.signed, wanted.width))
-
-    examples = materialize(reduce(DataFrame.unionByName, parts))
+    stop_files = list(dict.fromkeys(wanted.stop_file for wanted in experiments))
+    hashings = [Hashing(wanted.width, wanted.signed) for wanted in experiments if wanted.width is not None] or None
+    layout = literal_rows(
+        data.spark,
+        "number int, stop_list int, signed boolean, width int",
+        [(i, stop_files.index(wanted.stop_file), wanted.signed, wanted.width) for i, wanted in enumerate(experiments)],
+    )
+    keys = ["stop_list", *(HASHING_COLUMNS if hashings else ())]
+    layout = F.broadcast(layout.select("number", *keys))
+
+    def setting(values: Iterable[str | None]) -> Column:
+        return F.lit(list(values)).cast("array<string>")[F.col("number")]
+
+    test_fold = setting(wanted.test_fold for wanted in experiments)
+    left_out = setting(next((f for f in last_folds if f != wanted.test_fold), None) for wanted in experiments)
+
+    examples = to_examples(data.documents_by_stop_file(stop_files), hashings)
+    examples = materialize(examples.join(layout, keys, "left_semi"))
     counts = materialize(tally(examples, "stop_list", "fold"))
-    keys = keys_of(counts, "fold")
-    schema = "experiment string, test_fold string, left_out string, stop_list int, signed boolean, width int"
-    layout = literal_rows(data.spark, schema, layouts).select("experiment", "test_fold", "left_out", *keys)
-    models = experiment_models(counts.join(F.broadcast(layout), keys), F.col("test_fold"), F.col("left_out"))
-    sums = (F.expr(f"{sql} AS {name}") for name, sql in _RESULTS.items())
-    return materialize(models.score(examples).groupBy("experiment").agg(*sums))
+    predictions = experiment_models(counts.join(layout, keys), test_fold, left_out).score(examples)
+    return materialize(
+        predictions.withColumn("test_fold", test_fold)
+        .groupBy(setting(wanted.experiment for wanted in experiments).alias("experiment"))
+        .agg(*(F.expr(f"{sql} AS {name}") for name, sql in _RESULTS.items()))
+    )

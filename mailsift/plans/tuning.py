@@ -167,14 +167,13 @@ def stop_list_comparison(
     spark: SparkSession, data_dir: str, *, width: int = 3000, lists_per_pass: int = 8, test_fold: str = TEST_FOLD
 ) -> DataFrame:
     """Measure what each stop file, or none, does to the size of the training data and to the test results."""
+    data = MailData(spark, data_dir)
 
     def compare(stop_files: Sequence[str | None]) -> DataFrame:
         names = ["none" if stop_file is None else f"file:{stop_file}" for stop_file in stop_files]
-        variants = (
-            MailData(spark, data_dir, stop_file).documents().withColumn("stop_list", F.lit(name))
-            for stop_file, name in zip(stop_files, names)
+        documents = data.documents_by_stop_file(stop_files).withColumns(
+            {"stop_list": F.lit(names)[F.col("stop_list")], "length": F.size("terms")}
         )
-        documents = reduce(DataFrame.unionByName, variants).withColumn("length", F.size("terms"))
         training, test = hold_out(materialize(to_vectors(documents, signed(width))), test_fold)
         sizes = training.groupBy("stop_list").agg(
             F.expr("count(*) AS training_docs"), F.expr("sum(length) AS occurrences")
@@ -183,7 +182,7 @@ def stop_list_comparison(
         results = confusion(predictions, "stop_list", groups=literal_column(spark, "stop_list string", names))
         return sizes.join(results, "stop_list", "right").fillna(0)
 
-    listed = MailData(spark, data_dir).table("stop_lines").select("stop_file").distinct().toLocalIterator()
+    listed = data.table("stop_lines").select("stop_file").distinct().toLocalIterator()
     passes = batched(chain([None], (row.stop_file for row in listed)), lists_per_pass)
     return with_metrics(reduce(DataFrame.unionByName, map(compare, passes)), "f1")
 

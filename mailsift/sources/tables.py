@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.operators.folds import hold_out, in_folds
-from mailsift.operators.terms import StopList, stop_list_from, to_documents
+from mailsift.operators.terms import StopList, stop_list_from, to_documents, to_documents_by_list
 from mailsift.sources.filesystem import Location, literal_glob
 
 STOP_FILE = "basic"
@@ -86,8 +87,12 @@ class MailData:
 
     def documents(self, *extra: str) -> DataFrame:
         """The labelled corpus: ``file_path``, ``fold``, ``label``, any ``extra`` columns, and ``terms``."""
-        files = in_folds(self.texts("mail_files")).select("file_path", "fold", "label", *extra, "contents")
-        return to_documents(files, self.stop_list)
+        return to_documents(self._labelled_texts(*extra), self.stop_list)
+
+    def documents_by_stop_file(self, stop_files: Sequence[str | None]) -> DataFrame:
+        """The labelled corpus under each of several stop files, with the file's position as ``stop_list``."""
+        stop_lists = [MailData(self.spark, self.data_dir, stop_file).stop_list for stop_file in stop_files]
+        return to_documents_by_list(self._labelled_texts(), stop_lists)
 
     def split(self, test_fold: str, *extra: str) -> tuple[DataFrame, DataFrame]:
         """The training documents and those of the test fold."""
@@ -103,3 +108,6 @@ class MailData:
         """Arriving mail that has terms, copies included: ``message_id``, the ``day`` it was received, ``terms``."""
         mails = self.texts("inbox_mail").selectExpr("message_id", "date(received_at) AS day", "contents")
         return to_documents(mails, self.stop_list)
+
+    def _labelled_texts(self, *extra: str) -> DataFrame:
+        return in_folds(self.texts("mail_files")).select("file_path", "fold", "label", *extra, "contents")

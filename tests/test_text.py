@@ -4,7 +4,7 @@ import pytest
 
 from mailsift.operators import terms
 from mailsift.operators.bounded import literal_column, literal_rows
-from mailsift.operators.terms import count_terms, drop_stop_words, stop_list_from, to_documents
+from mailsift.operators.terms import count_terms, drop_stop_words, stop_list_from, to_documents, to_documents_by_list
 from tests.compare import assert_rows, rows_of
 
 
@@ -51,9 +51,11 @@ def test_stop_words_of_a_line(spark, line, expected):
 def test_a_stop_list_too_long_for_the_plan_is_joined(spark, messy_tables, monkeypatch, tiny_broadcasts):
     lines = literal_column(spark, "line_text string", ["the is this s", " ".join(f"w{i}" for i in range(40))])
     mails = literal_rows(spark, "id bigint, contents string", [(row[0], row[4]) for row in messy_tables["inbox_mail"]])
-    inline = drop_stop_words(mails, stop_list_from(lines))
+    few = stop_list_from(lines)
 
     monkeypatch.setattr(terms, "MAX_INLINE_STOP_WORDS", 5)
     as_table = stop_list_from(lines)
     assert not isinstance(as_table, frozenset)
-    assert_rows(drop_stop_words(mails, as_table), rows_of(inline))
+    assert_rows(drop_stop_words(mails, as_table), rows_of(drop_stop_words(mails, few)))
+    by_list = [to_documents_by_list(mails, [(), words]).select("id", "stop_list", "terms") for words in (few, as_table)]
+    assert_rows(by_list[1], rows_of(by_list[0]))
