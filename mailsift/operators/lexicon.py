@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsift.operators.counts import tally
-from mailsift.operators.joins import Lookup, lookup
-from mailsift.operators.naive_bayes import decide, prior_odds
+from mailsift.operators.joins import Lookup
 from mailsift.operators.ordering import with_position
 from mailsift.operators.terms import to_bags
 from mailsift.session import materialize
 
 
+def vocabulary_of(documents: DataFrame) -> DataFrame:
+    """Every distinct ``term`` with its number of ``occurrences``."""
+    return documents.selectExpr("explode(terms) AS term").groupBy("term").agg(F.count("*").alias("occurrences"))
+
+
 def lexicon_of(documents: DataFrame) -> DataFrame:
     """Every distinct ``term``, numbered from 0 in byte order as ``feature``, with its frequencies."""
     # Each document lists its occurrences and then its distinct terms, so that one aggregation counts both.
@@ -43,66 +47,33 @@ def to_lexicon_vectors(documents: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
-def term_spread(documents: DataFrame) -> DataFrame:
-    """Counts by ``fold``, where ``exclusive`` marks the terms that no other fold has."""
-    in_one_fold = F.count("*").over(Window.partitionBy("feature")) == 1
-    return tally(documents, "fold").withColumn("exclusive", in_one_fold & F.isnotnull("feature"))
-
-
-def presence_counts(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """How many ``spam`` and ``ham`` documents have each term, and one row of ``spam_docs`` and ``ham_docs``.
+def coverage_by_fold(documents: DataFrame, key: str) -> DataFrame:
+    """How much of each fold is unknown to all the others: occurrences, terms, and documents with no known term.
 
-    The two class sizes are also added to every term's row.
+    ``key`` names the column that identifies a document.
     """
-    counts = materialize(tally(documents.withColumn("terms", F.array_distinct("terms"))))
-    sizes = counts.where("feature IS NULL").selectExpr("spam AS spam_docs", "ham AS ham_docs")
-    return lookup(counts.where("feature IS NOT NULL"), sizes, []), sizes
-
-
-def most_telling_terms(documents: DataFrame, limit: int) -> DataFrame:
-    """The ``limit`` terms whose presence depends most on the label by Pearson's chi-square, with their ``rank``."""
-    skew = "double(spam) * (ham_docs - ham) - double(ham) * (spam_docs - spam)"
-    spread = "double(spam + ham) * (spam_docs + ham_docs - spam - ham) * spam_docs * ham_docs"
-    scored = presence_counts(documents)[0].selectExpr(
-        "feature", f"round(zeroifnull(try_divide((spam_docs + ham_docs) * pow({skew}, 2), {spread})), 6) AS chi_square"
+    documents = materialize(documents)
+    in_one_fold = F.count("*").over(Window.partitionBy("feature")) == 1
+    counts = materialize(tally(documents, "fold").withColumn("exclusive", in_one_fold & F.isnotnull("feature")))
+    missed = counts.groupBy("fold").agg(
+        F.expr("sum(IF(feature IS NULL, spam + ham, 0)) AS n_docs"),
+        F.expr("sum(IF(feature IS NULL, 0, spam + ham)) AS occurrences"),
+        F.expr("sum(IF(exclusive, spam + ham, 0)) AS unknown_occurrences"),
+        F.expr("count_if(exclusive) AS unknown_terms"),
     )
-    return _ranked(scored, [F.desc("chi_square"), F.asc("feature")], limit)
-
 
-def most_lopsided_terms(weights: DataFrame, limit: int) -> DataFrame:
-    """For each ``side``, the ``limit`` terms with the most extreme ratio of ``spam + 1`` to ``ham + 1``."""
-    # Doubles cannot tell close ratios of large counts apart, so the quotient is taken to 36 decimals by long division.
-    shift = f"{10**18}BD"
-    remainder = f"(spam + 1) % (ham + 1) * {shift}"
-    digits = ["(spam + 1)", remainder, f"bigint({remainder} % (ham + 1)) * {shift}"]
-    quotient = ", ".join(f"{numerator} DIV (ham + 1)" for numerator in digits)
-    exact = weights.selectExpr("*", f"struct({quotient}) AS _ratio")
-    spam = _ranked(exact, [F.desc("_ratio"), F.asc("feature")], limit).withColumn("side", F.lit("spam"))
-    ham = _ranked(exact, [F.asc("_ratio"), F.asc("feature")], limit).withColumn("side", F.lit("ham"))
-    return spam.unionByName(ham).drop("_ratio")
-
-
-def score_by_presence(training: DataFrame, test: DataFrame) -> DataFrame:
-    """Score the test documents with Bernoulli naive Bayes, under add-one smoothing.
-
-    The evidence of absent terms is summed once, as the margin of a document with no known term. A document then
-    only corrects it for the terms that it has.
-    """
-    counts, sizes = presence_counts(training)
-    absent = "log1p(-(spam + 1) / (spam_docs + 2)) - log1p(-(ham + 1) / (ham_docs + 2))"
-    present = "ln((spam + 1) / (spam_docs + 2)) - ln((ham + 1) / (ham_docs + 2))"
-    baseline = lookup(sizes, counts.selectExpr(f"sum({absent}) AS _absent"), []).selectExpr(
-        f"{prior_odds(1)} + _absent AS _baseline"
+    # Looking up the first term clears nearly every document; only the others have all their terms looked up.
+    shared = Lookup(counts.where("NOT exclusive").selectExpr("feature", "true AS shared").distinct(), ["feature"])
+    suspects = shared.join(documents.selectExpr("*", "terms[0] AS feature")).where("shared IS NULL")
+    blind = (
+        shared.join(shared.prepare(suspects).selectExpr(key, "fold", "explode(terms) AS feature"))
+        .groupBy("fold", key)
+        .agg(F.expr("count(shared) = 0 AS blind"))
+        .groupBy("fold")
+        .agg(F.expr("count_if(blind) AS blind_docs"))
+    )
+    return (
+        missed.join(blind, "fold", "left")
+        .fillna(0, "blind_docs")
+        .withColumn("coverage", F.expr("1 - unknown_occurrences / occurrences"))
     )
-
-    weights = Lookup(counts.selectExpr("feature", f"{present} - ({absent}) AS _weight"), ["feature"])
-    identity = test.drop("terms").columns
-    terms = weights.prepare(test).selectExpr(*identity, "explode(array_distinct(terms)) AS feature")
-    evidence = weights.join(terms).groupBy(*identity).agg(F.expr("zeroifnull(sum(_weight)) AS _evidence"))
-    scored = lookup(evidence, baseline, []).where("_baseline IS NOT NULL")
-    return decide(scored.selectExpr(*identity, "_baseline + _evidence AS margin"))
-
-
-def _ranked(rows: DataFrame, order: list, limit: int) -> DataFrame:
-    """The first ``limit`` rows with their ``rank`` from 1. Each task passes on only its own first ``limit``."""
-    return rows.orderBy(*order).limit(limit).withColumn("rank", F.row_number().over(Window.orderBy(*order)))

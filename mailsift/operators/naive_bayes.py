@@ -40,6 +40,9 @@ from mailsift.session import materialize
 # Margins this close to zero are ties, so that the order of summation cannot flip a verdict.
 TIE = 1e-9
 
+# Margins that agree to this many decimals are equal; anything finer depends on the order of summation.
+MARGIN_DECIMALS = 6
+
 # Each pack costs a scan of the vectors, so beyond these limits one join is cheaper.
 MAX_PACKS = 16
 MAX_PACKED_MODELS = 100_000
@@ -128,19 +131,16 @@ class NaiveBayes:
         )
 
     def weights(self) -> DataFrame:
-        """``features`` with the ``weight`` that one occurrence adds to the margin."""
+        """Every feature, unused buckets included, with the ``weight`` that one occurrence adds to the margin."""
         weight = f"{_extra_weight(self.smoothing)} + {_base_weight(self.smoothing)} AS weight"
-        return lookup(self.features, self.classes, self.keys).selectExpr(*self.features.columns, weight)
+        return self._features_with_classes().selectExpr(*self.features.columns, weight)
 
     def parameters(self) -> DataFrame:
-        """One row per model, label seen and feature, unused buckets included, in the form of the textbook."""
-        features = self.features
-        if is_hashed(features):
-            features = added(features, zero_counts(self.classes.select(*self.keys))).where("feature IS NOT NULL")
+        """One row per model, label seen and feature, unused buckets included, with its log-probabilities."""
         a = f"{self.smoothing}D"
         seen = "(int(spam_docs > 0) + int(ham_docs > 0))"
         return (
-            by_label(lookup(features, self.classes, self.keys))
+            by_label(self._features_with_classes())
             .selectExpr("*", "IF(label = 1, spam_docs, ham_docs) AS n_docs")
             .where("n_docs > 0")
             .selectExpr(
@@ -177,6 +177,12 @@ class NaiveBayes:
         _check_smoothing(*smoothings)
         return decide(self._margins_by_join(examples, smoothings, keep_unscored=False))
 
+    def _features_with_classes(self) -> DataFrame:
+        features = self.features
+        if is_hashed(features):
+            features = added(features, zero_counts(self.classes.select(*self.keys))).where("feature IS NOT NULL")
+        return lookup(features, self.classes, self.keys)
+
     @cached_property
     def _packs(self) -> list[list[Row]]:
         """The models in runs that each fit the broadcast budget; no run if they cannot be packed."""

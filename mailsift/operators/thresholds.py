@@ -14,12 +14,10 @@ from pyspark.sql import functions as F
 
 from mailsift.functions.rates import ratio
 from mailsift.operators.metrics import with_metrics
+from mailsift.operators.naive_bayes import MARGIN_DECIMALS
 from mailsift.operators.ordering import running_totals
 from mailsift.session import materialize
 
-# Margins that agree to this many decimals are equal; anything finer depends on the order of summation.
-MARGIN_DECIMALS = 6
-
 _CLASS_SUMS = {"spam": "n_spam", "ham": "n_ham"}
 
 

@@ -11,16 +11,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import batched
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from mailsift.functions.rates import CELLS
+from mailsift.operators.bounded import literal_column
 from mailsift.operators.counts import pooled, tally
-from mailsift.operators.folds import FoldLayout, hold_out
+from mailsift.operators.folds import FoldLayout, hold_out, list_folds
 from mailsift.operators.metrics import confusion, pooled_confusion
 from mailsift.operators.naive_bayes import NaiveBayes
+from mailsift.operators.packed import pack_capacity
 from mailsift.operators.vectors import HASHING_COLUMNS, Hashing, config_name, to_vectors
 from mailsift.session import materialize
 
@@ -126,3 +130,29 @@ def experiment(
     counts = materialize(tally(hold_out(examples, test_fold)[0], "fold"))
     predictions = experiment_models(counts, test_fold, left_out, smoothing).score(examples)
     return in_stages(fold_results(predictions, folds, hashings), test_fold)
+
+
+def nested_results(documents: DataFrame, hashings: Sequence[Hashing]) -> DataFrame:
+    """An experiment with each fold as ``test_fold``: pooled validation counts, and a refit's counts where ``is_test``.
+
+    Every document is scored once per test fold. One pass serves as many test folds as have their models fit a
+    broadcast.
+    """
+    spark, vectors = documents.sparkSession, materialize(to_vectors(documents, hashings))
+    counts = materialize(tally(vectors, "fold"))
+    folds = list_folds(counts.select("fold").distinct())
+    # The counts are small until they are repeated for each test fold, so Spark would leave them in too few tasks.
+    spread = counts.repartition(spark.sparkContext.defaultParallelism, "feature")
+
+    def results_for(test_folds: Sequence) -> DataFrame:
+        listed = F.lit(list(test_folds)).cast(ArrayType(counts.schema["fold"].dataType))
+        models = experiment_models(spread.withColumn("test_fold", F.explode(listed)), F.col("test_fold"))
+        predictions = models.score(vectors).withColumn("is_test", F.expr("fold = test_fold"))
+        stages = literal_column(spark, "is_test boolean", [False, True]).withColumn("test_fold", F.explode(listed))
+        groups = for_each_hashing(stages, hashings)
+        return materialize(confusion(predictions, *groups.columns, groups=groups))
+
+    if not folds:
+        return results_for([])
+    per_pass = max(pack_capacity(spark) // (len(folds) * sum(hashing.width for hashing in hashings)), 1)
+    return reduce(DataFrame.unionByName, map(results_for, batched(folds, per_pass)))

@@ -14,6 +14,8 @@ def with_verdicts(mails: DataFrame, model: NaiveBayes, stop_list: StopList, keep
 
     The verdict is ``spam`` or ``ham``; it is ``unscored`` if the mail has no terms or the model has learnt nothing.
     """
+    if len(model.hashings or ()) > 1:
+        raise ValueError(f"a verdict needs a single model, got one for each of {model.hashings}")
     documents = with_terms(mails, stop_list).selectExpr("*", "size(terms) > 0 AS _has_terms")
     if not keep_text:
         documents = documents.drop("contents")

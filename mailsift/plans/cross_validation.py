@@ -32,6 +32,24 @@ def out_of_fold_predictions(
     return score_out_of_fold(vectors).select("file_path", "width", "fold", "label", "margin", "prediction")
 
 
+def suspect_labels(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_doubt: float = 10.0,
+    width: int = 10000,
+    stop_file: str | None = STOP_FILE,
+) -> DataFrame:
+    """List the mails whose name probably gives the wrong class, for someone to look at.
+
+    ``doubt`` is the margin by which a model of the other folds prefers the opposite class. Every fold is checked,
+    since wrong labels in the test fold distort results too.
+    """
+    predictions = score_out_of_fold(to_vectors(MailData(spark, data_dir, stop_file).documents(), signed(width)))
+    doubted = predictions.selectExpr("file_path", "label", "IF(label = 1, -margin, margin) AS doubt")
+    return doubted.where(F.col("doubt") >= min_doubt)
+
+
 def cross_validate(
     spark: SparkSession,
     data_dir: str,

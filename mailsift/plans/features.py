@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from mailsift.functions.hashing import sign_of
 from mailsift.operators.counts import by_label, pooled, tally
 from mailsift.operators.folds import in_folds
+from mailsift.operators.joins import lookup
 from mailsift.operators.learners import to_ml_examples
+from mailsift.operators.lexicon import vocabulary_of
 from mailsift.operators.naive_bayes import NaiveBayes
+from mailsift.operators.term_ranking import commonest_per_bucket
 from mailsift.operators.terms import to_documents
 from mailsift.operators.vectors import (
     WIDTHS,
@@ -33,12 +36,12 @@ def term_buckets(
     spark: SparkSession, data_dir: str, *, widths: Sequence[int] = WIDTHS, stop_file: str | None = STOP_FILE
 ) -> DataFrame:
     """Give every term its sign and its bucket at each width, so that features can be traced back to words."""
-    return with_buckets(_vocabulary(MailData(spark, data_dir, stop_file).documents()).select("term"), widths)
+    return with_buckets(vocabulary_of(MailData(spark, data_dir, stop_file).documents()).select("term"), widths)
 
 
 def term_signs(spark: SparkSession, data_dir: str, *, stop_file: str | None = STOP_FILE) -> DataFrame:
     """Give every term its sign and its occurrences, to show how evenly signing divides the corpus."""
-    terms = _vocabulary(MailData(spark, data_dir, stop_file).documents())
+    terms = vocabulary_of(MailData(spark, data_dir, stop_file).documents())
     return terms.select("term", sign_of("term").alias("sign"), "occurrences")
 
 
@@ -115,7 +118,7 @@ def hash_collisions(
     """Show what each width loses: terms that share a bucket, and occurrences that signing cancels."""
     documents = materialize(MailData(spark, data_dir, stop_file).documents().select("terms"))
     crowding = (
-        with_buckets(_vocabulary(documents), widths)
+        with_buckets(vocabulary_of(documents), widths)
         .groupBy("width", "feature")
         .agg(F.expr("count(*) AS terms"), F.expr("sum(occurrences) AS occurrences"))
         .groupBy("width")
@@ -132,6 +135,21 @@ def hash_collisions(
     return width_rows(spark, widths).join(losses, "width", "left").fillna(0)
 
 
+def explain_buckets(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    terms_per_bucket: int = 3,
+    width: int = 10000,
+    stop_file: str | None = STOP_FILE,
+) -> DataFrame:
+    """Make the hashed model of the whole corpus readable: each used bucket's weight, with its commonest terms."""
+    documents = materialize(MailData(spark, data_dir, stop_file).documents().select("label", "terms"))
+    weights = NaiveBayes.train(to_vectors(documents, signed(width))).weights().select("feature", "weight")
+    terms = commonest_per_bucket(with_buckets(vocabulary_of(documents), [width]), terms_per_bucket)
+    return lookup(materialize(terms), weights, ["feature"]).select("feature", "rank", "term", "occurrences", "weight")
+
+
 def union_by_config(
     spark: SparkSession,
     data_dir: str,
@@ -177,7 +195,3 @@ def union_all_folds(
         .join(folds, ["width", "label"])
         .select("width", "label", "n_folds", "n_docs", "total", "used_features", "log_prior")
     )
-
-
-def _vocabulary(documents: DataFrame) -> DataFrame:
-    return documents.selectExpr("explode(terms) AS term").groupBy("term").agg(F.count("*").alias("occurrences"))

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailsift.operators.adaptation import nightly_models, self_trained
 from mailsift.operators.changes import once_each
-from mailsift.operators.counts import accumulated, added, tally
 from mailsift.operators.naive_bayes import NaiveBayes
-from mailsift.operators.vectors import HASHING_COLUMNS, signed, to_vectors
+from mailsift.operators.vectors import signed, to_vectors
 from mailsift.operators.verdicts import with_verdicts
 from mailsift.session import materialize, output_folder
 from mailsift.sources.models import load_model, train_and_save
@@ -32,13 +32,16 @@ def score_inbox(
 ) -> DataFrame:
     """Sort arriving mail into a folder per verdict: spam, ham and unscored.
 
-    Uses the model saved at ``model_path``; without one, first trains and saves a model of the whole corpus.
+    Uses the model saved at ``model_path``, which should have been trained with the same stop file; of several saved
+    together, that of ``width``. Without a path, first trains and saves a model of the whole corpus.
     """
     data, folder = MailData(spark, data_dir, stop_file), output_folder(spark, output)
     if model_path is None:
         model = train_and_save(to_vectors(data.documents(), signed(width)), f"{folder}/model")
     else:
         model = load_model(spark, model_path)
+        if len(model.hashings or ()) > 1:
+            model = load_model(spark, model_path, width=width)
     mails = with_verdicts(once_each(data.table("inbox_mail"), "message_id"), model, data.stop_list, keep_text=True)
     return publish(mails, f"{folder}/sorted_mail", ["verdict"]).select("message_id", "verdict", "margin")
 
@@ -46,47 +49,20 @@ def score_inbox(
 def retrain_with_reports(
     spark: SparkSession, data_dir: str, *, width: int = 10000, stop_file: str | None = STOP_FILE
 ) -> DataFrame:
-    """Score each day's mail with a model of the corpus plus what readers had reported before that day.
-
-    A message takes the label of its earliest report, and joins the training set once it is both received and
-    reported. The nightly models are running sums of one table of counts, so no day is trained on twice.
-    """
+    """Score each day's mail with a model of the corpus plus what readers had reported before that day."""
     data = MailData(spark, data_dir, stop_file)
-    messages = materialize(once_each(to_vectors(data.messages(), signed(width)), "message_id"))
-    first_reports = (
-        data.table("user_reports")
-        .where("is_spam IS NOT NULL")
-        .groupBy("message_id")
-        .agg(F.expr("min(struct(reported_at, report_id, is_spam)) AS report"))
-    )
-    labelled = messages.join(first_reports.hint("merge"), "message_id").withColumns(
-        {"label": F.expr("int(report.is_spam)"), "day": F.expr("greatest(day, date(report.reported_at))")}
-    )
-    corpus = tally(to_vectors(data.documents(), signed(width)))
-    counts = tally(labelled, "day").unionByName(corpus, allowMissingColumns=True)
-    nightly = materialize(accumulated(counts, "day", messages.select(*HASHING_COLUMNS, "day").distinct()))
-    return NaiveBayes.from_counts(nightly).score(messages).select("message_id", "day", "margin", "prediction")
+    messages = materialize(_message_vectors(data, width))
+    models = nightly_models(to_vectors(data.documents(), signed(width)), messages, data.table("user_reports"))
+    return models.score(messages).select("message_id", "day", "margin", "prediction")
 
 
 def self_training(
     spark: SparkSession, data_dir: str, *, passes: int = 5, width: int = 10000, stop_file: str | None = STOP_FILE
 ) -> DataFrame:
-    """Adapt the classifier to new spam by expectation-maximisation over unlabelled mail, and score that mail.
-
-    Each pass counts every message as spam and as ham in proportion to the last model's belief, on top of the
-    corpus, which is counted only once.
-    """
+    """Adapt the classifier to new spam by learning from its own beliefs about arriving mail, and score that mail."""
     data = MailData(spark, data_dir, stop_file)
-    corpus = materialize(tally(to_vectors(data.documents(), signed(width))))
-    if corpus.where("feature IS NULL AND spam > 0 AND ham > 0").isEmpty():
-        raise ValueError("self-training needs a corpus with both spam and ham")
-    messages = materialize(once_each(to_vectors(data.messages().drop("day"), signed(width)), "message_id"))
-
-    model = NaiveBayes.from_counts(corpus)
-    for _ in range(passes):
-        scored = model.score(messages.withColumn("vector", F.struct("features", "counts")))
-        believed = scored.selectExpr(*HASHING_COLUMNS, "vector.*", "1 / (1 + exp(-margin)) AS label")
-        model = NaiveBayes.from_counts(materialize(added(corpus, tally(believed))))
+    messages = materialize(_message_vectors(data, width))
+    model = self_trained(to_vectors(data.documents(), signed(width)), messages, passes)
     return model.score(messages).select("message_id", "margin", "prediction")
 
 
@@ -101,7 +77,7 @@ def approx_margin_quantiles(
     """Watch for drift through approximate daily percentiles of the margins of arriving mail."""
     data = MailData(spark, data_dir, stop_file)
     model = NaiveBayes.train(to_vectors(data.documents(), signed(width)))
-    margins = model.score(once_each(to_vectors(data.messages(), signed(width)), "message_id"))
+    margins = model.score(_message_vectors(data, width))
     estimates = F.percentile_approx("margin", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     return (
         margins.where("margin IS NOT NULL")
@@ -110,3 +86,8 @@ def approx_margin_quantiles(
         .selectExpr("day", "n", "inline(quantiles) AS (percent, estimate)")
         .select("day", "percent", "n", "estimate")
     )
+
+
+def _message_vectors(data: MailData, width: int) -> DataFrame:
+    """One vector per message with terms. Copies are dropped after hashing, when there is less to shuffle."""
+    return once_each(to_vectors(data.messages(), signed(width)), "message_id")

@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-
-from mailsift.operators.bounded import literal_rows
-from mailsift.operators.counts import added, by_label, pooled, tally
-from mailsift.operators.joins import Lookup, lookup
-from mailsift.operators.naive_bayes import TIE, NaiveBayes
-from mailsift.operators.terms import count_terms
-from mailsift.operators.thresholds import MARGIN_DECIMALS
+from pyspark.sql import DataFrame, SparkSession
+
+from mailsift.operators.adaptation import grow_on_errors
+from mailsift.operators.counts import by_label
+from mailsift.operators.joins import lookup
+from mailsift.operators.naive_bayes import NaiveBayes
+from mailsift.operators.personal import score_by_owner
+from mailsift.operators.term_ranking import heaviest_terms
 from mailsift.operators.validation import train_and_score
 from mailsift.operators.vectors import WIDTHS, signed, to_vectors
-from mailsift.session import materialize, output_folder
+from mailsift.session import output_folder
 from mailsift.sources.corpus_store import CorpusStore
 from mailsift.sources.models import train_and_save
 from mailsift.sources.tables import STOP_FILE, TEST_FOLD, MailData
@@ -83,19 +82,10 @@ def mailbox_models(
 ) -> DataFrame:
     """Classify the test fold with each mailbox's own exact-term model, or with the shared one where it has none.
 
-    A mailbox gets a model of its own if its training mail holds both spam and ham. All models are rows of one
-    table of counts, spread by term, so neither a huge mailbox nor millions of small ones need special care.
+    A mailbox gets a model of its own if its training mail holds both spam and ham.
     """
     training, test = MailData(spark, data_dir, stop_file).split(test_fold, "mailbox_id")
-    counts = materialize(tally(training, "mailbox_id"))
-    personal = counts.where("mailbox_id IS NOT NULL").withColumn("model", F.lit("own"))
-    shared = materialize(pooled(counts, "mailbox_id")).selectExpr("*", "'shared' AS model", "0L AS owner")
-    models = NaiveBayes.from_counts(personal.withColumnRenamed("mailbox_id", "owner").unionByName(shared))
-
-    has_both = personal.where("feature IS NULL AND spam > 0 AND ham > 0")
-    owners = Lookup(has_both.select("mailbox_id", "model"), ["mailbox_id"])
-    assigned = owners.join(owners.prepare(test)).withColumn("owner", F.expr("IF(model IS NULL, 0, mailbox_id)"))
-    predictions = models.score(assigned.fillna("shared", "model"))
+    predictions = score_by_owner(training, test, "mailbox_id")
     return predictions.select("file_path", "mailbox_id", "label", "model", "margin", "prediction")
 
 
@@ -109,19 +99,7 @@ def explain_predictions(
 ) -> DataFrame:
     """Explain each verdict of the exact-term model on the test fold by the terms that weighed most."""
     training, test = MailData(spark, data_dir, stop_file).split(test_fold)
-    model, test = NaiveBayes.train(training), materialize(test)
-    weights = model.weights().selectExpr("feature AS term", "weight")
-    heaviest_first = Window.partitionBy("file_path").orderBy(
-        F.round(F.abs("contribution"), MARGIN_DECIMALS).desc(), "term"
-    )
-    reasons = (
-        lookup(count_terms(test), weights, ["term"])
-        .where("weight IS NOT NULL")
-        .selectExpr("file_path", "term", f"IF(abs(cnt * weight) <= {TIE}, 0, cnt * weight) AS contribution")
-        .withColumn("rank", F.row_number().over(heaviest_first))
-        .where(F.col("rank") <= terms_per_mail)
-    )
-    explained = reasons.join(model.score(test).where("margin IS NOT NULL").hint("merge"), "file_path")
+    explained = heaviest_terms(NaiveBayes.train(training), test, "file_path", terms_per_mail)
     return explained.select("file_path", "rank", "term", "contribution", "label", "prediction")
 
 
@@ -158,33 +136,6 @@ def train_on_errors(
     test_fold: str = TEST_FOLD,
     stop_file: str | None = STOP_FILE,
 ) -> DataFrame:
-    """Grow a training set from one fold by adding only misclassified mails, and test the model of each pass.
-
-    A pass scores the stored vectors in place and keeps just the mistakes. Those in the test fold give the test
-    result; the others are counted into the next model, unless they are in it already.
-    """
+    """Grow a training set from one fold by adding only misclassified mails, and test the model of each pass."""
     vectors = to_vectors(MailData(spark, data_dir, stop_file).documents(), signed(width))
-    roles = {"in_test": F.col("fold") == test_fold, "in_first": F.col("fold") == first_fold}
-    vectors = materialize(vectors.withColumns(roles).drop("fold"))
-    test_classes = ("count_if(in_test AND label = 1)", "count_if(in_test AND label = 0)")
-    training_docs, test_spam, test_ham = vectors.selectExpr("count_if(in_first)", *test_classes).first()
-    if training_docs == 0:
-        test_spam = test_ham = 0
-
-    counts, taken, history = tally(vectors.where("in_first")), vectors.select("file_path").limit(0), []
-    for number in range(1, max_passes + 1):
-        counts = materialize(counts)
-        candidates = vectors.where("NOT in_first").withColumn("vector", F.struct("features", "counts"))
-        wrong = NaiveBayes.from_counts(counts).score(candidates).where("prediction != label")
-        wrong = materialize(wrong.join(taken.hint("merge"), "file_path", "left_anti"))
-        n_added, fn, fp = wrong.selectExpr("count_if(NOT in_test)", *test_classes).first()
-        history.append((number, training_docs, n_added, test_spam - fn, fp, fn, test_ham - fp))
-        if n_added == 0:
-            break
-        additions = wrong.where("NOT in_test").select("*", "vector.*")
-        counts = added(counts, tally(additions))
-        taken = taken.unionByName(additions.select("file_path"))
-        training_docs += n_added
-
-    schema = "round int, training_docs bigint, added bigint, tp bigint, fp bigint, fn bigint, tn bigint"
-    return literal_rows(spark, schema, history)
+    return grow_on_errors(vectors, first_fold, test_fold, max_passes, "file_path")

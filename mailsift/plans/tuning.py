@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from mailsift.functions.rates import CELLS, ratio
 from mailsift.operators.bounded import literal_column, literal_rows
 from mailsift.operators.counts import accumulated, example_counts, pooled, tally
-from mailsift.operators.folds import FoldLayout, hold_out, list_folds
-from mailsift.operators.lexicon import most_telling_terms
+from mailsift.operators.folds import FoldLayout, hold_out
 from mailsift.operators.metrics import confusion, with_metrics
 from mailsift.operators.naive_bayes import NaiveBayes
-from mailsift.operators.packed import pack_capacity
-from mailsift.operators.validation import experiment_models, out_of_fold_models, score_out_of_fold
+from mailsift.operators.term_ranking import most_telling_terms
+from mailsift.operators.validation import nested_results, out_of_fold_models, score_out_of_fold
 from mailsift.operators.vectors import WIDTHS, signed, to_vectors, unsigned, width_rows
 from mailsift.session import materialize, output_folder
 from mailsift.sources.models import save_model
@@ -50,31 +49,11 @@ def select_width(
 def nested_cross_validation(
     spark: SparkSession, data_dir: str, *, widths: Sequence[int] = WIDTHS, stop_file: str | None = STOP_FILE
 ) -> DataFrame:
-    """Repeat the choice of width with every fold as the test fold, for an unbiased estimate of the tuned classifier.
-
-    Each mail is scored once per test fold: as a test mail where that fold is its own, and as a validation mail
-    otherwise. One pass serves as many test folds as have their models fit a broadcast.
-    """
+    """Repeat the choice of width with every fold as the test fold, for an unbiased estimate of the tuned model."""
     data = MailData(spark, data_dir, stop_file)
     FoldLayout.of(data.folds()).require_enough_folds()
-    vectors = materialize(to_vectors(data.documents(), signed(*widths)))
-    counts = materialize(tally(vectors, "fold"))
-    folds = list_folds(example_counts(counts).select("fold").distinct())
-    # The counts are small until they are repeated for each test fold, so Spark would leave them in too few tasks.
-    spread = counts.repartition(spark.sparkContext.defaultParallelism, "feature")
-
-    def results_for(test_folds: Sequence[str]) -> DataFrame:
-        each_test_fold = F.explode(F.lit(list(test_folds)).cast("array<string>"))
-        models = experiment_models(spread.withColumn("test_fold", each_test_fold), F.col("test_fold"))
-        predictions = models.score(vectors).withColumn("is_test", F.expr("fold = test_fold"))
-        groups = width_rows(spark, widths).withColumn("test_fold", each_test_fold)
-        groups = groups.withColumn("is_test", F.expr("explode(array(true, false))"))
-        return materialize(confusion(predictions, *groups.columns, groups=groups))
-
-    per_pass = max(pack_capacity(spark) // max(len(folds) * sum(widths), 1), 1)
-    passes = list(batched(folds, per_pass)) or [()]
     return (
-        with_metrics(reduce(DataFrame.unionByName, map(results_for, passes)), "f1")
+        with_metrics(nested_results(data.documents(), signed(*widths)), "f1")
         .groupBy("test_fold", "width")
         .agg(
             F.expr("max(f1) FILTER (WHERE NOT is_test) AS validation_f1"),

@@ -7,16 +7,11 @@ from pyspark.sql import functions as F
 
 from mailsift.operators.bounded import literal_rows
 from mailsift.operators.folds import hold_out
-from mailsift.operators.joins import Lookup, lookup
-from mailsift.operators.lexicon import (
-    lexicon_entries,
-    lexicon_of,
-    most_lopsided_terms,
-    term_spread,
-    to_lexicon_vectors,
-)
+from mailsift.operators.joins import lookup
+from mailsift.operators.lexicon import coverage_by_fold, lexicon_entries, lexicon_of, to_lexicon_vectors
 from mailsift.operators.naive_bayes import NaiveBayes
 from mailsift.operators.sketches import estimated_vocabulary, frequent_terms
+from mailsift.operators.term_ranking import most_lopsided_terms
 from mailsift.operators.validation import ALL_FOLDS
 from mailsift.session import materialize, output_folder
 from mailsift.sources.tables import STOP_FILE, TEST_FOLD, MailData
@@ -60,30 +55,7 @@ def labelled_lexicon_features(
 
 def lexicon_coverage(spark: SparkSession, data_dir: str, *, stop_file: str | None = STOP_FILE) -> DataFrame:
     """Show how much of each fold a lexicon of the other folds would miss, and how many mails it would miss whole."""
-    documents = materialize(MailData(spark, data_dir, stop_file).documents())
-    spread = materialize(term_spread(documents))
-    missed = spread.groupBy("fold").agg(
-        F.expr("sum(IF(feature IS NULL, spam + ham, 0)) AS n_docs"),
-        F.expr("sum(IF(feature IS NULL, 0, spam + ham)) AS occurrences"),
-        F.expr("sum(IF(exclusive, spam + ham, 0)) AS unknown_occurrences"),
-        F.expr("count_if(exclusive) AS unknown_terms"),
-    )
-
-    # Looking up the first term clears nearly every mail; only the others have all their terms looked up.
-    shared = Lookup(spread.where("NOT exclusive").selectExpr("feature", "true AS shared").distinct(), ["feature"])
-    suspects = shared.join(documents.selectExpr("*", "terms[0] AS feature")).where("shared IS NULL")
-    terms = shared.join(shared.prepare(suspects).selectExpr("file_path", "fold", "explode(terms) AS feature"))
-    blind = (
-        terms.groupBy("fold", "file_path")
-        .agg(F.expr("count(shared) = 0 AS blind"))
-        .groupBy("fold")
-        .agg(F.expr("count_if(blind) AS blind_docs"))
-    )
-    return (
-        missed.join(blind, "fold", "left")
-        .fillna(0, "blind_docs")
-        .withColumn("coverage", F.expr("1 - unknown_occurrences / occurrences"))
-    )
+    return coverage_by_fold(MailData(spark, data_dir, stop_file).documents(), "file_path")
 
 
 def top_terms(spark: SparkSession, data_dir: str, *, limit: int = 100, stop_file: str | None = STOP_FILE) -> DataFrame:

@@ -7,6 +7,7 @@ added to later.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mailsift.operators.counts import tally
 from mailsift.operators.naive_bayes import NaiveBayes
@@ -23,6 +24,11 @@ def train_and_save(examples: DataFrame, path: str, smoothing: float = 1.0) -> Na
     return save_model(tally(examples), path, smoothing)
 
 
-def load_model(spark: SparkSession, path: str, smoothing: float = 1.0) -> NaiveBayes:
-    """The model last saved at ``path``."""
-    return NaiveBayes.from_counts(read_published(spark, path), smoothing)
+def load_model(spark: SparkSession, path: str, smoothing: float = 1.0, width: int | None = None) -> NaiveBayes:
+    """The models last saved at ``path``, or only the one of that ``width``."""
+    counts = read_published(spark, path)
+    if width is not None:
+        counts = counts.where(F.col("width") == width)
+        if counts.isEmpty():
+            raise ValueError(f"no model of width {width} is saved at {path}")
+    return NaiveBayes.from_counts(counts, smoothing)

@@ -74,6 +74,7 @@ def _mail_files(rng: random.Random) -> list[tuple]:
         "set2/spmsg_flood.txt": "cash " * 700 + "x" * 5000,
         "set2/spmsg_copy.txt": "FREE bonus now",
         "set10/spmsg_copy.txt": "FREE bonus now",
+        "set10/misnamed.txt": "FREE bonus offer cash " * 30,
         "no spmsg/1.txt": "syntax trees",
         "zz termless/1.txt": "the",
     }

@@ -123,6 +123,14 @@ def test_mail_is_sorted_into_folders_with_a_model_saved_by_another_job(spark, me
     assert_rows(stored, rows_of(MailData(spark, messy_data).table("inbox_mail").distinct()))
 
 
+def test_one_of_several_saved_widths_sorts_the_mail(spark, messy_tables, messy_data, tmp_path):
+    training.nb_train(spark, messy_data, widths=[8, 64], output=str(tmp_path))
+    verdicts = inbox.score_inbox(spark, messy_data, model_path=f"{tmp_path}/model", width=64)
+    assert_rows(verdicts.select("message_id"), {row[:1] for row in messy_tables["inbox_mail"]})
+    with pytest.raises(ValueError, match="no model of width 10000"):
+        inbox.score_inbox(spark, messy_data, model_path=f"{tmp_path}/model")
+
+
 def test_stored_examples_can_be_trained_on_as_they_are(spark, messy_data, tmp_path):
     features.ml_examples(spark, messy_data, output=str(tmp_path))
     examples = spark.read.parquet(Versions(spark, f"{tmp_path}/train").folder())
