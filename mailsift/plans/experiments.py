@@ -108,11 +108,10 @@ def append_results(
     output: str | None = None,
 ) -> DataFrame:
     """Test on each of the folds in turn, append every run to one growing report, and read the whole report back."""
-    report = f"{output_folder(spark, output)}/test_report"
-    vectors = materialize(to_vectors(MailData(spark, data_dir, stop_file).documents(), signed(*widths)))
-    models = out_of_fold_models(vectors)
+    data, report = MailData(spark, data_dir, stop_file), f"{output_folder(spark, output)}/test_report"
+    models = out_of_fold_models(to_vectors(data.documents(), signed(*widths)))
     for test_fold in test_folds:
-        predictions = models.score(vectors.where(F.col("fold") == test_fold))
+        predictions = models.score(to_vectors(data.split(test_fold)[1], signed(*widths)))
         results = confusion(predictions, "width", groups=width_rows(spark, widths))
         append_rows(results.select(F.lit(test_fold).alias("test_fold"), "*"), report, ["width"])
     return read_rows(spark, report, TEST_REPORT_SCHEMA)

@@ -14,6 +14,7 @@ from mailsift.operators.counts import tally
 from mailsift.operators.folds import numbered_folds
 from mailsift.operators.joins import lookup
 from mailsift.operators.metrics import OUTCOMES
+from mailsift.operators.packed import pack_capacity
 from mailsift.operators.validation import experiment_models
 from mailsift.operators.vectors import HASHING_COLUMNS, LEXICON, MODES, Hashing, to_examples
 from mailsift.session import materialize, output_folder
@@ -51,7 +52,8 @@ def run_requested_experiments(
     last_folds = [row.fold for row in folds.orderBy(F.desc("fold")).take(2)]
 
     outcomes = [literal_rows(spark, ", ".join(["experiment string", *(f"{name} bigint" for name in _RESULTS)]), [])]
-    for kind in ("width IS NOT NULL", "width IS NULL"):
+    # Very wide models are scored by a slower way, which they would impose on all that run with them.
+    for kind in (f"width <= {pack_capacity(spark)}", f"width > {pack_capacity(spark)}", "width IS NULL"):
         experiments = accepted.where(kind).drop("request_id").distinct().sortWithinPartitions("stop_file")
         for together in batched(experiments.toLocalIterator(), experiments_per_pass):
             outcomes.append(_run_together(data, together, last_folds))
@@ -79,7 +81,11 @@ def check_requests(requests: DataFrame, stop_lines: DataFrame, folds: DataFrame)
 
 
 def _run_together(data: MailData, experiments: Sequence[Row], last_folds: Sequence[str]) -> DataFrame:
-    """The counts of experiments that all use hashed features or all use exact terms."""
+    """The counts of experiments that all use hashed features or all use exact terms.
+
+    The corpus is counted once for each stop list and hashing. Every experiment takes a copy of the counts that it
+    needs, marked with its ``number``, and derives its models from them.
+    """
     stop_files = list(dict.fromkeys(wanted.stop_file for wanted in experiments))
     hashings = [Hashing(wanted.width, wanted.signed) for wanted in experiments if wanted.width is not None] or None
     layout = literal_rows(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mailsift.functions.rates import CELLS, ratio
 from mailsift.operators.bounded import literal_column, literal_rows
-from mailsift.operators.counts import accumulated, example_counts, pooled, tally
+from mailsift.operators.counts import accumulated, example_counts, pooled, set_sizes, tally
 from mailsift.operators.folds import FoldLayout, hold_out
 from mailsift.operators.metrics import confusion, with_metrics
 from mailsift.operators.naive_bayes import NaiveBayes
@@ -150,14 +150,14 @@ def stop_list_comparison(
 
     def compare(stop_files: Sequence[str | None]) -> DataFrame:
         names = ["none" if stop_file is None else f"file:{stop_file}" for stop_file in stop_files]
-        documents = data.documents_by_stop_file(stop_files).withColumns(
-            {"stop_list": F.lit(names)[F.col("stop_list")], "length": F.size("terms")}
+        documents = data.documents_by_stop_file(stop_files).withColumn("stop_list", F.lit(names)[F.col("stop_list")])
+        training, test = hold_out(documents, test_fold)
+        # A single unsigned bucket counts all occurrences, so the pass that trains the models also gives the sizes.
+        counts = materialize(tally(to_vectors(training, signed(width) + unsigned(1)), "stop_list"))
+        sizes = set_sizes(counts.where("NOT signed")).selectExpr(
+            "stop_list", "spam_docs + ham_docs AS training_docs", "spam_total + ham_total AS occurrences"
         )
-        training, test = hold_out(materialize(to_vectors(documents, signed(width))), test_fold)
-        sizes = training.groupBy("stop_list").agg(
-            F.expr("count(*) AS training_docs"), F.expr("sum(length) AS occurrences")
-        )
-        predictions = NaiveBayes.train(training, "stop_list").score(test)
+        predictions = NaiveBayes.from_counts(counts.where("signed")).score(to_vectors(test, signed(width)))
         results = confusion(predictions, "stop_list", groups=literal_column(spark, "stop_list string", names))
         return sizes.join(results, "stop_list", "right").fillna(0)
 

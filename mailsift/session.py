@@ -40,16 +40,12 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may go without one; it gets a temporary folder.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise ValueError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="mailsift-")
-        spark.conf.set(CHECKPOINT_DIR, folder)
+    context, named = spark.sparkContext, spark.conf.get(CHECKPOINT_DIR, None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        if not named and not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="mailsift-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def output_folder(spark: SparkSession, output: str | None = None) -> str:

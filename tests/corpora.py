@@ -138,6 +138,7 @@ def messy() -> Tables:
             (10, "short", -1, "unsigned", 8),
             (11, "short", 10, "lexicon", 8),
             (12, None, None, None, None),
+            (13, "short", 1, "signed", 2**31 - 1),
         ],
         "documents": [(i, None if i % 17 == 0 else _text(rng, i % 3 == 0)) for i in range(-25, 60) if i % 10 != 9],
         "labels": [(i, 1, {0: None, 1: 2}.get(i % 13, int(i % 3 == 0))) for i in range(-20, 70)],

@@ -77,6 +77,20 @@ def test_results_of_a_corpus_small_enough_to_check(spark, root, mode, refit, sum
     assert_rows(pooled, [("summary", *summary), ("test", *test)])
 
 
+def test_the_report_marks_exact_features_and_validation_ignores_the_test_fold(spark, root, tmp_path):
+    def lines(stage):
+        return rows_of(report.where(report.stage == stage).orderBy("fold").select("width", "line"))
+
+    report = experiments.experiment_on_folders(spark, root, mode="lexicon")
+    validation, test = lines("validation"), lines("test")
+    assert len(validation) == 3 and all(width is None and line.startswith("L\t\t") for width, line in validation)
+
+    write_files(tmp_path / "mail", {"part1/spmsg_new.txt": "syntax paper conference zeugma " * 50})
+    report = experiments.experiment_on_folders(spark, root, mode="lexicon")
+    assert lines("validation") == validation
+    assert lines("test") != test
+
+
 def test_every_stored_form_of_a_corpus_gives_the_same_experiment(spark, root, tmp_path):
     tables = {
         "mail_files": [(path, 1, None, text) for path, text in MAILS.items()],

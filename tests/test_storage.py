@@ -31,10 +31,23 @@ def test_outputs_default_to_the_folder_that_the_session_names(spark):
     assert Path(output_folder(spark)).parent == Path(spark.conf.get(CHECKPOINT_DIR))
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def session_without_a_folder(master):
+    chosen = [None]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    return SimpleNamespace(conf={}, sparkContext=context)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
     with pytest.raises(ValueError, match=CHECKPOINT_DIR):
-        shared_folder(cluster)
+        shared_folder(session_without_a_folder(master))
+
+
+def test_a_local_session_without_a_folder_gets_one_and_keeps_it(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    session = session_without_a_folder("local[*]")
+    assert {shared_folder(session), shared_folder(session)} == {str(folder) for folder in tmp_path.iterdir()}
+    assert len(list(tmp_path.iterdir())) == 1
 
 
 def test_a_failed_write_leaves_the_previous_version(spark, tmp_path):

@@ -41,6 +41,15 @@ def test_colliding_terms_add_up_or_cancel(spark, terms, without_signs, with_sign
     assert_rows(vectors.select("signed", dense_values()), [(False, without_signs), (True, with_signs)])
 
 
+def test_unsigned_values_count_every_occurrence_and_bound_the_signed_ones(spark, messy_tables):
+    term_lists = Corpus.of(messy_tables).terms
+    vectors = to_vectors(documents_of(spark, term_lists), signed(5) + unsigned(5)).orderBy("signed", "id")
+    without_signs, with_signs = np.split(np.array([row for (row,) in rows_of(vectors.select(dense_values()))]), 2)
+    assert without_signs.sum(axis=1).tolist() == [len(terms) for terms in term_lists]
+    assert (with_signs <= without_signs).all() and (with_signs < without_signs).any()
+    assert (with_signs % 2 == without_signs % 2).all()
+
+
 def test_vectors_do_not_depend_on_batch_boundaries(spark, messy_tables, set_conf):
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     term_lists = [[], *Corpus.of(messy_tables).terms, []]
