@@ -14,6 +14,22 @@ from mailsift.catalog import jobs
 from mailsift.session import build_session
 from mailsift.sources.filesystem import literal_glob
 
+# What the options that many jobs share mean. The others are explained by their job's description.
+OPTION_HELP = {
+    "data_dir": "folder of the input tables",
+    "root": "folder with one folder of mail files per fold",
+    "output": "folder to write to, and to continue from; None for a new one on shared storage",
+    "stop_file": "stop-word file to use; None for no stop words",
+    "test_fold": "fold that is set aside for the test",
+    "test_index": "position of the test fold among the folds, from 0",
+    "mode": "kind of features: signed, unsigned or lexicon",
+    "width": "number of hash buckets",
+    "widths": "numbers of hash buckets to compare",
+    "refit": "test with a model of all other folds, not with the last validation model",
+    "every": "keep running and look for new files at this interval, such as '1 minute'",
+    "files_per_batch": "most input files in one batch",
+}
+
 log = logging.getLogger("mailsift")
 
 
@@ -53,8 +69,9 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter, hint: Any) -> None:
+    meaning = OPTION_HELP.get(parameter.name, "")
     if parameter.default is parameter.empty:
-        command.add_argument(parameter.name)
+        command.add_argument(parameter.name, help=meaning)
         return
     if hint is bool:
         parsing = {"action": argparse.BooleanOptionalAction}
@@ -63,7 +80,7 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     else:
         parsing = {"type": _converter(hint)}
     flag = "--" + parameter.name.replace("_", "-")
-    command.add_argument(flag, default=parameter.default, help="default: %(default)s", **parsing)
+    command.add_argument(flag, default=parameter.default, help=f"{meaning} (default: %(default)s)", **parsing)
 
 
 def _converter(hint: Any) -> Callable[[str], Any]:
