@@ -31,6 +31,8 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple], tolerance: float =
 
 def assert_matches_sql(result: DataFrame, job: Callable, data_dir: str) -> None:
     with duckdb.connect() as database:
+        # A statement that outgrows memory should fail, and not fill the disk.
+        database.execute("SET temp_directory = ''")
         for name in SCHEMAS:
             database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         stated = database.sql(sql_of(job))
