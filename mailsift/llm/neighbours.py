@@ -1,0 +1,45 @@
+"""Pairing each document with the next one in id order, in one shuffle and without a global sort."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from mailsift.llm.columns import count_below, rank, whole_text, with_fields
+
+RANGES_PER_PARTITION = 8
+MAX_RANGES = 200_000
+
+
+def with_next(docs: DataFrame, **derived: Column) -> DataFrame:
+    """``doc_id``, ``text``, the columns ``derived`` from it, and as struct ``next`` those of the next row.
+
+    The order is by descending id, with null ids first and ties by text; after the last row comes the first. A null
+    text becomes empty.
+
+    The ids are cut into ranges. The rows with a range's highest id also go to the range before it, as guests whom
+    its last row can see. ``derived`` is computed after the shuffle.
+    """
+    tops = _range_tops(docs.select(rank().alias("rank")))
+    bounds = F.from_json(F.lit(str(tops)), "array<bigint>")
+    rows = docs.select("doc_id", rank().alias("rank"), whole_text().alias("text"))
+    rows = rows.withColumn("home", count_below(bounds, F.col("rank")))
+
+    home = F.col("home")
+    hosts = F.when(F.get(bounds, home) == F.col("rank"), F.array(home, (home + 1) % max(len(tops), 1)))
+    placed = rows.select("*", F.posexplode(F.coalesce(hosts, F.array(home))).alias("guest", "range"))
+    ranged = placed.repartition("range")
+    if derived:
+        ranged = with_fields(ranged, F.struct(*(column.alias(name) for name, column in derived.items())))
+
+    in_order = Window.partitionBy("range").orderBy("guest", F.desc("rank"), "text")
+    paired = ranged.withColumn("next", F.lead(F.struct("doc_id", "text", *derived)).over(in_order))
+    return paired.where("guest = 0").select("doc_id", "text", *derived, "next")
+
+
+def _range_tops(ranks: DataFrame) -> list[int]:
+    """The highest id and a bounded random choice of the others, ascending. The choice has no effect on results."""
+    count, highest = ranks.selectExpr("count(*)", "max(rank)").first()
+    if count == 0:
+        return []
+    partitions = int(ranks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = min(RANGES_PER_PARTITION * partitions, MAX_RANGES, count / RANGES_PER_PARTITION) / count
+    return sorted({highest, *(row.rank for row in ranks.sample(share, seed=0).collect())})
