@@ -52,3 +52,15 @@ def changes(values: np.ndarray) -> np.ndarray:
     differs = np.ones(len(values), bool)
     differs[1:] = values[1:] != values[:-1]
     return differs
+
+
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable argsort for keys that leave room for a position in 64 bits. Sorting plain values is much faster."""
+    bits = len(keys).bit_length()
+    return np.sort(keys.astype(np.int64) << bits | np.arange(len(keys))) & ((1 << bits) - 1)
+
+
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """A one-to-one mixing of unsigned 64-bit values."""
+    product = values * np.uint64(0x9E3779B97F4A7C15)
+    return product ^ (product >> np.uint64(32))

@@ -11,6 +11,7 @@ WORD = r"\S+"
 
 LAST_RANK = 2**63 - 1
 ROW_KEY = ["rank", "version"]
+WIDE_HASH = ["high", "low"]
 
 
 def whole_text() -> Column:
@@ -45,6 +46,11 @@ def row_key() -> list[Column]:
     return [rank().alias("rank"), F.xxhash64(whole_text()).alias("version")]
 
 
+def wide_hash(value: Column | str) -> list[Column]:
+    """The columns of ``WIDE_HASH``. They have 128 bits, because 64 would collide among 10^12 values."""
+    return [F.xxhash64(F.lit(seed), value).alias(name) for seed, name in enumerate(WIDE_HASH)]
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """``ROW_KEY`` and the struct ``row``, inside which the caller's columns cannot clash with an operator's."""
     return docs.select(*row_key(), F.struct("*").alias("row"))

@@ -7,14 +7,12 @@ applied to the text later.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailsift.llm.columns import ROW_KEY, WHITE_SPACE, keyed, let, row_key, whole_text, with_row
+from mailsift.llm.columns import ROW_KEY, WHITE_SPACE, WIDE_HASH, keyed, let, row_key, whole_text, wide_hash, with_row
 from mailsift.session import materialize
 
 MIN_KEY_CHARS = 10
 SALTS_PER_PARTITION = 4
 
-_HASH = ["high", "low"]
-
 
 def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_KEY_CHARS) -> DataFrame:
     """``ROW_KEY`` and ``keep`` for each document that loses a line; ``keep`` lists the runs of lines that stay.
@@ -62,13 +60,12 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_KEY_CHARS) -> Data
 
 
 def _hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """The lines that can be dropped, with 128 bits of hash: 64 would collide among 10^12 lines."""
+    """The lines that are long enough to be dropped."""
     split = docs.select(*row_key(), F.split(whole_text(), "\n").alias("lines")).withColumn("n_lines", F.size("lines"))
     lines = split.select(*ROW_KEY, "n_lines", F.posexplode_outer("lines").alias("position", "line"))
     stripped = lines.withColumn("line", F.btrim("line", F.lit(WHITE_SPACE))).where(F.length("line") >= min_chars)
     keys = stripped.withColumn("key", _ascii_lower(F.col("line")))
-    halves = (F.xxhash64(F.lit(seed), "key").alias(name) for seed, name in enumerate(_HASH))
-    return keys.select(*halves, *ROW_KEY, "position", "n_lines")
+    return keys.select(*wide_hash("key"), *ROW_KEY, "position", "n_lines")
 
 
 def _ascii_lower(text: Column) -> Column:
@@ -79,7 +76,7 @@ def _ascii_lower(text: Column) -> Column:
 
 def _mark_later(lines: DataFrame, *within: str) -> DataFrame:
     """Set ``later`` on the lines that follow their hash's first document. The window reuses the ranges and the sort."""
-    group = [*_HASH, *within]
+    group = [*WIDE_HASH, *within]
     ordered = lines.repartitionByRange(*group).sortWithinPartitions(*group, "rank", "position")
     so_far = Window.partitionBy(*group).orderBy("rank", "position").rowsBetween(Window.unboundedPreceding, 0)
     return ordered.withColumn("later", F.col("rank") > F.first("rank").over(so_far))

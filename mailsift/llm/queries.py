@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from mailsift.llm import fingerprints, language, line_dedup, mixing, packing, quality, token_counts, toxicity
 from mailsift.llm.columns import whole_text, with_fields
+from mailsift.llm.jaccard import JaccardJoin
 from mailsift.llm.neighbours import with_next
+from mailsift.llm.substring_dedup import drop_repeated_substrings
 from mailsift.llm.tokenizing import tokenizer_path
 from mailsift.operators.joins import having_keys
 from mailsift.sources.filesystem import Location, literal_glob
@@ -54,6 +56,11 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_file: str | No
     return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: those linked by 75% of their five-word shingles, directly or in a chain."""
+    return JaccardJoin(read_table(spark, data_dir, "documents")).groups()
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by dictionaries of the three quarters that are not ``held_out``.
 
@@ -103,6 +110,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes each document loses in strings of 50 that an earlier one has, and a digest of what is left."""
+    return drop_repeated_substrings(read_table(spark, data_dir, "documents").select("doc_id", "text")).selectExpr(
+        "doc_id",
+        "bigint(zeroifnull(octet_length(text))) AS n_bytes",
+        "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measurements and failure bits, with the verdicts of the base policy and the current one."""
     entries = quality.ledger(read_documents(spark, data_dir).select("doc_id", "text"))
