@@ -1,5 +1,6 @@
 """Language identification by compression: a text is in the language whose dictionary compresses it best."""
 
+import string
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -11,45 +12,46 @@ from pyspark.sql import functions as F
 
 from mailsift.llm.arrays import slices
 from mailsift.llm.columns import valid_text, with_fields
-from mailsift.operators.joins import broadcast_budget
+from mailsift.operators.joins import BROADCAST_BYTES, fits_broadcast
+from mailsift.session import materialize
 
 UNDETERMINED = "und"
-LEVEL = 3
+LEVEL = 5
 
 # Further into a frame, a text matches itself rather than the dictionary. Each such part gets a frame of its own.
 FRAME_BYTES = 4096
 
 _LETTER = r"\p{L}"
+_IGNORED = (string.digits + string.punctuation).encode()
 
 
-def fit_dictionaries(examples: DataFrame, passages: int = 512, passage_chars: int = 256) -> dict[str, bytes]:
+def fit_dictionaries(examples: DataFrame, passages: int = 1000, passage_chars: int = 256) -> dict[str, bytes]:
     """A raw-content dictionary for each ``lang``, from a bounded sample: one passage each of ``passages`` texts.
 
-    Hashes choose the texts and the place in each, so the result does not depend on order, partitioning or copies.
-    Rows without a ``lang`` or without a letter teach nothing. More languages than are sure to fit the broadcast
-    budget are refused.
+    Hashes choose the texts and the place in each, so the contents do not depend on order, partitioning or copies.
+    The commonest language comes first. Rows without a ``lang`` or without a letter teach nothing. Dictionaries that
+    together exceed the broadcast budget are refused.
     """
     texts = examples.select(F.col("lang").cast("string"), valid_text().alias("text"))
     usable = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     start = F.pmod(F.hash("text"), F.greatest(F.length("text") - passage_chars + 1, F.lit(1))) + 1
     drawn = usable.select("lang", F.substring("text", start, passage_chars).alias("passage"))
 
-    # Spark applies a limit on a row number in every task before the shuffle, so no language is a hot key.
+    # Spark applies a limit of up to 1000 on a row number before the shuffle too, so no language is a hot key.
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("passage"), "passage")
     sample = drawn.distinct().withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= passages)
-    contents = sample.groupBy("lang").agg(F.expr("listagg(passage, ' ') WITHIN GROUP (ORDER BY place)"))
-
-    most = max(broadcast_budget(examples.sparkSession) // (passages * (4 * passage_chars + 1)), 2)
-    found = contents.take(most + 1)
-    if len(found) > most:
-        raise ValueError(f"over {most} languages: raise the broadcast budget or take fewer passages")
-    return {lang: _folded(pa.array([content]))[0] for lang, content in sorted(found)}
+    contents = sample.groupBy("lang").agg(F.expr("listagg(passage, ' ') WITHIN GROUP (ORDER BY place) AS content"))
+    contents = materialize(contents.join(texts.groupBy("lang").count(), "lang"))
+    if not fits_broadcast(contents):
+        raise ValueError(f"the dictionaries exceed {BROADCAST_BYTES}: raise it or take fewer passages")
+    found = sorted(contents.collect(), key=lambda row: (-row["count"], row.lang))
+    return {row.lang: _folded(pa.array([row.content]))[0] for row in found}
 
 
 def with_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.02) -> DataFrame:
     """Add or replace ``closest``, ``margin``, ``score`` and ``language``. Needs no shuffle.
 
-    ``closest`` has the smallest encoding, ties going to the first by name. ``margin`` is the share of bytes that it
+    ``closest`` has the smallest encoding, ties going to the first given. ``margin`` is the share of bytes that it
     saves over the next best, or over no dictionary if there is only one. ``language`` is the same as ``closest``, or
     ``und`` where the margin is under ``min_margin``. ``score`` rises from 0 to 1 with the margin, and is one half at
     that threshold.
@@ -59,7 +61,7 @@ def with_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin
     """
     if min_margin <= 0:
         raise ValueError("min_margin must be above 0")
-    names = [*sorted(dictionaries), UNDETERMINED]
+    names = [*dictionaries, UNDETERMINED]
     contents = docs.sparkSession.sparkContext.broadcast([dictionaries[name] for name in names[:-1]])
 
     @F.arrow_udf("closest string, margin double, score double, language string")
@@ -79,7 +81,8 @@ def with_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin
 
 
 def _folded(texts: pa.Array) -> list[bytes]:
-    return pc.utf8_lower(texts).cast(pa.binary()).to_pylist()
+    """In lower case and without digits and punctuation, which say little about the language."""
+    return [text.translate(None, _IGNORED) for text in pc.utf8_lower(texts).cast(pa.binary()).to_pylist()]
 
 
 def _encoder(content: bytes) -> zstandard.ZstdCompressor:

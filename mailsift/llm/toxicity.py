@@ -13,12 +13,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.llm.arrays import changes, ranges, slices
+from mailsift.llm.arrays import ranges, slices
 from mailsift.llm.columns import valid_text
 from mailsift.session import materialize
 
 # Besides each word, its beginnings of these lengths are terms, so that inflected forms share their evidence.
-STEM_CHARS = (4, 5, 6)
+STEM_CHARS = range(4, 9)
+
+# A term counts up to this many times, so that one doubtful word, repeated, cannot outweigh everything.
+MAX_COUNT = 3
 
 
 @dataclass(frozen=True)
@@ -27,21 +30,23 @@ class Training:
 
     It uses up to ``max_terms`` terms, each at least ``min_lift`` times as common in toxic texts as in clean ones and
     with a G statistic of at least ``min_evidence``. ``decay`` is the weight of a Gaussian prior on their weights.
+    Each step hides a share ``dropout`` of the terms, so that terms which mostly come together also work alone.
     """
 
     max_toxic: int = 5_000
     max_unlabelled: int = 20_000
-    max_terms: int = 2_000
+    max_terms: int = 5_000
     min_lift: float = 8.0
     min_evidence: float = 8.0
     decay: float = 0.02
-    steps: int = 600
+    dropout: float = 0.3
+    steps: int = 400
     learning_rate: float = 0.1
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of toxicity are ``bias`` plus the weights of the terms that a text has."""
+    """A text's score is the sigmoid of ``bias`` plus the weights of its terms."""
 
     terms: list[str]
     weights: np.ndarray
@@ -71,12 +76,12 @@ def fit(toxic: DataFrame, unlabelled: DataFrame, prior: float, training: Trainin
 
     by_pattern = sample.select(term_numbers("text").alias("terms"), "confirmed").groupBy("terms")
     patterns = by_pattern.agg(F.expr("count_if(confirmed) toxic"), F.expr("count_if(NOT confirmed) unlabelled"))
-    weights, bias = _minimise_risk(patterns.coalesce(1).sortWithinPartitions("terms").toArrow(), terms, prior, training)
-    return ToxicityModel(terms, weights, bias)
+    in_order = patterns.coalesce(1).sortWithinPartitions("terms").toArrow()
+    return ToxicityModel(terms, *_minimise_risk(in_order, len(terms), prior, training))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add or replace ``score``, the probability that the text is toxic. Needs no shuffle.
+    """Add or replace ``score``, from 0 to 1 and higher for toxic texts. Needs no shuffle.
 
     A term counts wherever it stands, so a long text does not dilute it. Null and empty texts score as any text
     without the model's terms. Ids are not read, so null ids and repeated rows pass through.
@@ -100,11 +105,12 @@ def _sample(docs: DataFrame, size: int) -> DataFrame:
     return texts.where(F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53 < share).distinct()
 
 
-def _terms_of(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[pa.ListArray, pa.Array]:
-    """Each text's distinct terms as positions in a vocabulary: the given one, or else one of all their terms."""
+def _terms_of(texts: pa.Array, vocabulary: pa.Array | None, most: int = MAX_COUNT) -> tuple[pa.ListArray, pa.Array]:
+    """Each text's terms, up to ``most`` times each, as positions in the given vocabulary or else in one of them all."""
     split = pc.ascii_split_whitespace(texts)
     spellings = split.flatten().dictionary_encode()
-    parts = pc.ascii_split_whitespace(pc.replace_substring_regex(pc.utf8_lower(spellings.dictionary), r"[^\pL\pM]+", " "))
+    letters = pc.replace_substring_regex(pc.utf8_lower(spellings.dictionary), r"[^\pL\pM]+", " ")
+    parts = pc.ascii_split_whitespace(letters)
     words, spelt = parts.flatten(), parts.value_parent_indices().to_numpy()
     lengths = pc.utf8_length(words).to_numpy()
 
@@ -115,18 +121,18 @@ def _terms_of(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[pa.L
     terms = pa.concat_arrays(terms)
     vocabulary = terms.unique() if vocabulary is None else vocabulary
     numbers = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy()
-    by_spelling = _grouped(np.concatenate(holders)[numbers >= 0], numbers[numbers >= 0], len(parts))
+    by_spelling = _grouped(np.concatenate(holders)[numbers >= 0], numbers[numbers >= 0], len(parts), most)
 
     used = spellings.indices.to_numpy()
     counts = by_spelling.value_lengths().to_numpy()[used]
     found = by_spelling.values.to_numpy()[ranges(by_spelling.offsets.to_numpy()[used], counts)]
-    return _grouped(np.repeat(split.value_parent_indices().to_numpy(), counts), found, len(texts)), vocabulary
+    return _grouped(np.repeat(split.value_parent_indices().to_numpy(), counts), found, len(texts), most), vocabulary
 
 
-def _grouped(owners: np.ndarray, numbers: np.ndarray, size: int) -> pa.ListArray:
-    """The distinct numbers of each of ``size`` owners."""
+def _grouped(owners: np.ndarray, numbers: np.ndarray, size: int, most: int) -> pa.ListArray:
+    """The numbers of each of ``size`` owners, up to ``most`` times each."""
     pairs = np.sort(owners.astype(np.int64) << 32 | numbers)
-    pairs = pairs[changes(pairs)]
+    pairs = np.concatenate([pairs[:most], pairs[most:][pairs[most:] != pairs[:-most]]])
     return pa.ListArray.from_arrays(np.searchsorted(pairs, np.arange(size + 1) << 32), pairs.astype(np.int32))
 
 
@@ -134,7 +140,7 @@ def _telling_terms(sample: DataFrame, n_toxic: int, n_unlabelled: int, prior: fl
     def count_texts(batches):
         for batch in batches:
             for rows in slices(batch["text"]):
-                found, vocabulary = _terms_of(batch["text"][rows])
+                found, vocabulary = _terms_of(batch["text"][rows], None, most=1)
                 toxic = np.bincount(found.filter(batch["confirmed"][rows]).flatten(), minlength=len(vocabulary))
                 either = np.bincount(found.flatten(), minlength=len(vocabulary))
                 yield pa.record_batch({"term": vocabulary, "toxic": toxic, "unlabelled": either - toxic})
@@ -150,24 +156,22 @@ def _telling_terms(sample: DataFrame, n_toxic: int, n_unlabelled: int, prior: fl
     return [row.term for row in telling.orderBy(evidence.desc(), "term").take(training.max_terms)]
 
 
-def _minimise_risk(patterns: pa.Table, terms: list[str], prior: float, training: Training) -> tuple[np.ndarray, float]:
-    """Adam on the non-negative risk with the logistic loss. Weights stay at 0 or above: no word excuses another."""
+def _minimise_risk(patterns: pa.Table, n_terms: int, prior: float, training: Training) -> tuple[np.ndarray, float]:
+    """Adam on the non-negative risk with the sigmoid loss. Weights stay at 0 or above: no word excuses another."""
     found = patterns["terms"].combine_chunks()
     owners, numbers = found.value_parent_indices().to_numpy(), found.flatten().to_numpy()
     toxic, unlabelled = patterns["toxic"].to_numpy(), patterns["unlabelled"].to_numpy()
     as_toxic = prior * toxic / toxic.sum()
     as_clean = unlabelled / unlabelled.sum() - as_toxic
-    decay = training.decay * prior / toxic.sum()
+    decay, random = training.decay * prior / toxic.sum(), np.random.default_rng(0)
 
-    fitted = np.append(np.zeros(len(terms)), _logit(prior))
-    mean, square = np.zeros_like(fitted), np.zeros_like(fitted)
+    fitted, mean, square = np.zeros((3, n_terms + 1))
     for step in range(1, training.steps + 1):
-        margins = fitted[-1] + np.bincount(owners, fitted[numbers], len(found))
-        chances = _sigmoid(margins)
-        clean_risk = as_clean @ np.logaddexp(0, margins)
-        # Below zero the estimate is known to be wrong, and the step goes back up it.
-        slopes = as_toxic * (chances - 1) + as_clean * chances if clean_risk >= 0 else -as_clean * chances
-        gradient = np.append(np.bincount(numbers, slopes[owners], len(terms)) + decay * fitted[:-1], slopes.sum())
+        shown = random.random(n_terms) >= training.dropout
+        scores = _sigmoid(fitted[-1] + np.bincount(owners, (fitted[:-1] * shown)[numbers], len(found)))
+        # Below zero the estimated risk on clean text is known to be wrong, and the step goes back up it.
+        slopes = (as_clean - as_toxic if as_clean @ scores >= 0 else -as_clean) * scores * (1 - scores)
+        gradient = np.append(np.bincount(numbers, slopes[owners], n_terms) * shown + decay * fitted[:-1], slopes.sum())
 
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         rate = training.learning_rate * (1 - (step - 1) / training.steps)
