@@ -56,8 +56,8 @@ class ToxicityModel:
 def fit(toxic: DataFrame, unlabelled: DataFrame, prior: float, training: Training = Training()) -> ToxicityModel:
     """Learn from the ``text`` of both tables; ``prior`` is the share of toxic texts among the unlabelled.
 
-    Null texts are empty, and copies of a text count once. If either table is empty, or the prior is 0 or 1, there is
-    nothing to learn and every score is the prior.
+    Null texts are empty, and copies of a text count once. If either table is empty, the prior is 0 or 1, or no term
+    tells the tables apart, there is nothing to learn and every score is the prior.
     """
     if not 0 <= prior <= 1:
         raise ValueError("prior must be between 0 and 1")
@@ -65,11 +65,11 @@ def fit(toxic: DataFrame, unlabelled: DataFrame, prior: float, training: Trainin
     others = _sample(unlabelled, training.max_unlabelled).withColumn("confirmed", F.lit(False))
     sample = materialize(positives.unionByName(others))
     n_toxic, n_unlabelled = sample.selectExpr("count_if(confirmed)", "count_if(NOT confirmed)").first()
-    if not (n_toxic and n_unlabelled and 0 < prior < 1):
+    has_both_kinds = n_toxic and n_unlabelled and 0 < prior < 1
+    terms = _telling_terms(sample, n_toxic, n_unlabelled, prior, training) if has_both_kinds else []
+    if not terms:
         return ToxicityModel([], np.zeros(0), _logit(prior))
 
-    terms = _telling_terms(sample, n_toxic, n_unlabelled, prior, training)
-
     @F.arrow_udf("array<int>")
     def term_numbers(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_terms_of(texts[rows], pa.array(terms, pa.string()))[0] for rows in slices(texts)])
