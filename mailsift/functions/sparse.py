@@ -1,12 +1,12 @@
-"""Two operations on sparse vectors, as Arrow UDFs.
+"""Operations on sparse vectors, in Arrow batches.
 
-Spark can neither group within an array nor index into a shared one. With built-ins, both take a row per vector
+Spark can neither group within an array nor index into a shared one. With built-ins, each takes a row per vector
 entry and an aggregation keyed by mail, which is several times slower and adds a shuffle.
 """
 
 import hashlib
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -79,3 +79,26 @@ def dot_products(features: Column | str, counts: Column | str, starts: Column |
         return pa.ListArray.from_arrays(offsets, products)
 
     return weigh(features, counts, starts)
+
+
+def hinge_sums(weights: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For ``mapInArrow``: a task's part of the squared hinge loss of each row of ``weights``, intercept last.
+
+    A model leaves out the examples whose ``split`` is its number. Its cells are its gradient, its loss and its count.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(weights.value), weights.value.shape[1] + 2))
+        for batch in batches:
+            owners, signs = batch["features"].value_parent_indices().to_numpy(), 2 * batch["label"].to_numpy() - 1
+            positions, values = (batch[name].flatten().to_numpy() for name in ("features", "counts"))
+            for split, model in enumerate(weights.value):
+                trains = batch["split"].to_numpy() != split
+                margins = model[-1] + np.bincount(owners, model[positions] * values, len(batch))
+                shortfalls = np.maximum(1 - signs * margins, 0) * trains
+                slopes = -2 * signs * shortfalls
+                sums[split, :-3] += np.bincount(positions, slopes[owners] * values, len(model) - 1)
+                sums[split, -3:] += slopes.sum(), shortfalls @ shortfalls, trains.sum()
+        yield pa.record_batch({"cell": np.arange(sums.size), "part": sums.ravel()})
+
+    return add_up

@@ -7,7 +7,11 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 
+from mailsift.operators.learners import damp
+from mailsift.operators.support_vectors import score_by_support_vectors
+from mailsift.operators.vectors import signed, to_vectors
 from mailsift.plans import cross_validation, inbox, learners, thresholds, training, vocabulary
+from mailsift.sources.tables import MailData
 from tests.by_hand import Corpus, bayes_margins, confusion_of, messages_of, sigmoid, signed_matrix
 from tests.compare import assert_rows, rows_of
 from tests.corpora import write_tables
@@ -129,7 +133,25 @@ def test_sketches_of_an_empty_corpus(spark, tmp_path):
     assert rows_of(vocabulary.approx_frequent_terms(spark, data)) == []
 
 
-def test_every_learner_separates_an_easy_corpus(spark, tmp_path):
+def test_the_support_vector_machine_reaches_the_optimum_on_noisy_mail(spark, messy_data, corpus):
+    inputs = np.column_stack([np.log1p(signed_matrix(corpus.terms, 16)), np.ones(len(corpus.paths))])
+    folds, penalty, expected = ["set1", "set2"], 0.1, []
+    for fold in folds:
+        x, weights = (inputs * (2 * corpus.labels[:, None] - 1))[corpus.folds != fold], np.zeros(17)
+        for _ in range(30):
+            short = x[x @ weights < 1]
+            weights = np.linalg.solve(short.T @ short + np.eye(17) * penalty * len(x) / 2, short.sum(axis=0))
+        expected += (inputs[corpus.folds == fold] @ weights).tolist()
+
+    vectors = damp(to_vectors(MailData(spark, messy_data).documents(), signed(16)))
+    scored = score_by_support_vectors(vectors, folds, 16, penalty, tolerance=1e-9)
+    assert sorted(row.margin for row in scored.collect()) == pytest.approx(sorted(expected), abs=1e-3)
+    with pytest.raises(ValueError, match="did not converge"):
+        score_by_support_vectors(vectors, folds, 16, penalty, max_passes=3)
+
+
+@pytest.mark.parametrize("damped", [False, True])
+def test_every_learner_separates_an_easy_corpus(spark, tmp_path, damped):
     # Made-up mail in which a few words give the class away.
     kinds = {"spmsg": "win cash prize offer bonus", "msg": "syntax paper agenda tree minute"}
     files = [
@@ -140,7 +162,8 @@ def test_every_learner_separates_an_easy_corpus(spark, tmp_path):
     ]
     data = write_tables({"mail_files": [*files, ("set5/blank", 1, None, None)]}, tmp_path)
 
-    result = learners.compare_learners(spark, data, width=32).select("learner", "fold", "tp", "fp", "fn", "tn")
+    result = learners.compare_learners(spark, data, width=32, damped=damped)
     per_class = {"set2": 15, "set3": 15, "set4": 15, "set5": 0, "all": 45}
     names = ("naive_bayes", "linear_svm", "random_forest")
-    assert_rows(result, [(name, fold, n, 0, 0, n) for name in names for fold, n in per_class.items()])
+    expected = [(name, damped, fold, n, 0, 0, n) for name in names for fold, n in per_class.items()]
+    assert_rows(result.select("learner", "damped", "fold", "tp", "fp", "fn", "tn"), expected)
