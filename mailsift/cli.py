@@ -18,7 +18,7 @@ from mailsift.sources.filesystem import literal_glob
 OPTION_HELP = {
     "data_dir": "folder of the input tables",
     "root": "folder with one folder of mail files per fold",
-    "output": "folder to write to, and to continue from; None for a new one on shared storage",
+    "output": "folder to write to, and to continue from",
     "stop_file": "stop-word file to use; None for no stop words",
     "test_fold": "fold that is set aside for the test",
     "test_index": "position of the test fold among the folds, from 0",
@@ -73,6 +73,9 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name, help=meaning)
         return
+    if parameter.name == "output":
+        command.add_argument("--output", required=True, help=meaning)
+        return
     if hint is bool:
         parsing = {"action": argparse.BooleanOptionalAction}
     elif get_origin(hint) is Sequence:

@@ -84,5 +84,5 @@ def grow_on_errors(vectors: DataFrame, first_fold: Any, test_fold: Any, max_pass
 
 def _scored_vectors(model: NaiveBayes, vectors: DataFrame) -> DataFrame:
     """Predictions that still have their vectors, to be trained on."""
-    scored = model.score(vectors.withColumn("_vector", F.struct("features", "counts")))
+    scored = model.score(vectors.withColumn("_vector", F.struct("features", "counts")), carry=["_vector"])
     return scored.selectExpr("* EXCEPT (_vector)", "_vector.*")

@@ -20,10 +20,14 @@ def broadcast_budget(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def measured_bytes(table: DataFrame) -> int:
+    """The size of the table in memory, from a pass over it."""
+    return table.selectExpr(f"zeroifnull(sum({_row_bytes(table)}))").first()[0]
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether the table is within the broadcast budget."""
-    size = table.selectExpr(f"zeroifnull(sum({_row_bytes(table)}))").first()[0]
-    return size <= broadcast_budget(table.sparkSession)
+    return measured_bytes(table) <= broadcast_budget(table.sparkSession)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailsift.operators.counts import tally
-from mailsift.operators.joins import Lookup
+from mailsift.operators.counts import added, tally
+from mailsift.operators.joins import Lookup, having_keys
+from mailsift.operators.naive_bayes import NaiveBayes
 from mailsift.operators.ordering import with_position
 from mailsift.operators.terms import to_bags
 from mailsift.session import materialize
@@ -47,6 +50,21 @@ def to_lexicon_vectors(documents: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
+def score_with_lexicon(training: DataFrame, test: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Train and score on the terms of a supplied lexicon alone; ``matched`` counts a test document's uses of them.
+
+    Every row of the lexicon is a feature, even if its ``term`` is null, repeated or never seen. A document without any
+    of the terms still counts in the priors, and is scored by them.
+    """
+    terms = materialize(lexicon.selectExpr("term AS feature").dropna().distinct())
+    counts = materialize(tally(training))
+    unseen = terms.selectExpr("feature", "0L AS spam", "0L AS ham")
+    known = added(counts.where("feature IS NULL"), having_keys(counts, terms), unseen)
+    model = NaiveBayes.from_counts(materialize(known))
+    classes = model.classes.withColumn("n_features", F.lit(lexicon.count()))
+    return replace(model, classes=classes).score_with_matches(test)
+
+
 def coverage_by_fold(documents: DataFrame, key: str) -> DataFrame:
     """How much of each fold is unknown to all the others: occurrences, terms, and documents with no known term.
 

@@ -32,7 +32,7 @@ from mailsift.operators.counts import (
     without_each_fold,
     zero_counts,
 )
-from mailsift.operators.joins import BROADCAST_BYTES, Lookup, lookup
+from mailsift.operators.joins import Lookup, lookup
 from mailsift.operators.packed import PackedModels, in_packs, pack_capacity
 from mailsift.operators.vectors import Hashing, hashings_of
 from mailsift.session import materialize
@@ -47,6 +47,8 @@ MARGIN_DECIMALS = 6
 MAX_PACKS = 16
 MAX_PACKED_MODELS = 100_000
 
+_CONTENT = ("terms", "features", "counts")
+
 
 def prior_odds(smoothing: float) -> str:
     """SQL for the margin of an empty vector. It is infinite if training saw only one class."""
@@ -154,28 +156,36 @@ class NaiveBayes:
             )
         )
 
-    def score(self, examples: DataFrame, keep_unscored: bool = False) -> DataFrame:
+    def score(self, examples: DataFrame, keep_unscored: bool = False, carry: Sequence[str] = ()) -> DataFrame:
         """Replace the terms or the vector of each example by its ``margin`` and ``prediction``.
 
         An example is scored by every model that agrees with it on the key columns it has, and gains the other key
-        columns. Its remaining columns must identify it. An example that no model matches is left out, or has
-        nulls if ``keep_unscored``.
+        columns. Its remaining columns must identify it, without the large ones that are named in ``carry``. An example
+        that no model matches is left out, or has nulls if ``keep_unscored``.
 
-        Hashed models score in place, with no shuffle, as many at a time as fit the broadcast budget; if all of them
-        fit, they can score a stream. Exact terms, and models too wide for that, are joined to the examples.
+        Hashed models score in place, with no shuffle, as many at a time as fit the broadcast budget. Exact terms, and
+        models too wide for that, are joined to the examples. A stream is scored batch by batch.
         """
         if self._all_packed is not None:
             return decide(self._all_packed.margins(examples, keep_unscored))
-        if examples.isStreaming:
-            raise ValueError(f"only hashed models within {BROADCAST_BYTES} can score a stream directly")
         if self._packs and not keep_unscored:
             return decide(self._margins_by_pack(examples))
-        return decide(self._margins_by_join(examples, [self.smoothing], keep_unscored).drop("smoothing"))
+        if not carry:
+            return decide(self._margins_by_join(examples, [self.smoothing], keep_unscored).drop("smoothing", "matched"))
+        # The join copies an example's columns onto each of its terms, so the large ones go around it.
+        examples = materialize(examples)
+        identity = F.struct(*examples.drop(*carry, *_CONTENT).columns).alias("_example")
+        scored = self.score(examples.drop(*carry), keep_unscored).select("*", identity)
+        return scored.hint("shuffle_hash").join(examples.select(identity, *carry), "_example").drop("_example")
 
     def score_at(self, examples: DataFrame, smoothings: Sequence[float]) -> DataFrame:
         """Like :meth:`score`, with one row for each ``smoothing``. All strengths share one join."""
         _check_smoothing(*smoothings)
-        return decide(self._margins_by_join(examples, smoothings, keep_unscored=False))
+        return decide(self._margins_by_join(examples, smoothings, keep_unscored=False).drop("matched"))
+
+    def score_with_matches(self, examples: DataFrame) -> DataFrame:
+        """Like :meth:`score`, with ``matched``: the total of the example's values that the model has features for."""
+        return decide(self._margins_by_join(examples, [self.smoothing], keep_unscored=False).drop("smoothing"))
 
     def _features_with_classes(self) -> DataFrame:
         features = self.features
@@ -214,7 +224,7 @@ class NaiveBayes:
     def _margins_by_join(self, examples: DataFrame, smoothings: Sequence[float], keep_unscored: bool) -> DataFrame:
         features, classes = self._lookups
         examples = self._one_row_per_model(examples, classes.table)
-        identity = [column for column in examples.columns if column not in ("terms", "features", "counts")]
+        identity = examples.drop(*_CONTENT).columns
         if is_hashed(self.features):
             entry, counted = ["inline_outer(arrays_zip(features, counts)) AS (feature, value)"], "value"
         else:
@@ -231,7 +241,8 @@ class NaiveBayes:
             for i, a in enumerate(smoothings)
         )
         scored = totals if keep_unscored else totals.where("n_features IS NOT NULL")
-        return scored.selectExpr(*identity, f"stack({len(smoothings)}, {margins}) AS (smoothing, margin)")
+        stacked = f"stack({len(smoothings)}, {margins}) AS (smoothing, margin)"
+        return scored.selectExpr(*identity, "zeroifnull(_length) AS matched", stacked)
 
     @cached_property
     def _lookups(self) -> tuple[Lookup, Lookup]:

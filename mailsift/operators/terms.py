@@ -30,9 +30,9 @@ def split_stop_lines(lines: DataFrame) -> DataFrame:
 
 def stop_list_from(lines: DataFrame) -> StopList:
     """The stop list that the ``line_text`` values spell out."""
-    words = split_stop_lines(lines.select("line_text"))
+    words = split_stop_lines(lines.select("line_text")).distinct()
     few = take_if_few(words, MAX_INLINE_STOP_WORDS)
-    return words.distinct() if few is None else frozenset(row.word for row in few)
+    return words if few is None else frozenset(row.word for row in few)
 
 
 def token_occurrences(mails: DataFrame, text: str = "contents", pattern: str = TOKEN_PATTERN) -> DataFrame:
@@ -117,8 +117,6 @@ def count_terms(documents: DataFrame) -> DataFrame:
 
 
 def _drop_by_join(tokenized: DataFrame, words: DataFrame) -> DataFrame:
-    if tokenized.isStreaming:
-        raise ValueError("a stream needs its stop list as a collection of words, not as a DataFrame")
     numbered = materialize(tokenized.withColumn("_mail", F.monotonically_increasing_id()))
     tokens = numbered.selectExpr("_mail", "posexplode_outer(_tokens) AS (position, token)")
     tokens = lookup(tokens, words.selectExpr("word AS token", "true AS token_listed"), ["token"])

@@ -6,7 +6,7 @@ are ordinary columns, so one table holds every width and one pass trains or scor
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,6 +50,13 @@ def hashings_for(mode: str, widths: Iterable[int]) -> list[Hashing] | None:
     return None if mode == LEXICON else [Hashing(width, mode == "signed") for width in checked_widths(widths)]
 
 
+def hashed(mode: str, *widths: int) -> list[Hashing]:
+    """Like :func:`hashings_for`, where exact terms are not an option."""
+    if mode == LEXICON:
+        raise ValueError("this job needs hashed features: signed or unsigned")
+    return hashings_for(mode, widths)
+
+
 def checked_widths(widths: Iterable[int]) -> list[int]:
     """The distinct widths in ascending order. There must be one at least, and none may be below 1."""
     distinct = sorted(set(widths))
@@ -75,6 +82,15 @@ def to_vectors(documents: DataFrame, hashings: Iterable[Hashing]) -> DataFrame:
     return documents.select("*", F.inline_outer(hashed_vectors("terms", distinct))).drop("terms")
 
 
+def to_vectors_by(documents: DataFrame, choice: str, hashings: Sequence[Iterable[Hashing]]) -> DataFrame:
+    """Like :func:`to_vectors`, hashing each row only in the ways ``hashings[n]``, for the n in its column ``choice``."""
+    vectors = (
+        hashed_vectors(F.when(F.col(choice) == number, F.col("terms")).otherwise(F.array()), sorted(set(own)))
+        for number, own in enumerate(hashings)
+    )
+    return documents.select("*", F.inline_outer(F.array(*vectors)[F.col(choice)])).drop("terms")
+
+
 def to_examples(documents: DataFrame, hashings: Iterable[Hashing] | None) -> DataFrame:
     """What a model trains on or scores: vectors or, with ``hashings`` None, the documents with their exact terms."""
     return documents if hashings is None else to_vectors(documents, hashings)

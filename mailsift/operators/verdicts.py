@@ -22,7 +22,8 @@ def with_verdicts(mails: DataFrame, model: NaiveBayes, stop_list: StopList, keep
     if model.hashings == []:
         scored = documents.selectExpr("* EXCEPT (terms)", "double(NULL) AS margin", "int(NULL) AS prediction")
     else:
-        scored = model.score(to_examples(documents, model.hashings), keep_unscored=True).drop(*HASHING_COLUMNS)
+        examples, carry = to_examples(documents, model.hashings), ["contents"] if keep_text else []
+        scored = model.score(examples, keep_unscored=True, carry=carry).drop(*HASHING_COLUMNS)
     return scored.selectExpr(
         "* EXCEPT (_has_terms, margin, prediction)",
         "CASE IF(_has_terms, prediction, NULL) WHEN 1 THEN 'spam' WHEN 0 THEN 'ham' ELSE 'unscored' END AS verdict",

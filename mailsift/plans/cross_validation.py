@@ -14,7 +14,7 @@ from mailsift.operators.folds import FoldLayout, hold_out
 from mailsift.operators.metrics import confusion, contingency, with_f1_interval, with_metrics
 from mailsift.operators.naive_bayes import NaiveBayes
 from mailsift.operators.validation import by_config, fold_results, out_of_fold_models, score_out_of_fold
-from mailsift.operators.vectors import LEXICON, WIDTHS, signed, to_vectors, unsigned, width_rows
+from mailsift.operators.vectors import LEXICON, WIDTHS, hashed, signed, to_vectors, unsigned, width_rows
 from mailsift.session import materialize
 from mailsift.sources.tables import STOP_FILE, TEST_FOLD, MailData
 
@@ -23,12 +23,13 @@ def out_of_fold_predictions(
     spark: SparkSession,
     data_dir: str,
     *,
+    mode: str = "signed",
     widths: Sequence[int] = WIDTHS,
     test_fold: str = TEST_FOLD,
     stop_file: str | None = STOP_FILE,
 ) -> DataFrame:
     """Keep every validation prediction at each width, so that mistakes can be traced to single mails."""
-    vectors = to_vectors(MailData(spark, data_dir, stop_file).training(test_fold), signed(*widths))
+    vectors = to_vectors(MailData(spark, data_dir, stop_file).training(test_fold), hashed(mode, *widths))
     return score_out_of_fold(vectors).select("file_path", "width", "fold", "label", "margin", "prediction")
 
 
@@ -54,14 +55,19 @@ def cross_validate(
     spark: SparkSession,
     data_dir: str,
     *,
+    mode: str = "signed",
     widths: Sequence[int] = WIDTHS,
     test_fold: str = TEST_FOLD,
     stop_file: str | None = STOP_FILE,
 ) -> DataFrame:
     """Give counts and rates for each validation fold and width, leaving the test fold unread."""
-    predictions = out_of_fold_predictions(spark, data_dir, widths=widths, test_fold=test_fold, stop_file=stop_file)
-    folds = hold_out(MailData(spark, data_dir).folds(), test_fold)[0]
-    results = fold_results(predictions.withColumn("signed", F.lit(True)), folds, signed(*widths))
+    data, hashings = MailData(spark, data_dir, stop_file), hashed(mode, *widths)
+    folds = materialize(data.folds())
+    layout = FoldLayout.of(folds, test_fold)
+    layout.require_enough_folds()
+    layout.require_test_fold()
+    predictions = score_out_of_fold(to_vectors(data.training(test_fold), hashings))
+    results = fold_results(predictions, hold_out(folds, test_fold)[0], hashings)
     return with_metrics(results.drop("signed"), *HEADLINE_RATES)
 
 

@@ -14,10 +14,11 @@ from mailsift.operators.folds import FoldLayout
 from mailsift.operators.metrics import confusion, with_metrics
 from mailsift.operators.naive_bayes import NaiveBayes
 from mailsift.operators.report_text import result_line
+from mailsift.operators.terms import to_documents
 from mailsift.operators.validation import train_and_score
-from mailsift.operators.vectors import LEXICON, WIDTHS, Hashing, signed, to_vectors, width_rows
+from mailsift.operators.vectors import LEXICON, MODES, WIDTHS, Hashing, hashed, signed, to_vectors, width_rows
 from mailsift.session import materialize, output_folder
-from mailsift.sources.reports import append_text
+from mailsift.sources.reports import append_rows, append_text
 from mailsift.sources.tables import STOP_FILE, TEST_FOLD, MailData
 
 
@@ -25,12 +26,14 @@ def classification_metrics(
     spark: SparkSession,
     data_dir: str,
     *,
+    mode: str = "signed",
     widths: Sequence[int] = WIDTHS,
     test_fold: str = TEST_FOLD,
     stop_file: str | None = STOP_FILE,
 ) -> DataFrame:
     """Give every count, total and rate of the test fold at each width."""
-    predictions = train_and_score(*MailData(spark, data_dir, stop_file).split(test_fold), hashings=signed(*widths))
+    training, test = MailData(spark, data_dir, stop_file).split(test_fold)
+    predictions = train_and_score(training, test, hashings=hashed(mode, *widths))
     return with_metrics(confusion(predictions, "width", groups=width_rows(spark, widths)), *ALL_METRICS)
 
 
@@ -38,26 +41,28 @@ def metrics_report_long(
     spark: SparkSession,
     data_dir: str,
     *,
+    mode: str = "signed",
     width: int = 1000,
     test_fold: str = TEST_FOLD,
     stop_file: str | None = STOP_FILE,
 ) -> DataFrame:
     """List every named count and rate of the test fold, one per row, for exact and for hashed features."""
-    metrics = with_metrics(_test_both_ways(MailData(spark, data_dir, stop_file), test_fold, width), *ALL_METRICS)
-    return metrics.unpivot("config", [*CELLS, *ALL_METRICS], "metric", "value")
+    counts = _test_both_ways(MailData(spark, data_dir, stop_file), test_fold, hashed(mode, width))
+    return with_metrics(counts, *ALL_METRICS).unpivot("config", [*CELLS, *ALL_METRICS], "metric", "value")
 
 
 def metrics_report_rows(
     spark: SparkSession,
     data_dir: str,
     *,
+    mode: str = "signed",
     width: int = 1000,
     test_fold: str = TEST_FOLD,
     stop_file: str | None = STOP_FILE,
     output: str | None = None,
 ) -> DataFrame:
     """Append the test results for exact and for hashed features to a report, as one spreadsheet line each."""
-    counts = _test_both_ways(MailData(spark, data_dir, stop_file), test_fold, width)
+    counts = _test_both_ways(MailData(spark, data_dir, stop_file), test_fold, hashed(mode, width))
     lines = materialize(counts.select("config", result_line().alias("line")))
     append_text(lines, f"{output_folder(spark, output)}/line_report", "line", ["config"])
     return lines
@@ -67,6 +72,7 @@ def holdout_metrics(
     spark: SparkSession,
     data_dir: str,
     *,
+    mode: str = "signed",
     widths: Sequence[int] = WIDTHS,
     test_fold: str = TEST_FOLD,
     stop_file: str | None = STOP_FILE,
@@ -74,7 +80,7 @@ def holdout_metrics(
     """Score the test fold with the model that validated the last fold, and with one refitted on all other folds."""
     data = MailData(spark, data_dir, stop_file)
     last_fold = FoldLayout.of(data.folds(), test_fold).last_validation_fold
-    training, test = (to_vectors(documents, signed(*widths)) for documents in data.split(test_fold))
+    training, test = (to_vectors(documents, hashed(mode, *widths)) for documents in data.split(test_fold))
     counts = tally(training.withColumn("is_last", F.col("fold") == F.lit(last_fold)), "is_last")
     both = "array('refit', 'last_fold')"
     counts = counts.withColumn("final_model", F.expr(f"explode(IF(is_last, array('refit'), {both}))"))
@@ -83,6 +89,34 @@ def holdout_metrics(
     return with_metrics(confusion(predictions, "final_model", "width", groups=groups), *HEADLINE_RATES)
 
 
+def cross_corpus_evaluation(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    test_dir: str | None = None,
+    modes: Sequence[str] = MODES,
+    width: int = 1000,
+    stop_file: str | None = STOP_FILE,
+    output: str | None = None,
+) -> DataFrame:
+    """Train on the whole corpus and classify a separate one, to see how well the classifier carries over.
+
+    The test corpus is that of ``test_dir`` or, without one, the arriving mail that readers have labelled. It shapes
+    neither lexicon nor model. Each mode's counts and rates are appended to a report.
+    """
+    data = MailData(spark, data_dir, stop_file)
+    if test_dir is None:
+        key, test = "message_id", data.reported_messages()
+    else:
+        files = MailData(spark, test_dir).files().select("file_path", "label", "contents")
+        key, test = "file_path", to_documents(files, data.stop_list)
+    hashings = [hashing for mode in set(modes) - {LEXICON} for hashing in hashed(mode, width)]
+    predictions = materialize(train_and_score(data.documents(), test, LEXICON in modes, hashings))
+    results = with_metrics(_by_config(predictions, LEXICON in modes, hashings), *HEADLINE_RATES).drop("width", "signed")
+    append_rows(results, f"{output_folder(spark, output)}/cross_corpus_report", ["config"])
+    return predictions.select("config", key, "label", "margin", "prediction")
+
+
 def forward_validation(
     spark: SparkSession, data_dir: str, *, width: int = 10000, stop_file: str | None = STOP_FILE
 ) -> DataFrame:
@@ -96,10 +130,13 @@ def forward_validation(
     return with_metrics(results.selectExpr("date_format(month, 'yyyy-MM') AS month", "training_docs", *CELLS), "f1")
 
 
-def _test_both_ways(data: MailData, test_fold: str, width: int) -> DataFrame:
-    """Confusion counts of the test fold for exact terms and for signed vectors."""
-    hashing = Hashing(width)
-    predictions = train_and_score(*data.split(test_fold), lexicon=True, hashings=[hashing])
-    configs = [(LEXICON, None, None), (hashing.name, *hashing)]
-    groups = literal_rows(data.spark, "config string, width int, signed boolean", configs)
+def _test_both_ways(data: MailData, test_fold: str, hashings: Sequence[Hashing]) -> DataFrame:
+    """Confusion counts of the test fold for exact terms and for hashed vectors."""
+    return _by_config(train_and_score(*data.split(test_fold), lexicon=True, hashings=hashings), True, hashings)
+
+
+def _by_config(predictions: DataFrame, lexicon: bool, hashings: Sequence[Hashing]) -> DataFrame:
+    """Confusion counts for each kind of features that was asked for, zeros where nothing was scored."""
+    configs = [(LEXICON, None, None)] * lexicon + [(hashing.name, *hashing) for hashing in hashings]
+    groups = literal_rows(predictions.sparkSession, "config string, width int, signed boolean", configs)
     return confusion(predictions, *groups.columns, groups=groups)

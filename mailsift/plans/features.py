@@ -19,6 +19,7 @@ from mailsift.operators.terms import to_documents
 from mailsift.operators.vectors import (
     WIDTHS,
     dense_values,
+    hashed,
     signed,
     to_vectors,
     unsigned,
@@ -74,12 +75,15 @@ def multi_width_features(
     spark: SparkSession,
     data_dir: str,
     *,
+    mode: str = "signed",
     widths: Sequence[int] = WIDTHS,
     stop_file: str | None = STOP_FILE,
     output: str | None = None,
 ) -> DataFrame:
-    """Store every mail's signed vector at each width, in a table split by width and fold, for many fits to reuse."""
-    vectors = to_vectors(MailData(spark, data_dir, stop_file).documents(), signed(*widths))
+    """Store every mail's hashed vector at each width, in a table split by width and fold, for many fits to reuse."""
+    vectors = to_vectors(MailData(spark, data_dir, stop_file).documents(), hashed(mode, *widths))
+    # Otherwise every task would write a small file for each width and fold. A large fold is still split among tasks.
+    vectors = vectors.hint("rebalance", F.col("width"), F.col("fold"))
     return publish(vectors, f"{output_folder(spark, output)}/vectors", ["width", "fold"]).selectExpr(
         "file_path", "width", "fold", "label", "features", "CAST(counts AS array<bigint>) AS counts"
     )

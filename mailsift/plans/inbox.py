@@ -10,17 +10,32 @@ from pyspark.sql import functions as F
 from mailsift.operators.adaptation import nightly_models, self_trained
 from mailsift.operators.changes import once_each
 from mailsift.operators.naive_bayes import NaiveBayes
-from mailsift.operators.vectors import signed, to_vectors
+from mailsift.operators.vectors import hashings_for, signed, to_vectors
 from mailsift.operators.verdicts import with_verdicts
 from mailsift.session import materialize, output_folder
-from mailsift.sources.models import load_model, train_and_save
-from mailsift.sources.tables import STOP_FILE, MailData
+from mailsift.sources.models import ModelSettings, load_model, load_settings, train_and_save
+from mailsift.sources.tables import STOP_FILE, WIDE_STOP_FILE, MailData
 from mailsift.sources.versions import publish
 
 # Quantiles are off by at most one rank in this many.
 QUANTILE_ACCURACY = 2000
 
 
+def train_model(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    mode: str = "signed",
+    width: int = 10000,
+    stop_file: str | None = STOP_FILE,
+    output: str | None = None,
+) -> DataFrame:
+    """Train on the whole corpus and save the model with its settings, ready for use; give the size of each class."""
+    data = MailData(spark, data_dir, stop_file)
+    settings = ModelSettings(data.stop_list, hashings_for(mode, [width]))
+    return train_and_save(data.documents(), f"{output_folder(spark, output)}/model", settings).classes
+
+
 def score_inbox(
     spark: SparkSession,
     data_dir: str,
@@ -32,18 +47,44 @@ def score_inbox(
 ) -> DataFrame:
     """Sort arriving mail into a folder per verdict: spam, ham and unscored.
 
-    Uses the model saved at ``model_path``, which should have been trained with the same stop file; of several saved
-    together, that of ``width``. Without a path, first trains and saves a model of the whole corpus.
+    Uses the model saved at ``model_path`` with the stop words saved beside it; of several models saved together, that
+    of ``width``. Without a path, first trains and saves a signed model of the whole corpus with ``stop_file``.
     """
-    data, folder = MailData(spark, data_dir, stop_file), output_folder(spark, output)
+    folder = output_folder(spark, output)
     if model_path is None:
-        model = train_and_save(to_vectors(data.documents(), signed(width)), f"{folder}/model")
-    else:
-        model = load_model(spark, model_path)
-        if len(model.hashings or ()) > 1:
-            model = load_model(spark, model_path, width=width)
-    mails = with_verdicts(once_each(data.table("inbox_mail"), "message_id"), model, data.stop_list, keep_text=True)
-    return publish(mails, f"{folder}/sorted_mail", ["verdict"]).select("message_id", "verdict", "margin")
+        train_model(spark, data_dir, width=width, stop_file=stop_file, output=folder)
+    mails = once_each(MailData(spark, data_dir).table("inbox_mail"), "message_id")
+    judged = _saved_verdicts(mails, model_path or f"{folder}/model", width, keep_text=True)
+    return publish(judged, f"{folder}/sorted_mail", ["verdict"]).select("message_id", "verdict", "margin")
+
+
+def preview_model_switch(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    mode: str = "signed",
+    width: int = 10000,
+    stop_file: str | None = STOP_FILE,
+    candidate_mode: str = "unsigned",
+    candidate_width: int = 3000,
+    candidate_stop_file: str | None = WIDE_STOP_FILE,
+    output: str | None = None,
+) -> DataFrame:
+    """Save a candidate model beside the current one, and list the arriving mail whose verdict a switch would change.
+
+    Both are scored from their saved copies, each under its own settings, exactly as ``score_inbox`` would use them.
+    """
+    folder = output_folder(spark, output)
+    mails = once_each(MailData(spark, data_dir).table("inbox_mail").select("message_id", "contents"), "message_id")
+
+    def verdicts_of(name: str, mode: str, width: int, stop_file: str | None) -> DataFrame:
+        train_model(spark, data_dir, mode=mode, width=width, stop_file=stop_file, output=f"{folder}/{name}")
+        judged = _saved_verdicts(mails, f"{folder}/{name}/model", width)
+        return judged.selectExpr("message_id", f"verdict AS {name}_verdict", f"margin AS {name}_margin")
+
+    current = verdicts_of("current", mode, width, stop_file)
+    candidate = verdicts_of("candidate", candidate_mode, candidate_width, candidate_stop_file)
+    return current.join(candidate.hint("merge"), "message_id").where("current_verdict != candidate_verdict")
 
 
 def retrain_with_reports(
@@ -88,6 +129,13 @@ def approx_margin_quantiles(
     )
 
 
+def _saved_verdicts(mails: DataFrame, model_path: str, width: int, keep_text: bool = False) -> DataFrame:
+    """The verdicts of a saved model under its own saved settings. ``width`` chooses among several."""
+    settings = load_settings(mails.sparkSession, model_path)
+    model = load_model(mails.sparkSession, model_path, width=width if len(settings.hashings or ()) > 1 else None)
+    return with_verdicts(mails, model, settings.stop_list, keep_text)
+
+
 def _message_vectors(data: MailData, width: int) -> DataFrame:
     """One vector per message with terms. Copies are dropped after hashing, when there is less to shuffle."""
     return once_each(to_vectors(data.messages(), signed(width)), "message_id")

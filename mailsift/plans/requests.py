@@ -16,7 +16,7 @@ from mailsift.operators.joins import lookup
 from mailsift.operators.metrics import OUTCOMES
 from mailsift.operators.packed import pack_capacity
 from mailsift.operators.validation import experiment_models
-from mailsift.operators.vectors import HASHING_COLUMNS, LEXICON, MODES, Hashing, to_examples
+from mailsift.operators.vectors import HASHING_COLUMNS, LEXICON, MODES, Hashing, to_vectors_by
 from mailsift.session import materialize, output_folder
 from mailsift.sources.tables import MailData
 from mailsift.sources.versions import publish
@@ -87,13 +87,13 @@ def _run_together(data: MailData, experiments: Sequence[Row], last_folds: Sequen
     needs, marked with its ``number``, and derives its models from them.
     """
     stop_files = list(dict.fromkeys(wanted.stop_file for wanted in experiments))
-    hashings = [Hashing(wanted.width, wanted.signed) for wanted in experiments if wanted.width is not None] or None
+    is_hashed = experiments[0].width is not None
     layout = literal_rows(
         data.spark,
         "number int, stop_list int, signed boolean, width int",
         [(i, stop_files.index(wanted.stop_file), wanted.signed, wanted.width) for i, wanted in enumerate(experiments)],
     )
-    keys = ["stop_list", *(HASHING_COLUMNS if hashings else ())]
+    keys = ["stop_list", *(HASHING_COLUMNS if is_hashed else ())]
     layout = F.broadcast(layout.select("number", *keys))
 
     def setting(values: Iterable[str | None]) -> Column:
@@ -102,8 +102,11 @@ def _run_together(data: MailData, experiments: Sequence[Row], last_folds: Sequen
     test_fold = setting(wanted.test_fold for wanted in experiments)
     left_out = setting(next((f for f in last_folds if f != wanted.test_fold), None) for wanted in experiments)
 
-    examples = to_examples(data.documents_by_stop_file(stop_files), hashings)
-    examples = materialize(examples.join(layout, keys, "left_semi"))
+    examples = data.documents_by_stop_file(stop_files)
+    if is_hashed:
+        asked = [[Hashing(run.width, run.signed) for run in experiments if run.stop_file == name] for name in stop_files]
+        examples = to_vectors_by(examples, "stop_list", asked)
+    examples = materialize(examples)
     counts = materialize(tally(examples, "stop_list", "fold"))
     predictions = experiment_models(counts.join(layout, keys), test_fold, left_out).score(examples)
     return materialize(

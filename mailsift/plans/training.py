@@ -9,30 +9,32 @@ from pyspark.sql import DataFrame, SparkSession
 from mailsift.operators.adaptation import grow_on_errors
 from mailsift.operators.counts import by_label
 from mailsift.operators.joins import lookup
+from mailsift.operators.lexicon import score_with_lexicon
 from mailsift.operators.naive_bayes import NaiveBayes
 from mailsift.operators.personal import score_by_owner
 from mailsift.operators.term_ranking import heaviest_terms
 from mailsift.operators.validation import train_and_score
-from mailsift.operators.vectors import WIDTHS, signed, to_vectors
+from mailsift.operators.vectors import WIDTHS, hashed, signed, to_vectors
 from mailsift.session import output_folder
 from mailsift.sources.corpus_store import CorpusStore
-from mailsift.sources.models import train_and_save
+from mailsift.sources.models import ModelSettings, train_and_save
 from mailsift.sources.tables import STOP_FILE, TEST_FOLD, MailData
-from mailsift.sources.versions import Versions
 
 
 def nb_train(
     spark: SparkSession,
     data_dir: str,
     *,
+    mode: str = "signed",
     widths: Sequence[int] = WIDTHS,
     test_fold: str = TEST_FOLD,
     stop_file: str | None = STOP_FILE,
     output: str | None = None,
 ) -> DataFrame:
-    """Fit and save a model on signed vectors at each width, and list its parameters."""
-    vectors = to_vectors(MailData(spark, data_dir, stop_file).training(test_fold), signed(*widths))
-    return train_and_save(vectors, f"{output_folder(spark, output)}/model").parameters().drop("signed")
+    """Fit and save a model on hashed vectors at each width, and list its parameters."""
+    data, path = MailData(spark, data_dir, stop_file), f"{output_folder(spark, output)}/model"
+    model = train_and_save(data.training(test_fold), path, ModelSettings(data.stop_list, hashed(mode, *widths)))
+    return model.parameters().drop("signed")
 
 
 def nb_train_lexicon(
@@ -44,8 +46,8 @@ def nb_train_lexicon(
     output: str | None = None,
 ) -> DataFrame:
     """Fit and save a model with a weight for every class and exact term, and list its parameters."""
-    training = MailData(spark, data_dir, stop_file).training(test_fold)
-    model = train_and_save(training, f"{output_folder(spark, output)}/model")
+    data, path = MailData(spark, data_dir, stop_file), f"{output_folder(spark, output)}/model"
+    model = train_and_save(data.training(test_fold), path, ModelSettings(data.stop_list))
     return model.parameters().withColumnRenamed("feature", "term")
 
 
@@ -53,12 +55,13 @@ def nb_predict(
     spark: SparkSession,
     data_dir: str,
     *,
+    mode: str = "signed",
     width: int = 3000,
     test_fold: str = TEST_FOLD,
     stop_file: str | None = STOP_FILE,
 ) -> DataFrame:
     """Classify each mail of the test fold with a hashed model of the other folds, and give its margin."""
-    predictions = train_and_score(*MailData(spark, data_dir, stop_file).split(test_fold), hashings=signed(width))
+    predictions = train_and_score(*MailData(spark, data_dir, stop_file).split(test_fold), hashings=hashed(mode, width))
     return predictions.select("file_path", "label", "margin", "prediction")
 
 
@@ -66,17 +69,27 @@ def train_and_test(
     spark: SparkSession,
     data_dir: str,
     *,
+    mode: str = "signed",
     lexicon: bool = True,
     widths: Sequence[int] = (1000,),
     test_fold: str = TEST_FOLD,
     stop_file: str | None = STOP_FILE,
 ) -> DataFrame:
-    """Classify the test fold with exact terms, with signed vectors at any number of widths, or with both."""
+    """Classify the test fold with exact terms, with hashed vectors at any number of widths, or with both."""
     training, test = MailData(spark, data_dir, stop_file).split(test_fold)
-    predictions = train_and_score(training, test, lexicon, signed(*widths) if widths else ())
+    predictions = train_and_score(training, test, lexicon, hashed(mode, *widths) if widths else ())
     return predictions.select("config", "file_path", "label", "margin", "prediction")
 
 
+def supplied_lexicon_classifier(
+    spark: SparkSession, data_dir: str, *, test_fold: str = TEST_FOLD, stop_file: str | None = STOP_FILE
+) -> DataFrame:
+    """Classify the test fold by the words of the hand-kept word list alone, and count each mail's uses of them."""
+    data = MailData(spark, data_dir, stop_file)
+    predictions = score_with_lexicon(*data.split(test_fold), data.table("word_list").selectExpr("word AS term"))
+    return predictions.select("file_path", "label", "matched", "margin", "prediction")
+
+
 def mailbox_models(
     spark: SparkSession, data_dir: str, *, test_fold: str = TEST_FOLD, stop_file: str | None = STOP_FILE
 ) -> DataFrame:
@@ -111,11 +124,11 @@ def update_model(
     Lists the counts afterwards, with their ``delta`` from those of the unchanged corpus.
     """
     data, folder = MailData(spark, data_dir, stop_file), output_folder(spark, output)
-    store, model = CorpusStore(spark, f"{folder}/corpus_store"), Versions(spark, f"{folder}/model")
+    store, settings = CorpusStore(spark, f"{folder}/corpus_store"), ModelSettings(data.stop_list)
     store.create(data.texts("mail_files"), data.size("mail_files"))
-    store.refresh_model(model, data.stop_list)
+    store.refresh_model(f"{folder}/model", settings)
     store.apply(data.table("file_changes"))
-    store.refresh_model(model, data.stop_list)
+    model = store.refresh_model(f"{folder}/model", settings)
 
     before, after = by_label(model.read(0)), by_label(model.read())
     sizes = after.where("feature IS NULL").selectExpr("label", "feature_sum AS n_docs")

@@ -19,7 +19,7 @@ from mailsift.operators.term_ranking import most_telling_terms
 from mailsift.operators.validation import nested_results, out_of_fold_models, score_out_of_fold
 from mailsift.operators.vectors import WIDTHS, signed, to_vectors, unsigned, width_rows
 from mailsift.session import materialize, output_folder
-from mailsift.sources.models import save_model
+from mailsift.sources.models import ModelSettings, save_model
 from mailsift.sources.tables import STOP_FILE, TEST_FOLD, MailData
 
 
@@ -33,7 +33,8 @@ def select_width(
     output: str | None = None,
 ) -> DataFrame:
     """Choose the smallest width with the best pooled validation F1, then refit, save and test the model once."""
-    training, test = MailData(spark, data_dir, stop_file).split(test_fold)
+    data = MailData(spark, data_dir, stop_file)
+    training, test = data.split(test_fold)
     vectors = materialize(to_vectors(training, signed(*widths)))
     counts = materialize(tally(vectors, "fold"))
     predictions = NaiveBayes.leaving_each_fold_out(counts).score(vectors)
@@ -41,7 +42,8 @@ def select_width(
     best = validation.orderBy(F.desc("f1"), "width").first()
 
     refit = pooled(counts.where(F.col("width") == best.width), "fold")
-    model = save_model(refit, f"{output_folder(spark, output)}/model")
+    settings = ModelSettings(data.stop_list, signed(best.width))
+    model = save_model(refit, f"{output_folder(spark, output)}/model", settings)
     results = confusion(model.score(to_vectors(test, signed(best.width))))
     return results.select(F.lit(best.width).alias("width"), F.lit(best.f1).alias("validation_f1"), *CELLS)
 

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from mailsift.operators.counts import CLASSES, tally
 from mailsift.operators.folds import in_folds
-from mailsift.operators.terms import StopList, to_documents
-from mailsift.operators.vectors import Hashing, to_examples
+from mailsift.operators.terms import to_documents
+from mailsift.operators.vectors import to_examples
 from mailsift.sources.keyed import KeyedTable, refresh_summary
+from mailsift.sources.models import ModelSettings, model_versions
 from mailsift.sources.versions import Versions
 
 # Any change outranks the original file; among changes the later time wins, then the higher id.
@@ -21,6 +20,7 @@ class CorpusStore:
     """Mail files by path. A removal is remembered, so that an older write arriving later cannot undo it."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.table = KeyedTable(spark, path, ["file_path"], _PRECEDENCE)
 
     def create(self, mail_files: DataFrame, expected_bytes: int) -> None:
@@ -38,15 +38,16 @@ class CorpusStore:
         """The files as they are now, each with the ``change_id`` that last wrote it."""
         return self.table.read().where("NOT is_removal").drop("is_removal")
 
-    def refresh_model(self, model: Versions, stop_list: StopList, hashings: Sequence[Hashing] | None = None) -> None:
-        """Update the counts saved in ``model``, tokenising only the files that changed since they were saved.
+    def refresh_model(self, path: str, settings: ModelSettings) -> Versions:
+        """Update the counts saved at ``path``, tokenising only the files that changed since they were saved.
 
-        The result equals training afresh. With ``hashings`` None, features are exact terms. A model must always be
-        refreshed with the same stop list and hashings.
+        The result equals training afresh. Settings other than those of the saved counts are refused.
         """
 
         def counts_of(rows: DataFrame) -> DataFrame:
             files = in_folds(rows.where("NOT is_removal")).select("label", "contents")
-            return tally(to_examples(to_documents(files, stop_list), hashings))
+            return tally(to_examples(to_documents(files, settings.stop_list), settings.hashings))
 
+        model = model_versions(self.spark, path, settings)
         refresh_summary(model, self.table, counts_of, CLASSES)
+        return model

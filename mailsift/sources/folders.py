@@ -28,12 +28,12 @@ def read_corpus(spark: SparkSession, root: str) -> DataFrame:
 
     Bytes that are not UTF-8 are read as U+FFFD.
     """
-    location = _existing(spark, root)
-    root = location.qualified()
+    root = _existing(spark, root).qualified()
     # Unlike the text source, this one gives paths unescaped and does not take a name's ending for a compression.
     files = spark.read.format("binaryFile").options(**_READ_OPTIONS).load(literal_glob(root))
     # Spark reckons megabytes for opening a file, and would start a task for every few dozen mails.
-    tasks = max(spark.sparkContext.defaultParallelism, location.size() // BYTES_PER_TASK)
+    listed_bytes = int(files._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    tasks = max(spark.sparkContext.defaultParallelism, listed_bytes // BYTES_PER_TASK)
     below_root = f"substring(path, {len(root.rstrip('/')) + 2}) AS file_path"
     mails = files.where("length > 0").selectExpr(below_root, "make_valid_utf8(string(content)) AS contents")
     return in_folds(mails.coalesce(tasks))

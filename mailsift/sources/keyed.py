@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailsift.operators.bounded import take_if_few
 from mailsift.operators.changes import latest_per_key
-from mailsift.operators.joins import broadcast_if_small, having_keys
+from mailsift.operators.joins import broadcast_if_small, having_keys, measured_bytes
 from mailsift.session import materialize
 from mailsift.sources.versions import Versions
 
 BUCKET_BYTES = 256 * 2**20
 
+# A lookup names up to so many keys, or else buckets, in its scan. Beyond both it reads the whole copy.
+MAX_NAMED_KEYS = 256
+MAX_NAMED_BUCKETS = 50_000
+
 # Every so many upserts, a new copy is written if they have grown to this share of the last one.
 COMPACTION_INTERVAL = 50
 COMPACTION_SHARE = 0.1
@@ -27,7 +32,8 @@ class KeyedTable:
     """A full copy plus the upserts made since. Of the rows with one key, the last by ``order`` counts.
 
     An upsert writes only its own rows, as one new version, so it happens whole or not at all. A large copy is
-    partitioned by a hash of the key, so that the rows which an upsert replaces are found without reading all of it.
+    partitioned by a hash of the key and sorted within each bucket, so that the rows which a small upsert replaces are
+    found by reading a few Parquet pages.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str]):
@@ -56,16 +62,14 @@ class KeyedTable:
 
     def find(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
         """The rows with the keys of ``wanted``, which is read more than once."""
-        copied = self._copies.latest(version)
-        copy, upserts = self._read_copy(copied, wanted), self._upserts.read_all(copied, version)
-        candidates = copy if upserts is None else copy.unionByName(upserts)
-        return self._latest(having_keys(candidates, wanted.select(*self.keys)))
+        return self._latest(self._history(wanted, version))
 
     def upsert(self, rows: DataFrame) -> None:
         """Store rows with distinct keys, none of which comes before the stored row with its key."""
         previous = self.version()
         if previous is None:
-            self.create(rows)
+            rows = materialize(rows)
+            self.create(rows, measured_bytes(rows))
             return
         version = previous + 1
         self._upserts.write(version, rows)
@@ -81,7 +85,7 @@ class KeyedTable:
         if self.version() is not None:
             news = materialize(news)
             rank = f"struct({', '.join(self.order)})"
-            stored = self.find(news).selectExpr(*self.keys, f"{rank} AS _stored")
+            stored = self._history(news).groupBy(*self.keys).agg(F.expr(f"max({rank}) AS _stored"))
             compared = news.join(stored.hint("merge"), self.keys, "left")
             news = materialize(compared.where(f"_stored IS NULL OR {rank} > _stored").drop("_stored"))
             if news.isEmpty():
@@ -93,6 +97,12 @@ class KeyedTable:
         upserts = self._upserts.read_all(since, version)
         return self.find(upserts, since), self._latest(upserts)
 
+    def _history(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """Every row since the last copy with a key of ``wanted``. Columns that the caller drops are not read."""
+        copied = self._copies.latest(version)
+        copy, upserts = self._read_copy(copied, wanted), self._upserts.read_all(copied, version)
+        return having_keys(copy if upserts is None else copy.unionByName(upserts), wanted.select(*self.keys))
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, self.order)
 
@@ -106,20 +116,53 @@ class KeyedTable:
             return
         column = f"{_BUCKET_PREFIX}{n_buckets}"
         bucketed = rows.repartition(n_buckets, *self.keys).withColumn(column, self._bucket(n_buckets))
-        self._copies.write(version, bucketed, [column])
+        self._copies.write(version, bucketed.sortWithinPartitions(column, *self.keys), [column])
 
     def _read_copy(self, version: int, wanted: DataFrame | None = None) -> DataFrame:
-        """A copy, or only those of its buckets in which the keys of ``wanted`` fall."""
+        """A copy, or a part of it that has all the keys of ``wanted``."""
         copy = self._copies.read(version)
         column = copy.columns[-1]
         if not column.startswith(_BUCKET_PREFIX):
             return copy
         if wanted is not None:
-            buckets = wanted.select(self._bucket(int(column.removeprefix(_BUCKET_PREFIX)))).distinct().collect()
-            copy = copy.where(f"{column} IN ({', '.join(str(bucket) for (bucket,) in buckets) or 'NULL'})")
+            bucket = self._bucket(int(column.removeprefix(_BUCKET_PREFIX)))
+            if (buckets := take_if_few(wanted.select(bucket).distinct(), MAX_NAMED_BUCKETS)) is not None:
+                copy = copy.where(f"{column} IN ({', '.join(str(number) for (number,) in buckets) or 'NULL'})")
+            if keys := take_if_few(wanted.select(self.keys[0]).distinct(), MAX_NAMED_KEYS):
+                copy = copy.where(_equals_any(self.keys[0], [key for (key,) in keys]))
         return copy.drop(column)
 
 
+def _equals_any(column: str, values: Sequence) -> Column:
+    """A balanced tree of comparisons. Parquet skips pages by each of them, but by a long list only as one range."""
+    if len(values) == 1:
+        return F.col(column) == values[0]
+    return _equals_any(column, values[::2]) | _equals_any(column, values[1::2])
+
+
+class BatchTotals:
+    """Totals by key, to which each numbered batch of a stream is added exactly once."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], combine: Mapping[str, str]):
+        """``combine`` names for each total the SQL aggregate that adds it up, such as ``sum`` or ``min``."""
+        self._table = KeyedTable(spark, path, keys, ["batch"])
+        self._totals = [F.expr(f"{how}({name}) AS {name}") for name, how in {**combine, "batch": "max"}.items()]
+
+    def add(self, batch_id: int, rows: DataFrame) -> None:
+        """Add a batch's own totals. An upsert happens whole, so one row of this batch shows that it was added."""
+        rows = materialize(rows.withColumn("batch", F.lit(batch_id).cast("long")))
+        if self._table.version() is not None:
+            stored = materialize(self._table.find(rows))
+            if not stored.where(F.col("batch") >= batch_id).isEmpty():
+                return
+            rows = rows.unionByName(stored).groupBy(*self._table.keys).agg(*self._totals)
+        self._table.upsert(rows)
+
+    def read(self) -> DataFrame | None:
+        """The totals so far; None before the first batch."""
+        return None if self._table.version() is None else self._table.read().drop("batch")
+
+
 def refresh_summary(
     summary: Versions, table: KeyedTable, summarize: Callable[[DataFrame], DataFrame], sums: Sequence[str]
 ) -> None:

@@ -1,34 +1,97 @@
 """Saved naive Bayes models.
 
-What is saved is the counts, with their widths. They fix the model exactly, leave the smoothing open, and can be
-added to later.
+What is saved is the counts, which fix the model exactly, leave the smoothing open and can be added to later. With
+them go the stop words and hashings that they were counted under, since they mean nothing under any others.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.operators.counts import tally
 from mailsift.operators.naive_bayes import NaiveBayes
-from mailsift.sources.versions import publish, read_published
+from mailsift.operators.terms import StopList
+from mailsift.operators.vectors import Hashing, to_examples
+from mailsift.sources.versions import Versions
+
+
+@dataclass(frozen=True)
+class ModelSettings:
+    """How mail becomes the features of a model. With ``hashings`` None, the features are exact terms."""
+
+    stop_list: StopList
+    hashings: Sequence[Hashing] | None = None
 
+    @cached_property
+    def notes(self) -> dict:
+        """The settings as JSON. A stop list that is a table is named by a digest of its words."""
+        if isinstance(self.stop_list, DataFrame):
+            words = self.stop_list.selectExpr("concat(count(*), '-', hex(bit_xor(xxhash64(word))))").first()[0]
+        else:
+            words = sorted(set(self.stop_list))
+        hashings = None if self.hashings is None else [list(hashing) for hashing in sorted(set(self.hashings))]
+        return {"stop words": words, "hashings": hashings}
 
-def save_model(counts: DataFrame, path: str, smoothing: float = 1.0) -> NaiveBayes:
-    """Save the counts as the current model at ``path``, and return the saved copy."""
-    return NaiveBayes.from_counts(publish(counts, path), smoothing)
 
+def model_versions(spark: SparkSession, path: str, settings: ModelSettings) -> Versions:
+    """The place for counts that are to be continued. Refuses one that holds counts made under other settings."""
+    versions = Versions(spark, path)
+    if versions.latest() is not None:
+        stored = _stored_notes(versions)
+        if changed := [name for name, value in settings.notes.items() if stored[name] != value]:
+            raise ValueError(f"the model at {path} was made with other {' and '.join(changed)}; use a new output folder")
+    return _with_settings(spark, path, settings)
 
-def train_and_save(examples: DataFrame, path: str, smoothing: float = 1.0) -> NaiveBayes:
-    """Train on the examples, save the model at ``path``, and return the saved copy."""
-    return save_model(tally(examples), path, smoothing)
+
+def save_model(counts: DataFrame, path: str, settings: ModelSettings, smoothing: float = 1.0) -> NaiveBayes:
+    """Save the counts as the current model at ``path``, in place of any other, and return the saved copy."""
+    return NaiveBayes.from_counts(_with_settings(counts.sparkSession, path, settings).publish(counts), smoothing)
+
+
+def train_and_save(documents: DataFrame, path: str, settings: ModelSettings, smoothing: float = 1.0) -> NaiveBayes:
+    """Train on documents made with the settings' stop list, save the model, and return the saved copy."""
+    return save_model(tally(to_examples(documents, settings.hashings)), path, settings, smoothing)
 
 
 def load_model(spark: SparkSession, path: str, smoothing: float = 1.0, width: int | None = None) -> NaiveBayes:
     """The models last saved at ``path``, or only the one of that ``width``."""
-    counts = read_published(spark, path)
+    counts = Versions(spark, path).read()
     if width is not None:
         counts = counts.where(F.col("width") == width)
         if counts.isEmpty():
             raise ValueError(f"no model of width {width} is saved at {path}")
     return NaiveBayes.from_counts(counts, smoothing)
+
+
+def load_settings(spark: SparkSession, path: str) -> ModelSettings:
+    """The settings of the models last saved at ``path``."""
+    notes = _stored_notes(Versions(spark, path))
+    words, hashings = notes["stop words"], notes["hashings"]
+    return ModelSettings(
+        _stop_table(spark, path, words).read() if isinstance(words, str) else frozenset(words),
+        None if hashings is None else [Hashing(*hashing) for hashing in hashings],
+    )
+
+
+def _with_settings(spark: SparkSession, path: str, settings: ModelSettings) -> Versions:
+    if isinstance(settings.stop_list, DataFrame):
+        table = _stop_table(spark, path, settings.notes["stop words"])
+        if table.latest() is None:
+            table.publish(settings.stop_list)
+    return Versions(spark, path, settings.notes)
+
+
+def _stop_table(spark: SparkSession, path: str, digest: str) -> Versions:
+    return Versions(spark, f"{path}/stop_words/{digest}")
+
+
+def _stored_notes(versions: Versions) -> dict:
+    notes = versions.stored_notes()
+    if notes is None:
+        raise ValueError(f"the model at {versions.path} was saved without its settings; train it again")
+    return notes

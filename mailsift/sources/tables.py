@@ -9,11 +9,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailsift.operators.changes import latest_per_key, once_each
 from mailsift.operators.folds import hold_out, in_folds
 from mailsift.operators.terms import StopList, stop_list_from, to_documents, to_documents_by_list
 from mailsift.sources.filesystem import Location, literal_glob
 
 STOP_FILE = "basic"
+WIDE_STOP_FILE = "wide"
 TEST_FOLD = "set1"
 
 # By default Spark does not cut files into smaller pieces than this.
@@ -41,7 +43,10 @@ log = logging.getLogger(__name__)
 
 
 class MailData:
-    """The tables of one data folder, preprocessed with one of its stop files (None for no stop words)."""
+    """The tables of one data folder, preprocessed with one of its stop files (None for no stop words).
+
+    A stop file or test fold that does not exist is refused, except the default ones, which a folder need not have.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, stop_file: str | None = STOP_FILE):
         self.spark = spark
@@ -74,6 +79,8 @@ class MailData:
             return frozenset()
         words = stop_list_from(self.table("stop_lines").where(F.col("stop_file") == self.stop_file))
         if words == frozenset():
+            if self.stop_file not in (STOP_FILE, WIDE_STOP_FILE):
+                raise ValueError(f"unknown stop file {self.stop_file!r}")
             log.warning("stop file %r has no lines, so no words are dropped", self.stop_file)
         return words
 
@@ -96,18 +103,29 @@ class MailData:
 
     def split(self, test_fold: str, *extra: str) -> tuple[DataFrame, DataFrame]:
         """The training documents and those of the test fold."""
+        # Unlike a condition on the fold, this one lets Parquet skip the row groups of other folds.
+        in_folder = F.startswith("file_path", F.lit(f"{test_fold}/"))
+        if test_fold != TEST_FOLD and self.files().where(in_folder).isEmpty():
+            raise ValueError(f"unknown test fold {test_fold!r}")
         training, test = hold_out(self.documents(*extra), test_fold)
-        # The same condition once more, in a form that lets Parquet skip the row groups of other folds.
-        return training, test.where(F.startswith("file_path", F.lit(f"{test_fold}/")))
+        return training, test.where(in_folder)
 
     def training(self, test_fold: str, *extra: str) -> DataFrame:
         """The documents outside the test fold."""
-        return hold_out(self.documents(*extra), test_fold)[0]
+        return self.split(test_fold, *extra)[0]
 
     def messages(self) -> DataFrame:
         """Arriving mail that has terms, copies included: ``message_id``, the ``day`` it was received, ``terms``."""
         mails = self.texts("inbox_mail").selectExpr("message_id", "date(received_at) AS day", "contents")
         return to_documents(mails, self.stop_list)
 
+    def reported_messages(self) -> DataFrame:
+        """Arriving mail as a second corpus: ``message_id``, the ``label`` of its latest report, and ``terms``."""
+        labelled = self.table("user_reports").where("is_spam IS NOT NULL")
+        labels = latest_per_key(labelled, ["message_id"], ["reported_at", "report_id"])
+        mails = once_each(self.table("inbox_mail").select("message_id", "contents"), "message_id")
+        reported = mails.join(labels.selectExpr("message_id", "int(is_spam) AS label"), "message_id")
+        return to_documents(reported, self.stop_list)
+
     def _labelled_texts(self, *extra: str) -> DataFrame:
         return in_folds(self.texts("mail_files")).select("file_path", "fold", "label", *extra, "contents")

@@ -23,11 +23,12 @@ _LAYOUT_FILE = "_layout.json"
 
 
 class Versions:
-    """The numbered, complete writes under one folder."""
+    """The numbered, complete writes under one folder. ``notes`` are kept with each version written through this."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, notes: dict | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.notes = notes
 
     def latest(self, up_to: int | None = None) -> int | None:
         """The highest version, or the highest that does not exceed ``up_to``; None if there is none."""
@@ -42,7 +43,7 @@ class Versions:
     def write(self, number: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write a version and return its folder. Writing the same rows under the same number again is harmless."""
         folder = f"{self.path}/v{number:08d}-{uuid.uuid4().hex[:12]}"
-        layout = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by)}
+        layout = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by), "notes": self.notes}
         Location(self.spark, f"{folder}/{_LAYOUT_FILE}").write_text(json.dumps(layout))
         writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*partition_by).parquet(folder)
@@ -57,6 +58,10 @@ class Versions:
         """One version, by default the latest."""
         return self._load([self.folder(number)])
 
+    def stored_notes(self, number: int | None = None) -> dict | None:
+        """The notes of one version, by default the latest."""
+        return self._layout(self.folder(number)).get("notes")
+
     def read_all(self, after: int = -1, up_to: int | None = None) -> DataFrame | None:
         """The rows of all unpartitioned versions in a range together; None if it holds no version."""
         folders = [folder for _, folder in self._complete(after, up_to)]
@@ -80,8 +85,11 @@ class Versions:
                         yield number, folder
                         break
 
+    def _layout(self, folder: str) -> dict:
+        return json.loads(Location(self.spark, f"{folder}/{_LAYOUT_FILE}").read_text())
+
     def _load(self, folders: Sequence[str]) -> DataFrame:
-        layout = json.loads(Location(self.spark, f"{folders[0]}/{_LAYOUT_FILE}").read_text())
+        layout = self._layout(folders[0])
         schema = StructType.fromJson(layout["schema"])
         rows = self.spark.read.schema(schema).parquet(*map(literal_glob, folders))
         if not layout["partition_by"]:

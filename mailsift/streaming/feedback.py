@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mailsift.functions.rates import CELLS
 from mailsift.operators.bounded import literal_rows
-from mailsift.operators.changes import once_each, thin_copies
+from mailsift.operators.changes import once_each
+from mailsift.operators.joins import lookup
 from mailsift.operators.metrics import confusion
-from mailsift.operators.terms import to_documents
-from mailsift.operators.vectors import signed, to_vectors
-from mailsift.session import output_folder
+from mailsift.operators.vectors import signed
+from mailsift.operators.verdicts import with_verdicts
+from mailsift.session import materialize, output_folder
 from mailsift.sources.keyed import KeyedTable, refresh_summary
 from mailsift.sources.tables import STOP_FILE, MailData
 from mailsift.sources.versions import Versions
@@ -25,7 +25,6 @@ def stream_report_metrics(
     data_dir: str,
     *,
     within_hours: int = 168,
-    salts: int = 8,
     width: int = 10000,
     stop_file: str | None = STOP_FILE,
     every: str | None = None,
@@ -34,39 +33,43 @@ def stream_report_metrics(
 ) -> DataFrame:
     """Keep daily confusion counts of arriving mail, taking a message's latest timely report as the truth.
 
-    The truths are kept in a table by message. When a later report overturns one, its old share of the counts is
-    taken back. ``salts`` must stay the same from one start to the next.
+    Each message's verdict is kept once, in a table by message, and so is its truth. A report is kept only while its
+    message has not arrived. When a later report overturns a truth, its old share of the counts is taken back. Every
+    step may be repeated without effect, so the stream itself needs no state.
     """
     data, folder = MailData(spark, data_dir, stop_file), output_folder(spark, output)
     model = standing_model(data, folder, signed(width))
-    mails = data.stream("inbox_mail", files_per_batch).select("message_id", "received_at", "contents")
-    scored = model.score(to_vectors(to_documents(mails, data.stop_list), signed(width)))
-    predictions = once_each(scored.select("message_id", "received_at", "prediction"), "message_id")
-    matches = match_reports(predictions, data.stream("user_reports", files_per_batch), within_hours, salts)
-
+    verdicts = KeyedTable(spark, f"{folder}/verdicts", ["message_id"], order=["received_at"])
     truths = KeyedTable(spark, f"{folder}/truths", ["message_id"], order=["reported_at", "report_id"])
-    accuracy = Versions(spark, f"{folder}/accuracy")
+    unmatched, accuracy = Versions(spark, f"{folder}/unmatched_reports"), Versions(spark, f"{folder}/accuracy")
+    mails = data.stream("inbox_mail", files_per_batch).select("message_id", "received_at", "contents")
+    reports = data.stream("user_reports", files_per_batch).where("is_spam IS NOT NULL")
 
     def record(batch: DataFrame, _: int) -> None:
-        truths.merge(batch)
+        arrived = once_each(batch.where("report_id IS NULL").select(*mails.columns), "message_id")
+        verdicts.merge(with_verdicts(arrived, model, data.stop_list).drop("margin"))
+
+        pending = batch.where("report_id IS NOT NULL").select(*reports.columns)
+        if unmatched.latest() is not None:
+            pending = pending.unionByName(unmatched.read())
+        pending = materialize(pending.distinct())
+        paired = materialize(lookup(pending, verdicts.find(pending), ["message_id"]))
+
+        truths.merge(_timely_outcomes(paired, within_hours))
         refresh_summary(accuracy, truths, lambda rows: confusion(rows, "day"), CELLS)
+        unmatched.publish(paired.where("verdict IS NULL").select(*reports.columns))
 
-    consume(matches, record, folder, every)
+    consume(mails.unionByName(reports, allowMissingColumns=True), record, folder, every)
     return literal_rows(spark, ACCURACY_SCHEMA, []) if accuracy.latest() is None else accuracy.read()
 
 
-def match_reports(predictions: DataFrame, reports: DataFrame, within_hours: int, salts: int) -> DataFrame:
-    """Pair each labelled report with its message's one prediction, if it came ``within_hours`` after the message.
-
-    Whichever of the two arrives first waits in the join's state. The reports on one message are spread over
-    ``salts`` keys, each of which gets a copy of the prediction, so a flood of them does not land in one task.
-    """
-    copies = predictions.withColumn("salt", F.expr(f"explode(sequence(0L, {salts - 1}L))"))
-    spread = thin_copies(reports.where("is_spam IS NOT NULL"), "report_id")
-    return (
-        copies.join(spread.withColumn("salt", F.expr(f"pmod(xxhash64(report_id), {salts})")), ["message_id", "salt"])
-        .where(f"reported_at BETWEEN received_at AND received_at + INTERVAL {within_hours} HOURS")
-        .selectExpr(
-            "message_id", "reported_at", "report_id", "date(received_at) AS day", "int(is_spam) AS label", "prediction"
-        )
+def _timely_outcomes(paired: DataFrame, within_hours: int) -> DataFrame:
+    is_timely = f"reported_at BETWEEN received_at AND received_at + INTERVAL {within_hours} HOURS"
+    return paired.where(f"verdict != 'unscored' AND {is_timely}").selectExpr(
+        "message_id",
+        "reported_at",
+        "report_id",
+        "date(received_at) AS day",
+        "int(is_spam) AS label",
+        "int(verdict = 'spam') AS prediction",
     )

@@ -12,12 +12,14 @@ from mailsift.operators.terms import count_terms, to_documents
 from mailsift.operators.vectors import signed
 from mailsift.operators.verdicts import with_verdicts
 from mailsift.session import materialize, output_folder
-from mailsift.sources.keyed import KeyedTable
+from mailsift.sources.keyed import BatchTotals
 from mailsift.sources.tables import STOP_FILE, MailData
 from mailsift.sources.versions import Versions
 from mailsift.streaming.runner import consume, standing_model
 
 VERDICTS_SCHEMA = "message_id bigint, verdict string, margin double"
+RATES_SCHEMA = "mailbox_id bigint, day date, messages bigint, spam bigint, late bigint"
+USAGE_SCHEMA = "term string, messages bigint, occurrences bigint, first_day date, last_day date"
 
 
 def stream_score_inbox(
@@ -38,8 +40,7 @@ def stream_score_inbox(
 
     mails = data.stream("inbox_mail", files_per_batch).select("message_id", "contents")
     consume(once_each(mails, "message_id"), append, folder, every)
-    stored = verdicts.read_all()
-    return literal_rows(spark, VERDICTS_SCHEMA, []) if stored is None else stored
+    return _or_empty(spark, verdicts.read_all(), VERDICTS_SCHEMA)
 
 
 def stream_spam_rate(
@@ -56,21 +57,21 @@ def stream_spam_rate(
     """Keep running counts of mail, spam and late deliveries for each mailbox and day of sending."""
     data, folder = MailData(spark, data_dir, stop_file), output_folder(spark, output)
     model = standing_model(data, folder, signed(width))
-    mails = data.stream("inbox_mail", files_per_batch).where("mailbox_id IS NOT NULL AND sent_at IS NOT NULL")
-    # Scoring comes first, so that only a few numbers per message are shuffled, and not its text.
-    counts = (
-        once_each(with_verdicts(mails, model, data.stop_list), "message_id")
-        .groupBy("mailbox_id", F.expr("date(sent_at) AS day"))
-        .agg(
+    sums = dict.fromkeys(("messages", "spam", "late"), "sum")
+    totals = BatchTotals(spark, f"{folder}/spam_rate", ["mailbox_id", "day"], sums)
+
+    def count(mails: DataFrame, batch_id: int) -> None:
+        by_day = with_verdicts(mails, model, data.stop_list).groupBy("mailbox_id", F.expr("date(sent_at) AS day"))
+        counts = by_day.agg(
             F.expr("count(*) AS messages"),
             F.expr("count_if(verdict = 'spam') AS spam"),
             F.expr(f"count_if(received_at > sent_at + INTERVAL {late_after_hours} HOURS) AS late"),
         )
-        .withColumn("spam_rate", F.expr("spam / messages"))
-    )
-    table = KeyedTable(spark, f"{folder}/spam_rate", ["mailbox_id", "day"], order=["messages"])
-    consume(counts, lambda changed, _: table.upsert(changed), folder, every, mode="update")
-    return literal_rows(spark, counts.schema, []) if table.version() is None else table.read()
+        totals.add(batch_id, counts)
+
+    mails = data.stream("inbox_mail", files_per_batch).where("mailbox_id IS NOT NULL AND sent_at IS NOT NULL")
+    consume(once_each(mails, "message_id"), count, folder, every)
+    return _or_empty(spark, totals.read(), RATES_SCHEMA).withColumn("spam_rate", F.expr("spam / messages"))
 
 
 def stream_new_terms(
@@ -85,23 +86,26 @@ def stream_new_terms(
     """Track the terms in arriving mail that the corpus has never seen, as a sign that the lexicon is going stale."""
     data, folder = MailData(spark, data_dir, stop_file), output_folder(spark, output)
     known = standing_model(data, folder, None).features.selectExpr("feature AS term")
-    mails = data.stream("inbox_mail", files_per_batch).selectExpr("message_id", "date(received_at) AS day", "contents")
-    usage = (
-        count_terms(to_documents(once_each(mails, "message_id"), data.stop_list))
-        .groupBy("term")
-        .agg(
-            F.expr("count(*) AS messages"),
-            F.expr("sum(cnt) AS occurrences"),
-            F.expr("min(day) AS first_day"),
-            F.expr("max(day) AS last_day"),
-        )
-    )
-    table = KeyedTable(spark, f"{folder}/new_terms", ["term"], order=["messages"])
+    combine = {"messages": "sum", "occurrences": "sum", "first_day": "min", "last_day": "max"}
+    totals = BatchTotals(spark, f"{folder}/new_terms", ["term"], combine)
 
-    def upsert_unknown(changed: DataFrame, _: int) -> None:
+    def count(mails: DataFrame, batch_id: int) -> None:
+        by_term = count_terms(to_documents(mails, data.stop_list)).groupBy("term")
+        usage = materialize(
+            by_term.agg(
+                F.expr("count(*) AS messages"),
+                F.expr("sum(cnt) AS occurrences"),
+                F.expr("min(day) AS first_day"),
+                F.expr("max(day) AS last_day"),
+            )
+        )
         # Known terms are dropped after counting, when even the commonest is a single row and cannot skew the join.
-        changed = materialize(changed)
-        table.upsert(changed.join(having_keys(known, changed.select("term")), "term", "left_anti"))
+        totals.add(batch_id, usage.join(having_keys(known, usage.select("term")), "term", "left_anti"))
+
+    mails = data.stream("inbox_mail", files_per_batch).selectExpr("message_id", "date(received_at) AS day", "contents")
+    consume(once_each(mails, "message_id"), count, folder, every)
+    return _or_empty(spark, totals.read(), USAGE_SCHEMA)
+
 
-    consume(usage, upsert_unknown, folder, every, mode="update")
-    return literal_rows(spark, usage.schema, []) if table.version() is None else table.read()
+def _or_empty(spark: SparkSession, stored: DataFrame | None, schema: str) -> DataFrame:
+    return literal_rows(spark, schema, []) if stored is None else stored

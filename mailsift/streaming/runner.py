@@ -4,8 +4,9 @@ A job works through everything that has arrived and then returns or, given an in
 keeps looking for new files until its query is stopped. Started again with the same ``output`` folder, it continues
 from its checkpoint there.
 
-No job sets a watermark, because a copy or a report may come at any time and must still be handled. State therefore
-grows with the number of messages, and belongs in the RocksDB state store that
+Mail is tokenised and scored batch by batch, by the operators of the batch jobs, so stop lists and models may be of any
+size. No job sets a watermark, because a copy or a report may come at any time and must still be handled. State is
+therefore an id for every message, and belongs in the RocksDB state store that
 :func:`mailsift.session.build_session` selects.
 """
 
@@ -16,17 +17,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from mailsift.operators.naive_bayes import NaiveBayes
-from mailsift.operators.vectors import Hashing, to_examples
-from mailsift.sources.models import load_model, train_and_save
+from mailsift.operators.vectors import Hashing
+from mailsift.sources.models import ModelSettings, load_model, model_versions, train_and_save
 from mailsift.sources.tables import MailData
-from mailsift.sources.versions import Versions
 
 
-def consume(
-    stream: DataFrame, sink: Callable[[DataFrame, int], None], folder: str, every: str | None, mode: str = "append"
-) -> None:
+def consume(stream: DataFrame, sink: Callable[[DataFrame, int], None], folder: str, every: str | None) -> None:
     """Pass the stream to ``sink``, batch by batch. After a stop a batch may come again, unchanged."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", f"{folder}/checkpoint")
+    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{folder}/checkpoint")
     query = (writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)).start()
     try:
         query.awaitTermination()
@@ -35,8 +33,8 @@ def consume(
 
 
 def standing_model(data: MailData, folder: str, hashings: Sequence[Hashing] | None) -> NaiveBayes:
-    """The model of the whole corpus that the job saved on its first start, so that restarts judge mail alike."""
-    path = f"{folder}/model"
-    if Versions(data.spark, path).latest() is None:
-        return train_and_save(to_examples(data.documents(), hashings), path)
+    """The model of the whole corpus that the job saved on its first start. A restart must ask for the same one."""
+    path, settings = f"{folder}/model", ModelSettings(data.stop_list, hashings)
+    if model_versions(data.spark, path, settings).latest() is None:
+        return train_and_save(data.documents(), path, settings)
     return load_model(data.spark, path)

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from mailsift.operators.vectors import signed
 from mailsift.session import output_folder
 from mailsift.sources.corpus_store import CorpusStore
-from mailsift.sources.models import load_model
+from mailsift.sources.models import ModelSettings, load_model
 from mailsift.sources.tables import STOP_FILE, MailData
-from mailsift.sources.versions import Versions
 from mailsift.streaming.runner import consume
 
 
@@ -28,13 +27,14 @@ def stream_train_model(
     A complete model is saved after every batch that changes anything, for other jobs to score with.
     """
     data, folder = MailData(spark, data_dir, stop_file), output_folder(spark, output)
-    store, model = CorpusStore(spark, f"{folder}/corpus_store"), Versions(spark, f"{folder}/model")
+    store, model = CorpusStore(spark, f"{folder}/corpus_store"), f"{folder}/model"
+    settings = ModelSettings(data.stop_list, signed(width))
     store.create(data.texts("mail_files"), data.size("mail_files"))
-    store.refresh_model(model, data.stop_list, signed(width))
+    store.refresh_model(model, settings)
 
     def learn(changes: DataFrame, _: int) -> None:
         store.apply(changes)
-        store.refresh_model(model, data.stop_list, signed(width))
+        store.refresh_model(model, settings)
 
     consume(data.stream("file_changes", files_per_batch), learn, folder, every)
-    return load_model(spark, model.path).parameters().select("label", "feature", "n_docs", "feature_sum", "log_theta")
+    return load_model(spark, model).parameters().select("label", "feature", "n_docs", "feature_sum", "log_theta")

@@ -1,10 +1,11 @@
-"""The classifier in plain Python on dense arrays, for results that SQL cannot state."""
+"""The classifier in plain Python on dense arrays, sharing nothing with the library or its SQL."""
 
 from __future__ import annotations
 
 import hashlib
 import re
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 
@@ -21,14 +22,27 @@ def stop_words_of(tables: Tables, stop_file: str | None = "basic") -> set[str]:
     return {word for line in lines for word in re.split("[^A-Za-z0-9_]+", line)}
 
 
-def signed_matrix(term_lists: list[list[str]], width: int) -> np.ndarray:
+def signed_matrix(term_lists: list[list[str]], width: int, sign: int = -1) -> np.ndarray:
     matrix = np.zeros((len(term_lists), width))
     for row, terms in enumerate(term_lists):
         for term in terms:
-            matrix[row, int(hashlib.md5(term.encode()).hexdigest()[:15], 16) % width] += (-1) ** len(term)
+            matrix[row, int(hashlib.md5(term.encode()).hexdigest()[:15], 16) % width] += sign ** len(term)
     return np.abs(matrix)
 
 
+def unsigned_matrix(term_lists: list[list[str]], width: int) -> np.ndarray:
+    return signed_matrix(term_lists, width, sign=1)
+
+
+def term_matrix(term_lists: list[list[str]], lexicon: list[str | None]) -> np.ndarray:
+    """A term counts at its first place in the lexicon, if it has one."""
+    matrix = np.zeros((len(term_lists), len(lexicon)))
+    for row, terms in enumerate(term_lists):
+        for term in set(terms).intersection(lexicon):
+            matrix[row, lexicon.index(term)] = terms.count(term)
+    return matrix
+
+
 @dataclass
 class Corpus:
     paths: np.ndarray
@@ -45,6 +59,14 @@ class Corpus:
         labels = [int("spmsg" in name) for name in names]
         return cls(np.array(paths), np.array(folds), np.array(labels), [placed[path] for path in paths])
 
+    def lexicon(self, chosen: np.ndarray) -> list[str]:
+        return sorted({term for terms in compress(self.terms, chosen) for term in terms})
+
+    def exact_margins(self, training: np.ndarray) -> np.ndarray:
+        """The margins of all documents under the exact-term model of some."""
+        matrix = term_matrix(self.terms, self.lexicon(training))
+        return bayes_margins(matrix[training], self.labels[training], matrix)
+
     def validation_margins(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Labels and margins of the documents outside set1, retraining for every fold."""
         matrix, margins, validated = signed_matrix(self.terms, width), np.zeros(len(self.paths)), self.folds != "set1"

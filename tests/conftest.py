@@ -16,7 +16,6 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
-            "spark.python.unix.domain.socket.enabled": "true",
             "spark.sql.shuffle.partitions": "4",
             # No result may depend on the zone, so the tests use one that is far from UTC and has summer time.
             "spark.sql.session.timeZone": "Pacific/Auckland",

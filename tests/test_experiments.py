@@ -147,10 +147,17 @@ def test_the_command_line_appends_a_report_in_sections(spark, root, tmp_path, mo
 
 
 def test_options_are_parsed_by_the_types_of_the_job():
-    options = build_parser().parse_args(["run_experiment", "data", "--stop-file", "None", "--refit", "--widths", "8"])
+    arguments = ["run_experiment", "data", "--stop-file", "None", "--refit", "--widths", "8"]
+    options = build_parser().parse_args([*arguments, "--output", "out"])
     assert (options.stop_file, options.refit, options.widths, options.test_fold) == (None, True, [8], "set1")
 
 
+def test_a_job_that_writes_must_be_told_where(capsys):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["nb_train", "data"])
+    assert "required: --output" in capsys.readouterr().err
+
+
 def test_bad_paths_and_indexes_are_refused(spark, root, messy_data):
     with pytest.raises(FileNotFoundError):
         experiments.experiment_on_folders(spark, root + "/missing")

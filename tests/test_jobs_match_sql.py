@@ -7,13 +7,30 @@ from mailsift.specification import has_sql
 from tests import corpora
 from tests.compare import assert_matches_sql
 
-# These score inside the stream, and refuse a model that does not fit a broadcast.
-NEED_A_BROADCAST = ("stream_spam_rate", "stream_report_metrics")
-
-
-def each_job(but=()):
-    stated = {name: job for name, job in jobs().items() if has_sql(job) and name not in but}
-    return pytest.mark.parametrize("job", list(stated.values()), ids=list(stated))
+# One job for each way of coping with large data, and all streams.
+REPRESENTATIVES = (
+    "run_experiment",
+    "cross_validate_lexicon",
+    "labelled_lexicon_features",
+    "supplied_lexicon_classifier",
+    "threshold_curve",
+    "score_inbox",
+    "stream_score_inbox",
+    "stream_spam_rate",
+    "stream_new_terms",
+    "stream_train_model",
+    "stream_report_metrics",
+)
+
+
+def each_job(always=None):
+    """All jobs with SQL. If some are to run ``always``, the others are left to the exhaustive run."""
+    cases = [
+        pytest.param(job, id=name, marks=() if always is None or name in always else pytest.mark.exhaustive)
+        for name, job in jobs().items()
+        if has_sql(job)
+    ]
+    return pytest.mark.parametrize("job", cases)
 
 
 @pytest.fixture(scope="module", params=corpora.unusual())
@@ -32,8 +49,7 @@ def test_on_sample_tables(spark, sample_data, job):
     assert_matches_sql(job(spark, sample_data), job, sample_data)
 
 
-@pytest.mark.exhaustive
-@each_job(but=NEED_A_BROADCAST)
+@each_job(always=REPRESENTATIVES)
 def test_when_nothing_fits_a_broadcast(spark, messy_data, tiny_broadcasts, job):
     assert_matches_sql(job(spark, messy_data), job, messy_data)
 

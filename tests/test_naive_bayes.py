@@ -12,7 +12,7 @@ from mailsift.operators.learners import to_ml_examples
 from mailsift.operators.naive_bayes import NaiveBayes
 from mailsift.operators.validation import score_out_of_fold, train_and_score
 from mailsift.operators.vectors import signed, to_examples, to_vectors
-from mailsift.sources.models import load_model, train_and_save
+from mailsift.sources.models import ModelSettings, load_model, train_and_save
 from mailsift.sources.tables import MailData
 from tests.compare import assert_rows, rows_of
 
@@ -88,8 +88,9 @@ def test_subtracting_a_fold_equals_training_without_it(spark, messy_data, hashin
 
 
 def test_a_saved_model_knows_its_widths_and_scores_unlabelled_mail(spark, tmp_path):
-    vectors = to_vectors(documents_of(spark, (1, "win now"), (0, "paper due")), signed(8, 100))
-    train_and_save(vectors, str(tmp_path))
+    documents = documents_of(spark, (1, "win now"), (0, "paper due"))
+    vectors = to_vectors(documents, signed(8, 100))
+    train_and_save(documents, str(tmp_path), ModelSettings((), signed(8, 100)))
     loaded = load_model(spark, str(tmp_path))
     assert sorted(loaded.hashings) == signed(8, 100)
     assert_rows(loaded.score(vectors.drop("label")), rows_of(NaiveBayes.train(vectors).score(vectors).drop("label")))

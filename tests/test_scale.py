@@ -3,6 +3,7 @@
 import re
 from fractions import Fraction
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,11 @@ from mailsift.operators.sketches import estimated_vocabulary, frequent_terms
 from mailsift.operators.term_ranking import most_lopsided_terms
 from mailsift.operators.terms import count_terms, to_documents
 from mailsift.operators.validation import score_out_of_fold
-from mailsift.operators.vectors import WIDTHS, signed, to_vectors, vector_entries
+from mailsift.operators.vectors import WIDTHS, signed, to_vectors, to_vectors_by, vector_entries
+from mailsift.operators.verdicts import with_verdicts
+from mailsift.session import materialize
+from mailsift.sources import keyed
+from mailsift.sources.corpus_store import CorpusStore
 from mailsift.sources.tables import MailData
 from tests.compare import assert_rows, rows_of
 
@@ -64,6 +69,42 @@ def test_hashed_scoring_needs_no_shuffle(plan_of, documents):
     assert "NestedLoop" not in plan
 
 
+def test_scoring_by_join_never_groups_by_the_text_of_a_mail(spark, plan_of, documents):
+    model = NaiveBayes.train(documents)
+    mails = spark.range(2).selectExpr("IF(id = 0, NULL, id) AS message_id", "repeat('win cash ', 100000) AS contents")
+    judged = with_verdicts(mails, model, ["the"], keep_text=True)
+    assert not re.search(r"keys?=\[[^\]]*contents", plan_of(judged))
+    assert_rows(judged.selectExpr("message_id", "length(contents)", "verdict"), [(key, 900_000, "spam") for key in (None, 1)])
+
+
+def test_carried_vectors_are_no_grouping_key(plan_of, documents, tiny_broadcasts):
+    vectors = to_vectors(documents, signed(1000))
+    carrying = vectors.withColumn("_vector", F.struct("features", "counts"))
+    scored = NaiveBayes.train(vectors).score(carrying, carry=["_vector"])
+    assert not re.search(r"keys?=\[[^\]]*_vector", plan_of(scored))
+    assert_rows(scored.select("file_path", "_vector"), rows_of(carrying.select("file_path", "_vector")))
+
+
+def test_each_row_is_hashed_only_in_the_ways_chosen_for_it(documents):
+    choices = [signed(8), signed(16, 32)]
+    expected = [to_vectors(documents.where(F.col("label") == n), hashings) for n, hashings in enumerate(choices)]
+    assert_rows(to_vectors_by(documents, "label", choices), rows_of(expected[0]) + rows_of(expected[1]))
+
+
+def test_a_merge_reads_no_stored_text_and_names_its_keys(spark, messy_data, plan_of, tmp_path, monkeypatch):
+    data, store, plans = MailData(spark, messy_data), CorpusStore(spark, str(tmp_path)), []
+    store.create(data.table("mail_files"), 4 * keyed.BUCKET_BYTES)
+    monkeypatch.setattr(keyed, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    store.apply(data.table("file_changes").limit(3))
+
+    (scan,) = [line for plan in plans for line in plan.splitlines() if "FileScan" in line and "/copies/" in line]
+    assert "EqualTo(file_path," in scan
+    assert scan.endswith("ReadSchema: struct<file_path:string,modified_at:timestamp_ntz,change_id:bigint>")
+    for file in tmp_path.glob("copies/*/*/part-*"):
+        paths = pq.read_table(file)["file_path"].to_pylist()
+        assert paths == sorted(paths)
+
+
 def test_the_test_fold_is_pushed_down_to_parquet(spark, messy_data, plan_of):
     assert "StringStartsWith(file_path,set1/)" in plan_of(MailData(spark, messy_data).split("set1")[1])
 

@@ -7,16 +7,22 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from mailsift.sources.versions import Versions
+from mailsift.sources.keyed import KeyedTable
+from mailsift.sources.tables import MailData
+from mailsift.sources.versions import Versions, read_published
 from mailsift.streaming.feedback import stream_report_metrics
 from mailsift.streaming.inbox import stream_new_terms, stream_score_inbox, stream_spam_rate
 from mailsift.streaming.training import stream_train_model
-from tests.compare import assert_matches_sql
-from tests.corpora import write_table
+from tests.compare import assert_matches_sql, assert_rows
+from tests.corpora import write_table, write_tables
 
 STREAMED = ("inbox_mail", "user_reports", "file_changes")
 DELIVERIES = 3
 
+each_stream = pytest.mark.parametrize(
+    "job", [stream_score_inbox, stream_spam_rate, stream_new_terms, stream_train_model, stream_report_metrics]
+)
+
 
 @pytest.fixture
 def deliver(messy_tables, tmp_path):
@@ -36,9 +42,7 @@ def deliver(messy_tables, tmp_path):
     return add
 
 
-@pytest.mark.parametrize(
-    "job", [stream_score_inbox, stream_spam_rate, stream_new_terms, stream_train_model, stream_report_metrics]
-)
+@each_stream
 def test_restarts_and_a_crash_after_a_write_change_nothing(spark, messy_data, deliver, tmp_path, monkeypatch, job):
     output, write = str(tmp_path / "output"), Versions.write
 
@@ -73,6 +77,33 @@ def test_a_running_stream_takes_up_files_as_they_arrive(spark, messy_data, deliv
         assert_matches_sql(running.result(), stream_score_inbox, messy_data)
 
 
-def test_a_model_too_wide_to_broadcast_is_refused(spark, messy_data, tiny_broadcasts):
-    with pytest.raises(ValueError, match="can score a stream"):
-        stream_spam_rate(spark, messy_data)
+def with_stop_words(tables, words, folder):
+    return write_tables({**tables, "stop_lines": [*tables["stop_lines"], ("basic", 99, " ".join(words))]}, folder)
+
+
+def test_repeats_do_not_make_a_stop_list_long(spark, messy_tables, messy_data, tmp_path):
+    repetitive = with_stop_words(messy_tables, ["the"] * 20_001, tmp_path)
+    assert MailData(spark, repetitive).stop_list == MailData(spark, messy_data).stop_list
+
+
+@each_stream
+def test_a_stop_list_may_be_of_any_length(spark, messy_tables, messy_data, tmp_path, job):
+    with_unused_words = with_stop_words(messy_tables, (f"unused{i}" for i in range(25_000)), tmp_path)
+    assert_matches_sql(job(spark, with_unused_words), job, messy_data)
+
+
+def test_matching_keeps_one_row_per_message_and_only_unmatched_reports(spark, messy_tables, messy_data, tmp_path):
+    stream_report_metrics(spark, messy_data, output=str(tmp_path))
+    verdicts = KeyedTable(spark, f"{tmp_path}/verdicts", ["message_id"], ["received_at"]).read()
+    assert_rows(verdicts.select("message_id"), {row[:1] for row in messy_tables["inbox_mail"]})
+    assert_rows(read_published(spark, f"{tmp_path}/unmatched_reports").select("report_id"), [(1000,)])
+    assert not (tmp_path / "checkpoint" / "state").exists()
+
+
+@pytest.mark.parametrize("job", [stream_train_model, stream_spam_rate])
+def test_a_restart_with_other_settings_is_refused(spark, messy_data, tmp_path, job):
+    job(spark, messy_data, output=str(tmp_path))
+    with pytest.raises(ValueError, match="other stop words"):
+        job(spark, messy_data, stop_file="short", output=str(tmp_path))
+    with pytest.raises(ValueError, match="other hashings"):
+        job(spark, messy_data, width=64, output=str(tmp_path))
