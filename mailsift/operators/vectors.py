@@ -83,7 +83,7 @@ def to_vectors(documents: DataFrame, hashings: Iterable[Hashing]) -> DataFrame:
 
 
 def to_vectors_by(documents: DataFrame, choice: str, hashings: Sequence[Iterable[Hashing]]) -> DataFrame:
-    """Like :func:`to_vectors`, hashing each row only in the ways ``hashings[n]``, for the n in its column ``choice``."""
+    """Like :func:`to_vectors`, but a row with n in the column ``choice`` gets only ``hashings[n]``."""
     vectors = (
         hashed_vectors(F.when(F.col(choice) == number, F.col("terms")).otherwise(F.array()), sorted(set(own)))
         for number, own in enumerate(hashings)

@@ -104,7 +104,10 @@ def _run_together(data: MailData, experiments: Sequence[Row], last_folds: Sequen
 
     examples = data.documents_by_stop_file(stop_files)
     if is_hashed:
-        asked = [[Hashing(run.width, run.signed) for run in experiments if run.stop_file == name] for name in stop_files]
+        asked = [
+            [Hashing(wanted.width, wanted.signed) for wanted in experiments if wanted.stop_file == stop_file]
+            for stop_file in stop_files
+        ]
         examples = to_vectors_by(examples, "stop_list", asked)
     examples = materialize(examples)
     counts = materialize(tally(examples, "stop_list", "fold"))

@@ -44,7 +44,7 @@ def model_versions(spark: SparkSession, path: str, settings: ModelSettings) -> V
     if versions.latest() is not None:
         stored = _stored_notes(versions)
         if changed := [name for name, value in settings.notes.items() if stored[name] != value]:
-            raise ValueError(f"the model at {path} was made with other {' and '.join(changed)}; use a new output folder")
+            raise ValueError(f"the model at {path} was made with other {' and '.join(changed)}; use a new folder")
     return _with_settings(spark, path, settings)
 
 

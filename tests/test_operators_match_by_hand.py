@@ -1,7 +1,6 @@
 """Operators, and the options of jobs, against the same sums done by hand."""
 
 import math
-from collections import Counter
 from itertools import compress
 
 import numpy as np
@@ -200,7 +199,8 @@ def test_a_saved_model_scores_with_its_own_stop_words(spark, messy_tables, tmp_p
     words, saved = by_hand.stop_words_of(messy_tables, "wide"), load_settings(spark, f"{tmp_path}/model")
     assert saved.hashings == unsigned(32) and (inline_words == 1 or saved == ModelSettings(words, unsigned(32)))
 
-    wide, mails = Corpus.of(messy_tables, "wide"), {row[0]: by_hand.terms_of(row[4], words) for row in messy_tables["inbox_mail"]}
+    wide = Corpus.of(messy_tables, "wide")
+    mails = {row[0]: by_hand.terms_of(row[4], words) for row in messy_tables["inbox_mail"]}
     margins = bayes_margins(unsigned_matrix(wide.terms, 32), wide.labels, unsigned_matrix(list(mails.values()), 32))
     without_stop_files = write_tables({"inbox_mail": messy_tables["inbox_mail"]}, tmp_path / "after")
     result = inbox.score_inbox(spark, without_stop_files, model_path=f"{tmp_path}/model").select("message_id", "margin")

@@ -74,7 +74,8 @@ def test_scoring_by_join_never_groups_by_the_text_of_a_mail(spark, plan_of, docu
     mails = spark.range(2).selectExpr("IF(id = 0, NULL, id) AS message_id", "repeat('win cash ', 100000) AS contents")
     judged = with_verdicts(mails, model, ["the"], keep_text=True)
     assert not re.search(r"keys?=\[[^\]]*contents", plan_of(judged))
-    assert_rows(judged.selectExpr("message_id", "length(contents)", "verdict"), [(key, 900_000, "spam") for key in (None, 1)])
+    expected = [(None, 900_000, "spam"), (1, 900_000, "spam")]
+    assert_rows(judged.selectExpr("message_id", "length(contents)", "verdict"), expected)
 
 
 def test_carried_vectors_are_no_grouping_key(plan_of, documents, tiny_broadcasts):
