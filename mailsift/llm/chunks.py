@@ -1,25 +1,33 @@
 """Finding the hashes that occur in more than one document, when there are about as many hashes as words.
 
 A row per hash would cost ten times the bytes and the time of the hash itself. Instead the corpus is dealt into chunks
-and the hashes into as many buckets, and each chunk exchanges one packed array with each bucket. A chunk reports a hash
-once, with its count, so a hash that every document has makes no hot key.
+and the hashes into as many buckets, and records travel between the two in packed *parcels*. Where there are so many
+chunks that parcels would get small, they are merged and divided again at stops on the way.
+
+A chunk reports a hash once, with its count, so a hash that every document has makes no hot key.
 """
 
+import math
 from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from mailsift.llm.arrays import changes, offsets_of, pack, stable_order, unpack
+from mailsift.llm.arrays import changes, pack, stable_order, unpack
 from mailsift.llm.columns import ROW_KEY, row_key, whole_text
 
 CHUNK_BYTES = 4 * 2**20
 
-_PACKED = "chunk long, bucket long, keys binary, counts binary, labels binary"
-_MAX_COUNT = 2**32 - 1
+# The most parcels that one chunk, stop or bucket sends.
+FAN_OUT = 4096
+
+_FIELDS = ("chunk", "bucket", "key", "count", "label")
+_PARCELS = ", ".join(["address long", *(f"`{name}` binary" for name in _FIELDS)])
+
+Records = dict[str, np.ndarray]
 
 
 class Repeats(NamedTuple):
@@ -45,40 +53,37 @@ def map_with_repeats(
     A chunk is a table of ``ROW_KEY``, ``text`` and ``n_rows``, the number of rows with that key. ``list_hashes`` gives
     its 64-bit hashes, each once per document, and a 32-bit label for each. ``finish`` gets the chunk again, with a
     function that looks up its hashes, and returns rows of ``schema``.
+
+    Beyond some terabytes, chunks grow with the square root of the corpus (to 28 MB at 100 TB), so that the reports of
+    all chunks on one hash never outnumber the records of an ordinary bucket.
     """
-    count = (docs.select(F.sum(F.octet_length(whole_text()))).first()[0] or 0) // chunk_bytes + 1
+    total = docs.select(F.sum(F.octet_length(whole_text()))).first()[0] or 0
+    count = min(total // chunk_bytes, math.isqrt(total // 8)) + 1
 
     def keys_of(hashes: np.ndarray) -> np.ndarray:
         """The bucket, and below it the 32 bits that tell its hashes apart."""
         return (hashes >> 32) % count << 32 | hashes & 0xFFFFFFFF
 
-    def report(chunk: pa.Table) -> pa.Table:
+    def report(chunk: pa.Table) -> Records:
         hashes, labels = list_hashes(chunk)
         keys = keys_of(hashes)
         order = np.argsort(keys)
         starts = np.flatnonzero(changes(keys[order]))
-        keys, counts = keys[order[starts]], np.diff(starts, append=len(order))
-        firsts = np.flatnonzero(changes(keys >> 32))
-        address = np.full(len(firsts), chunk["chunk"][0].as_py()), (keys[firsts] >> 32).astype(np.int64)
-        return _packed(*address, np.append(firsts, len(keys)), keys, counts, np.minimum.reduceat(labels[order], starts))
-
-    def answer(reports: pa.Table) -> pa.Table:
-        offsets, keys, counts, labels = _unpacked(reports)
-        order = stable_order(keys)
-        is_first, group = changes(keys[order]), np.empty(len(keys), np.int64)
-        starts, group[order] = np.flatnonzero(is_first), np.cumsum(is_first) - 1
-        totals = np.minimum(np.add.reduceat(counts[order], starts, dtype=np.int64), _MAX_COUNT)
-        least, repeated = np.minimum.reduceat(labels[order], starts), totals[group] > 1
-        offsets, group = offsets_of(repeated)[offsets], group[repeated]
-        answers = _packed(reports["chunk"], reports["bucket"], offsets, keys[repeated], totals[group], least[group])
-        return answers.filter(np.diff(offsets) > 0)
-
-    def resume(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by("bucket")
-        offsets, keys, counts, labels = _unpacked(answers)
-        buckets = np.repeat(answers["bucket"].to_numpy().astype(np.uint64), np.diff(offsets))
-        known = np.append(buckets << 32 | keys, np.uint64(2**64 - 1))
-        counts, labels = np.append(counts, 1), np.append(labels, 0)
+        keys = keys[order[starts]]
+        return {
+            "chunk": np.full(len(keys), chunk["chunk"][0].as_py()),
+            "bucket": keys >> 32,
+            "key": keys,
+            "count": np.diff(starts, append=len(order)),
+            "label": np.minimum.reduceat(labels[order], starts),
+        }
+
+    def resume(chunk: pa.Table, parcels: pa.Table) -> pa.Table:
+        answers = _opened(parcels)
+        keys = answers["bucket"].astype(np.uint64) << 32 | answers["key"]
+        order = np.argsort(keys, kind="stable")
+        known = np.append(keys[order], np.uint64(2**64 - 1))
+        counts, labels = np.append(answers["count"][order], 1), np.append(answers["label"][order], 0)
 
         def look_up(hashes: np.ndarray) -> Repeats:
             asked = keys_of(hashes)
@@ -92,16 +97,48 @@ def map_with_repeats(
     dealt = rows.withColumn("chunk", F.pmod(F.xxhash64(*ROW_KEY), F.lit(count))).repartition("chunk")
     same_row = Window.partitionBy("chunk", *ROW_KEY).orderBy("version")
     counted = dealt.withColumns({"n_rows": F.count("*").over(same_row), "nth": F.row_number().over(same_row)})
-    chunks = counted.where("nth = n_rows").drop("nth")
-    answers = chunks.groupBy("chunk").applyInArrow(report, _PACKED).groupBy("bucket").applyInArrow(answer, _PACKED)
-    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(resume, schema)
+    chunks = counted.where("nth = n_rows").drop("nth").groupBy("chunk")
+    buckets = _delivered(chunks, report, "chunk", "bucket", count)
+    return chunks.cogroup(_delivered(buckets, _answer, "bucket", "chunk", count)).applyInArrow(resume, schema)
+
+
+def _answer(parcels: pa.Table) -> Records:
+    """A bucket's reports on repeated hashes, with the totals over all chunks."""
+    reports = _opened(parcels)
+    order = stable_order(reports["key"])
+    starts = np.flatnonzero(changes(reports["key"][order]))
+    totals = np.add.reduceat(reports["count"][order], starts, dtype=np.int64).clip(max=2**32 - 1)
+    least, sizes = np.minimum.reduceat(reports["label"][order], starts), np.diff(starts, append=len(order))
+    repeated, sizes = order[np.repeat(totals > 1, sizes)], sizes * (totals > 1)
+    answers = {name: reports[name][repeated] for name in ("chunk", "bucket", "key")}
+    return answers | {"count": np.repeat(totals, sizes), "label": np.repeat(least, sizes)}
+
+
+def _delivered(
+    groups: GroupedData, make: Callable[[pa.Table], Records], source: str, to: str, count: int
+) -> GroupedData:
+    """The records that ``make`` gives for each group, as parcels grouped by their field ``to``.
+
+    Each leg replaces one more leading digit of the source's number by that of the destination's.
+    """
+    legs = max(math.ceil(math.log(count, FAN_OUT)), 1)
+    radix = math.ceil(count ** (1 / legs))
+
+    def leg(records_of: Callable[[pa.Table], Records], rest: int) -> Callable[[pa.Table], pa.Table]:
+        def send(table: pa.Table) -> pa.Table:
+            records = {name: values.astype(np.uint32) for name, values in records_of(table).items()}
+            addresses = records[to] - records[to] % rest + records[source] % rest
+            order = np.argsort(addresses, kind="stable")
+            starts = np.flatnonzero(changes(addresses[order]))
+            packed = {name: pack(records[name][order], np.append(starts, len(order))) for name in _FIELDS}
+            return pa.table({"address": addresses[order[starts]].astype(np.int64), **packed})
 
+        return send
 
-def _packed(chunks: np.ndarray, buckets: np.ndarray, offsets: np.ndarray, *values: np.ndarray) -> pa.Table:
-    arrays = [pack(column.astype(np.uint32), offsets) for column in values]
-    return pa.table([chunks, buckets, *arrays], ["chunk", "bucket", "keys", "counts", "labels"])
+    for left in reversed(range(legs)):
+        groups, make = groups.applyInArrow(leg(make, radix**left), _PARCELS).groupBy("address"), _opened
+    return groups
 
 
-def _unpacked(table: pa.Table) -> tuple[np.ndarray, ...]:
-    (keys, offsets), (counts, _), (labels, _) = (unpack(table[name], np.uint32) for name in ("keys", "counts", "labels"))
-    return offsets, keys, counts, labels
+def _opened(parcels: pa.Table) -> Records:
+    return {name: unpack(parcels[name], np.uint32)[0] for name in _FIELDS}

@@ -54,10 +54,9 @@ class JaccardJoin:
 
     def __init__(self, docs: DataFrame, similarity: Similarity = Similarity()):
         self.percent = similarity.percent
-        passes = partial(shingles.list_shingles, similarity.n_words), partial(
-            shingles.order_sets, similarity.n_words, self.percent
-        )
-        ordered = settle(map_with_repeats(docs, *passes, shingles.ORDERED_SETS, similarity.chunk_bytes))
+        list_hashes = partial(shingles.list_shingles, similarity.n_words)
+        order = partial(shingles.order_sets, similarity.n_words, self.percent)
+        ordered = settle(map_with_repeats(docs, list_hashes, order, shingles.ORDERED_SETS, similarity.chunk_bytes))
         self.rows = ordered.drop("tokens", "prefix")
         distinct = ordered.where("tokens IS NOT NULL").select("digest", "size", "tokens", "prefix").distinct()
         # The checkpoint fixes the ids.
@@ -93,10 +92,11 @@ class JaccardJoin:
     def _postings(self) -> DataFrame:
         """A row per set and prefix token that another prefix has too.
 
-        If this is the first token that a pair shares, their overlap is at most the tokens ``left`` from here on.
+        If this is the first token that a pair shares, their overlap is at most the tokens from here on.
         ``reach`` is the largest partner for which that is enough: the positional filter.
         """
-        exploded = self.sets.selectExpr("node", "size", "length(tokens) div 8 AS n", "posexplode(prefix) AS (at, token)")
+        prefixes = self.sets.selectExpr("node", "size", "length(tokens) div 8 AS n", "prefix")
+        exploded = prefixes.selectExpr("node", "size", "n", "posexplode(prefix) AS (at, token)")
         reach = f"(n - at) * {100 + self.percent} div {self.percent} - size AS reach"
         postings = exploded.selectExpr("token", "node", "size", reach)
         return postings.join(_rebalanced(postings.groupBy("token").count().where("count > 1")), "token", "left_semi")
@@ -124,7 +124,7 @@ class JaccardJoin:
         )
         blocks = _rebalanced(bounds.groupBy("token").agg(F.ceil(F.count("*") / BLOCK_COMPONENTS).alias("blocks")))
         bounds = bounds.join(blocks, "token").withColumn("block", F.pmod(F.xxhash64("rival"), "blocks"))
-        probes = postings.join(blocks, "token").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        probes = postings.join(blocks, "token").withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
 
         by_length = f"100 * size >= {self.percent} * min_size AND 100 * max_size >= {self.percent} * size"
         may_link = f"{by_length} AND reach >= min_size AND max_reach >= size"
@@ -132,8 +132,8 @@ class JaccardJoin:
         members = postings.selectExpr(
             "token", "component AS rival", "node AS other", "size AS min_size", "size AS max_size", "reach AS max_reach"
         )
-        pairs = leads.select("token", "rival", "node", "size", "reach").join(members, ["token", "rival"]).where(may_link)
-        return pairs.selectExpr("node AS one", "other").distinct()
+        pairs = leads.select("token", "rival", "node", "size", "reach").join(members, ["token", "rival"])
+        return pairs.where(may_link).selectExpr("node AS one", "other").distinct()
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs with ``linked``."""
@@ -172,7 +172,8 @@ def keep_one_per_group(docs: DataFrame, similarity: Similarity = Similarity()) -
     """The row with the least id of each component, unchanged. Of repeated rows one stays; rows without words all do."""
     survivors = settle(JaccardJoin(docs, similarity).survivors())
     kept = keyed(docs).join(survivors.hint("shuffle_hash"), ROW_KEY)
-    nth = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(F.xxhash64(F.to_json(F.col("row").dropFields("text")))))
+    other_columns = F.col("row").dropFields("text").cast("string")
+    nth = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(other_columns))
     return kept.withColumn("nth", nth).where("nth = 1 OR size = 0").select("row.*")
 
 
@@ -190,7 +191,8 @@ def _likely_pairs(postings: DataFrame, attempt: int) -> DataFrame:
     )
     chosen = offers.groupBy(F.col("node").alias("one")).agg(F.max("hub").getField("node").alias("other"))
     # The hub stays the second of its pair, so that the join on it has large rows and Spark sees where it is skewed.
-    return chosen.groupBy(F.least(*_PAIR), F.greatest(*_PAIR)).agg(F.min(F.struct(*_PAIR)).alias("pair")).select("pair.*")
+    either_way = chosen.groupBy(F.least(*_PAIR), F.greatest(*_PAIR))
+    return either_way.agg(F.min(F.struct(*_PAIR)).alias("pair")).select("pair.*")
 
 
 def _untried(pairs: DataFrame, tried: DataFrame | None) -> DataFrame:

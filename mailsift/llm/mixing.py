@@ -175,14 +175,16 @@ def _cutoffs(rows: DataFrame) -> DataFrame:
     A histogram finds the bin in which that happens, so only a small share of even the largest source is sorted.
     """
     binned = rows.withColumn("bin", F.floor(F.col("priority") * PRIORITY_BINS))
-    bins = binned.groupBy("key", "target", "bin").agg(F.expr("sum(size) tokens"), F.expr("sum(floor(rate) * size) sure"))
+    bins = binned.groupBy("key", "target", "bin").agg(
+        F.expr("sum(size) AS tokens"), F.expr("sum(floor(rate) * size) AS sure")
+    )
     source = Window.partitionBy("key")
     shortfall = F.greatest(F.col("target") - F.sum("sure").over(source), F.lit(0))
     missing = shortfall - F.sum("tokens").over(source.orderBy("bin")) + F.col("tokens")
     edges = bins.withColumn("missing", missing).where("0 <= missing AND missing < tokens")
 
     at_edge = lookup(binned, edges.selectExpr("key", "bin AS edge", "missing"), ["key"]).where("bin = edge")
-    levels = at_edge.groupBy("key", "edge", "missing", "priority").agg(F.expr("sum(size) tokens"))
+    levels = at_edge.groupBy("key", "edge", "missing", "priority").agg(F.expr("sum(size) AS tokens"))
     overshoots = F.sum("tokens").over(source.orderBy("priority")) - F.col("tokens") / 2 > F.col("missing")
     first_left = F.min(F.when(F.col("overshoots"), F.col("priority")))
     cutoff = F.least(first_left, (F.max("edge") + 1) / PRIORITY_BINS, F.lit(1.0))

@@ -23,7 +23,8 @@ def shingle_sets(texts: pa.Array, n_words: int) -> list[np.ndarray]:
     """The hashes of each text's distinct shingles. A text of fewer words is one shingle, unless it has none."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     is_word = pc.binary_length(split.flatten()).to_numpy() > 0
-    words, owners = split.flatten().filter(is_word).dictionary_encode(), split.value_parent_indices().to_numpy()[is_word]
+    words = split.flatten().filter(is_word).dictionary_encode()
+    owners = split.value_parent_indices().to_numpy()[is_word]
     spellings = words.dictionary.cast(pa.large_binary()).to_numpy(False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
@@ -88,8 +89,9 @@ def prefix_length(n_tokens: int, size: int, percent: int) -> int:
 def are_linked(one: np.ndarray, one_size: int, other: np.ndarray, other_size: int, percent: int) -> bool:
     """Count the overlap up to the end of the shorter prefix, then filter on the suffixes before counting theirs."""
     needed = -(-percent * (one_size + other_size) // (100 + percent))
-    ends = one[prefix_length(len(one), one_size, percent) - 1], other[prefix_length(len(other), other_size, percent) - 1]
-    cut, other_cut = one.searchsorted(min(ends), "right"), other.searchsorted(min(ends), "right")
+    sides = (one, one_size), (other, other_size)
+    last = min(tokens[prefix_length(len(tokens), size, percent) - 1] for tokens, size in sides)
+    cut, other_cut = one.searchsorted(last, "right"), other.searchsorted(last, "right")
     needed -= _overlap(one[:cut], other[:other_cut])
     one, other = one[cut:], other[other_cut:]
     return least_distance(one, other) <= len(one) + len(other) - 2 * needed and _overlap(one, other) >= needed
