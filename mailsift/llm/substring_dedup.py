@@ -6,12 +6,13 @@ One suffix array over a whole corpus cannot be shared out, so the text is sharde
 2. The other windows go to their anchor's *home*, a block of one of the documents that have it. Neighbouring windows of
    a copied passage have one home, so they travel as one *segment*. Equal segments travel once.
 3. Homes are dealt into shards. A shard's suffix array shows which windows an earlier document has.
-4. The segments of a very common anchor are spread over several shards. The windows that come first in their shard meet
-   in a second round of suffix arrays, sharded by their own content.
+4. The segments of a very common anchor are spread over several shards. The stretches that come first in their shard go
+   through these steps a second time, with each window as its own anchor.
 """
 
+import sys
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import groupby
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from mailsift.llm.arrays import changes, offsets_of, pack, ranges, scrambled, slices, stable_order, unpack
 from mailsift.llm.chunks import CHUNK_BYTES, Repeats, map_with_repeats
-from mailsift.llm.columns import ROW_KEY, WIDE_HASH, keyed, let, wide_hash, with_row
+from mailsift.llm.columns import ROW_KEY, WIDE_HASH, keyed, let, row_key, wide_hash, with_row
 from mailsift.llm.induced_sort import sorted_suffixes
 from mailsift.llm.spill import Queue, Spill, Strip, Tape
 from mailsift.llm.stages import settle
@@ -66,25 +67,8 @@ def repeated_spans(docs: DataFrame, search: Search = Search()) -> DataFrame:
     Windows never cross documents and are judged on the input. Repeats within one id do not count, a null id loses to
     every other, and null texts and those shorter than a window lose nothing.
     """
-    found = map_with_repeats(
-        docs, partial(_list_anchors, search), partial(_cut_segments, search), _SEGMENTS, search.chunk_bytes
-    )
-    segments = settle(found.select("*", *wide_hash("bytes")))
-    distinct = settle(segments.groupBy(*WIDE_HASH, "home", "salts", "bytes").agg(F.min("rank").alias("rank")))
-
-    salted_home = F.xxhash64("home", F.pmod("high", "salts"))
-    runs = _search_shards(distinct.withColumn("offset", F.lit(0)), salted_home, search)
-    finalists = _open_windows(distinct.where("salts > 1"), runs, search)
-    runs = runs.unionByName(_search_shards(finalists, F.xxhash64("bytes"), search))
-
-    # A segment's first holder loses the runs that were found, and each later holder all of it.
-    whole = F.array(F.struct(F.lit(0).alias("first"), (F.length("bytes") - search.width).alias("last")))
-    verdicts = distinct.select(*WIDE_HASH, F.col("rank").alias("holder"), whole.alias("whole")).join(
-        _by_segment(runs), WIDE_HASH, "left"
-    )
-    held = segments.select(*WIDE_HASH, *ROW_KEY, "start").join(settle(verdicts), WIDE_HASH)
-    lost = held.selectExpr(*ROW_KEY, "start", "inline(if(rank > holder, whole, runs))")
-    return settle(_merged(lost.selectExpr(*ROW_KEY, "start + first AS start", f"start + last + {search.width} AS end")))
+    lost = _lost_windows(docs, (search.width + 1) // 2, search)
+    return settle(_merged(lost.selectExpr(*ROW_KEY, "first AS start", f"last + {search.width} AS end")))
 
 
 def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -105,7 +89,32 @@ def drop_repeated_substrings(docs: DataFrame, search: Search = Search()) -> Data
     return remove_spans(docs, repeated_spans(docs, search))
 
 
-def _search_shards(segments: DataFrame, route: Column, search: Search) -> DataFrame:
+def _lost_windows(docs: DataFrame, anchor: int, search: Search) -> DataFrame:
+    """``ROW_KEY`` with the ``first`` and ``last`` of each run of lost windows. Anchors have ``anchor`` bytes."""
+    list_hashes, cut = partial(_list_anchors, anchor, search), partial(_cut_segments, anchor, search)
+    found = map_with_repeats(docs, list_hashes, cut, _SEGMENTS, search.chunk_bytes)
+    segments = settle(found.select("*", *wide_hash("bytes")))
+    distinct = settle(segments.groupBy(*WIDE_HASH, "home", "salts", "bytes").agg(F.min("rank").alias("rank")))
+
+    runs, spread_out = _search_shards(distinct, search), distinct.where("salts > 1")
+    if spread_out.count():
+        stretches = settle(_open_stretches(spread_out, runs, search.width))
+        places = stretches.select(*row_key(), *WIDE_HASH, "start")
+        # With an anchor at every byte, a chunk has as many in an eighth of the text.
+        final = replace(search, hot_docs=sys.maxsize, chunk_bytes=search.chunk_bytes // 8 + 1)
+        more = _lost_windows(stretches, search.width, final).join(places, ROW_KEY)
+        runs = runs.union(more.selectExpr(*WIDE_HASH, "start + first", "start + last"))
+
+    # A segment's first holder loses the runs that were found, and each later holder all of it.
+    whole = F.array(F.struct(F.lit(0).alias("first"), (F.length("bytes") - search.width).alias("last")))
+    holders = distinct.select(*WIDE_HASH, F.col("rank").alias("holder"), whole.alias("whole"))
+    verdicts = settle(holders.join(_by_segment(runs), WIDE_HASH, "left"))
+    held = segments.select(*WIDE_HASH, *ROW_KEY, "start").join(verdicts, WIDE_HASH)
+    lost = held.selectExpr(*ROW_KEY, "start", "inline(if(rank > holder, whole, runs))")
+    return lost.selectExpr(*ROW_KEY, "start + first AS first", "start + last AS last")
+
+
+def _search_shards(segments: DataFrame, search: Search) -> DataFrame:
     """The runs of windows, per segment, that a segment of an earlier document in the same shard has."""
     spark = segments.sparkSession
     folder = Location(spark, shared_folder(spark)).qualified()
@@ -116,38 +125,39 @@ def _search_shards(segments: DataFrame, route: Column, search: Search) -> DataFr
             with Spill(folder, search.memory_bytes) as spill:
                 yield from _search_shard(shard, search.width, spill)
 
-    sharded = segments.select(F.pmod(route, F.lit(count)).alias("shard"), "rank", *WIDE_HASH, "offset", "bytes")
+    salted_home = F.xxhash64("home", F.pmod("high", "salts"))
+    sharded = segments.select(F.pmod(salted_home, F.lit(count)).alias("shard"), "rank", *WIDE_HASH, "bytes")
     # Sorting costs far more per byte than reading, so the partitions are not left to be coalesced by size.
     ordered = sharded.repartition(count, "shard").sortWithinPartitions("shard", "rank")
     return settle(ordered.mapInArrow(search_partition, _RUNS))
 
 
 def _by_segment(runs: DataFrame) -> DataFrame:
-    return runs.groupBy(*WIDE_HASH).agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    return runs.groupBy(*WIDE_HASH).agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs"))
 
 
-def _open_windows(segments: DataFrame, runs: DataFrame, search: Search) -> DataFrame:
-    """Each window outside the runs found so far, as a segment of its own."""
-    offsets = f"sequence(0, length(bytes) - {search.width})"
-    is_open = "runs IS NULL OR NOT exists(runs, run -> at BETWEEN run.first AND run.last)"
-    windows = segments.join(_by_segment(runs), WIDE_HASH, "left").selectExpr(
-        *WIDE_HASH, "rank", "bytes", f"explode(filter({offsets}, at -> {is_open})) AS `offset`"
-    )
-    return windows.withColumn("bytes", F.substring("bytes", F.col("offset") + 1, search.width))
+def _open_stretches(segments: DataFrame, runs: DataFrame, width: int) -> DataFrame:
+    """The windows between the runs found so far, as texts of the segment's first holder with their ``start`` in it."""
+    found, n_windows = F.coalesce("runs", F.array()), F.length("bytes") - width + 1
+    gaps = F.arrays_zip(F.array_prepend(found["last"], -1), F.array_append(found["first"], n_windows))
+    joined = segments.join(_by_segment(runs), WIDE_HASH, "left")
+    between = joined.select(*WIDE_HASH, "rank", "bytes", F.inline(gaps).alias("before", "after"))
+    text = f"string(substring(bytes, before + 2, after - before + {width - 2})) AS text"
+    return between.where("before + 1 < after").selectExpr(*WIDE_HASH, "before + 1 AS start", "rank AS doc_id", text)
 
 
 def _merged(spans: DataFrame) -> DataFrame:
     """Spans that overlap or touch, joined."""
     in_order = Window.partitionBy(*ROW_KEY).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    islands = spans.withColumn("opens", F.col("start") > reached).withColumn("island", F.count_if("opens").over(in_order))
+    marked = spans.withColumn("opens", F.col("start") > reached)
+    islands = marked.withColumn("island", F.count_if("opens").over(in_order))
     merged = islands.groupBy(*ROW_KEY, "island").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     return merged.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
-def _anchors(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+def _anchors(data: np.ndarray, offsets: np.ndarray, length: int, width: int) -> tuple[np.ndarray, ...]:
     """The runs of windows that share an anchor: its hash, and the run's document, first window and end."""
-    length = (width + 1) // 2
     firsts, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for begin in range(0, len(data) - width + 1, SCAN_BYTES):
         candidates = _string_hashes(data[begin : begin + SCAN_BYTES + width - 1], length)
@@ -179,19 +189,19 @@ def _string_hashes(data: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
-def _list_anchors(search: Search, chunk: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _list_anchors(anchor: int, search: Search, chunk: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Each document's anchors, with the home that it offers. All offers of one document win or lose together."""
     data, offsets = unpack(chunk["text"])
-    hashes, owners, firsts, _ = _anchors(data, offsets, search.width)
+    hashes, owners, firsts, _ = _anchors(data, offsets, anchor, search.width)
     _, distinct = np.unique(hashes + scrambled(owners.astype(np.uint64)), return_index=True)
     priorities = scrambled(chunk["rank"].to_numpy().astype(np.uint64) + np.uint64(1)).astype(np.uint32)
     homes = priorities[owners] + ((firsts - offsets[owners]) // HOME_BYTES).astype(np.uint32)
     return hashes[distinct], homes[distinct]
 
 
-def _cut_segments(search: Search, chunk: pa.Table, look_up: Callable[[np.ndarray], Repeats]) -> pa.Table:
+def _cut_segments(anchor: int, search: Search, chunk: pa.Table, look_up: Callable[[np.ndarray], Repeats]) -> pa.Table:
     data, offsets = unpack(chunk["text"])
-    hashes, *places = _anchors(data, offsets, search.width)
+    hashes, *places = _anchors(data, offsets, anchor, search.width)
     counts, homes = look_up(hashes)
     salts = -(-counts // search.hot_docs)
     owners, firsts, ends, homes, salts = (column[counts > 1] for column in (*places, homes, salts))
@@ -231,7 +241,7 @@ def _search_shard(batches: Iterator[pa.RecordBatch], width: int, spill: Spill) -
             opens_doc[0] = ranks[0] != last_rank
             doc_begins = np.maximum.accumulate(np.where(opens_doc, bounds[:-1], doc_begin))
             size, last_rank, doc_begin = bounds[-1], ranks[-1], doc_begins[-1]
-            identities = (part[name].to_numpy() for name in (*WIDE_HASH, "offset"))
+            identities = (part[name].to_numpy() for name in WIDE_HASH)
             tables.append(Strip(spill))
             tables[-1].append(np.column_stack([*identities, bounds[:-1], bounds[1:] - 1, doc_begins]))
             table_ends.append(size)
@@ -243,7 +253,7 @@ def _search_shard(batches: Iterator[pa.RecordBatch], width: int, spill: Spill) -
         by_position.push(repeats.take(stable_order(repeats[:, 0]), axis=0))
 
     for table, lane in zip(tables, by_position.lanes, strict=True):
-        highs, lows, shifts, begins, ends, doc_begins = table.pop_oldest().T
+        highs, lows, begins, ends, doc_begins = table.pop_oldest().T
         if lane:
             repeats = lane.pop_oldest()
             positions, earliest = repeats.take(stable_order(repeats[:, 0]), axis=0).T
@@ -251,7 +261,7 @@ def _search_shard(batches: Iterator[pa.RecordBatch], width: int, spill: Spill) -
             lost = (earliest < doc_begins[segment]) & (positions + width <= ends[segment])
             positions, segment = positions[lost], segment[lost]
             opens = changes(positions - np.arange(len(positions)))
-            windows, segment = positions + (shifts - begins)[segment], segment[opens]
+            windows, segment = positions - begins[segment], segment[opens]
             columns = [highs[segment], lows[segment], windows[opens], windows[np.roll(opens, -1)]]
             yield pa.record_batch(columns, [*WIDE_HASH, "first", "last"])
 
