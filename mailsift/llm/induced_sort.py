@@ -20,7 +20,7 @@ from mailsift.llm.spill import OUTSIDE, Queue, Strip, Tape, regrouped
 # LCP is the prefix shared with the previous suffix of the sweep. RUN is how often the first symbol repeats.
 KEY, POSITION, LCP, RUN, BEFORE = range(5)
 CARRIED, LOOK_AHEAD, UNKNOWN = 6, 5, -2
-LANES, MIN_LANE = 16, 4096
+LANES, MIN_LANE = 8, 16_384
 
 
 def sorted_suffixes(text: Tape, splitters: np.ndarray | None = None) -> Iterator[np.ndarray]:
@@ -76,7 +76,8 @@ def _sorted_valleys(text: Tape, splitters: np.ndarray) -> Iterator[np.ndarray]:
             open_rows = open_rows[undecided]
             width = min(4 * same.shape[1], LOOK_AHEAD * spill.batch // max(len(open_rows), 1))
             steps = rows[open_rows, LCP, None] + np.arange(width)
-            same = text.at(rows[open_rows, POSITION, None] + steps) == text.at(rows[open_rows - 1, POSITION, None] + steps)
+            own, neighbours = (text.at(rows[at, POSITION, None] + steps) for at in (open_rows, open_rows - 1))
+            same = own == neighbours
         previous = carried[-1:]
         yield rows[1:]
 
@@ -191,27 +192,28 @@ def _sweep(text: Tape, queue: Queue, sign: int) -> Iterator[np.ndarray]:
 
 def _with_inner_tuples(text: Tape, rows: np.ndarray, sign: int, limit: int) -> np.ndarray:
     """A lane of several symbols in final order, together with the few tuples that it induces into itself."""
-    layers, successors = [rows], [np.arange(len(rows))]
+    layers, successors, earlier = [rows], [np.arange(len(rows))], 0
     while len(inside := np.flatnonzero(_induces(layers[-1], sign) & (2 * sign * layers[-1][:, BEFORE] < limit))):
-        successors.append(inside + sum(map(len, layers[:-1])))
+        successors.append(earlier + inside)
+        earlier += len(layers[-1])
         layers.append(_predecessors(text, layers[-1][inside], sign))
     if len(layers) == 1:
         return rows
     every, successor = np.concatenate(layers), np.concatenate(successors)
 
     # Inner tuples of one key start level, after the queued ones, and are told apart by doubling along their successors.
-    inner = len(rows) + stable_order(every[len(rows) :, KEY])
-    rank = np.arange(len(every))
-    rank[: len(rows)] += np.searchsorted(every[inner, KEY], rows[:, KEY])
-    rank[inner] = np.searchsorted(rows[:, KEY], every[inner, KEY], "right") + _run_starts(every[inner, KEY])
-    jump = successor.copy()
-    for _ in range((len(layers) - 1).bit_length()):
-        pairs = rank[inner] * len(every) + rank[jump[inner]]
+    keys, rank, jump = every[:, KEY].copy(), np.empty_like(successor), successor.copy()
+    order = stable_order(keys)
+    rank[order] = np.arange(len(every))
+    tied = inner = order[order >= len(rows)]
+    rank[inner] = rank[inner[_run_starts(keys[inner])]]
+    while len(tied):
+        pairs = rank[tied] * len(every) + rank[jump[tied]]
         by_pair = np.argsort(pairs)
-        inner = inner[by_pair]
-        rank[inner] += _run_starts(pairs[by_pair]) - _run_starts(rank[inner])
-        jump[inner] = jump[jump[inner]]
-    order = np.empty_like(rank)
+        tied, starts = tied[by_pair], _run_starts(pairs[by_pair])
+        rank[tied] += starts - _run_starts(rank[tied])
+        jump[tied] = jump[jump[tied]]
+        tied = tied[np.bincount(starts)[starts] > 1]
     order[rank] = np.arange(len(every))
 
     # Each walks along its successors together with its neighbour, until they part or reach queued tuples.
@@ -219,12 +221,12 @@ def _with_inner_tuples(text: Tape, rows: np.ndarray, sign: int, limit: int) -> n
     walking = np.arange(len(inner))
     while len(walking):
         left, right = one[walking], other[walking]
-        walking = walking[(np.minimum(left, right) >= len(rows)) & (every[left, KEY] == every[right, KEY])]
+        walking = walking[(np.minimum(left, right) >= len(rows)) & (keys[left] == keys[right])]
         one[walking], other[walking] = successor[one[walking]], successor[other[walking]]
         shared[walking] += 1
     within_key, queued = np.ones(len(inner), np.int64), (one < other) & (other < len(rows))
     within_key[queued] = _range_minima(rows[:, LCP], one[queued] + 1, other[queued])
-    every[inner, LCP] = shared + _at_seam(every[one], every[other], within_key)
+    every[inner, LCP] = shared + _at_seam(every.take(one, axis=0), every.take(other, axis=0), within_key)
     return every.take(order, axis=0)
 
 
@@ -244,7 +246,8 @@ def _induces(rows: np.ndarray, sign: int) -> np.ndarray:
 
 def _predecessors(text: Tape, rows: np.ndarray, sign: int) -> np.ndarray:
     # Moving the whole block by one cell shifts the carried symbols of all rows at once.
-    earlier = np.roll(rows, -1)
+    earlier = np.empty(rows.shape, rows.dtype)
+    earlier.ravel()[:-1] = rows.ravel()[1:]
     keys = 2 * sign * rows[:, BEFORE]
     earlier[:, KEY], earlier[:, POSITION], earlier[:, -1] = keys, rows[:, POSITION] - 1, UNKNOWN
     earlier[:, RUN] = 1 + rows[:, RUN] * (keys == rows[:, KEY])

@@ -2,6 +2,7 @@
 
 import uuid
 import weakref
+from bisect import bisect
 from collections import deque
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -17,7 +18,7 @@ class Spill:
 
     def __init__(self, parent: str, memory_bytes: int):
         self.memory_bytes, self.held_bytes, self.written_bytes = memory_bytes, 0, 0
-        self.batch = max(memory_bytes // 1024, 4)
+        self.batch = max(memory_bytes // 2048, 4)
         self.strips = weakref.WeakSet()
         self._parent, self._files, self._folder, self._unread = parent, None, None, {}
 
@@ -111,10 +112,10 @@ class Queue:
 
     def push(self, rows: np.ndarray) -> None:
         """Add rows that are in order of their keys."""
-        ends = np.searchsorted(rows[:, 0], self.bounds)
-        sizes = np.diff(ends, prepend=0)
-        for lane in np.flatnonzero(sizes).tolist():
-            self.lanes[lane].append(rows[ends[lane] - sizes[lane] : ends[lane]].copy())
+        ends = rows[:, 0].searchsorted(self.bounds).tolist()
+        for lane, start, end in zip(self.lanes, [0, *ends], ends):
+            if start < end:
+                lane.append(rows[start:end].copy())
 
 
 class Tape:
@@ -122,7 +123,7 @@ class Tape:
 
     def __init__(self, spill: Spill, parts: Iterable[np.ndarray]):
         self.spill, self._pages, self._ends = spill, [], [0]
-        for symbols in regrouped(parts, 64 * spill.batch):
+        for symbols in regrouped(parts, 128 * spill.batch):
             self._pages.append(Strip(spill))
             self._pages[-1].append(symbols)
             self._ends.append(self._ends[-1] + len(symbols))
@@ -139,8 +140,10 @@ class Tape:
 
     def at(self, positions: np.ndarray) -> np.ndarray:
         """The symbols at these positions, or ``OUTSIDE``. Each page that they touch is read once."""
+        low, high = bisect(self._ends, positions.min(initial=len(self))), bisect(self._ends, positions.max(initial=0))
+        if 0 < low == high <= len(self._pages):
+            return self._page(low - 1).take(positions - self._ends[low - 1]).astype(positions.dtype)
         found = np.full(positions.shape, OUTSIDE, positions.dtype)
-        low, high = np.searchsorted(self._ends, [positions.min(initial=len(self)), positions.max(initial=0)], "right")
         for page in range(max(low - 1, 0), min(high, len(self._pages))):
             on_page = (positions >= self._ends[page]) & (positions < self._ends[page + 1])
             if on_page.any():

@@ -32,8 +32,10 @@ from mailsift.sources.filesystem import Location
 
 HOME_BYTES = 512
 SEGMENT_WINDOWS = 1024
+PERIODIC_WINDOWS = 60
 SCAN_BYTES = 2**15
 SEPARATOR = 256
+SPREAD = 4
 
 _SEGMENTS = "rank long, version long, start long, home long, salts long, bytes binary"
 _RUNS = "high long, low long, first long, last long"
@@ -127,8 +129,9 @@ def _search_shards(segments: DataFrame, search: Search) -> DataFrame:
 
     salted_home = F.xxhash64("home", F.pmod("high", "salts"))
     sharded = segments.select(F.pmod(salted_home, F.lit(count)).alias("shard"), "rank", *WIDE_HASH, "bytes")
-    # Sorting costs far more per byte than reading, so the partitions are not left to be coalesced by size.
-    ordered = sharded.repartition(count, "shard").sortWithinPartitions("shard", "rank")
+    # Sorting costs far more per byte than reading, so the shards are spread more thinly than their size would suggest.
+    partitions = SPREAD * min(count, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ordered = sharded.repartition(partitions, "shard").sortWithinPartitions("shard", "rank")
     return settle(ordered.mapInArrow(search_partition, _RUNS))
 
 
@@ -204,14 +207,17 @@ def _cut_segments(anchor: int, search: Search, chunk: pa.Table, look_up: Callabl
     hashes, *places = _anchors(data, offsets, anchor, search.width)
     counts, homes = look_up(hashes)
     salts = -(-counts // search.hot_docs)
-    owners, firsts, ends, homes, salts = (column[counts > 1] for column in (*places, homes, salts))
+    hashes, owners, firsts, ends, homes, salts = (column[counts > 1] for column in (hashes, *places, homes, salts))
 
     opens = changes(owners) | changes(homes) | changes(salts) | (firsts != np.roll(ends, 1))
     starts, stops = firsts[opens], ends[np.roll(opens, -1)]
-    n_parts = -((starts - stops) // SEGMENT_WINDOWS)
-    run = np.repeat(np.flatnonzero(opens), n_parts)
-    starts = firsts[run] + SEGMENT_WINDOWS * ranges(np.zeros_like(n_parts), n_parts)
-    lengths = np.minimum(np.repeat(stops, n_parts) - starts, SEGMENT_WINDOWS) + search.width - 1
+    # Text with a short period is the slowest to sort. Cut small, its parts are mostly equal and travel once.
+    is_periodic = np.add.reduceat(~changes(hashes), np.flatnonzero(opens)) > 1
+    most = np.where(is_periodic, PERIODIC_WINDOWS, SEGMENT_WINDOWS)
+    n_parts = -((starts - stops) // most)
+    run, stops, most = (np.repeat(column, n_parts) for column in (np.flatnonzero(opens), stops, most))
+    starts = firsts[run] + most * ranges(np.zeros_like(n_parts), n_parts)
+    lengths = np.minimum(stops - starts, most) + search.width - 1
     return pa.table(
         {
             **{name: chunk[name].take(owners[run]) for name in ROW_KEY},
