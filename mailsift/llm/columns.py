@@ -51,6 +51,11 @@ def wide_hash(value: Column | str) -> list[Column]:
     return [F.xxhash64(F.lit(seed), value).alias(name) for seed, name in enumerate(WIDE_HASH)]
 
 
+def chance(*values: Column | str) -> Column:
+    """A number strictly between 0 and 1 that looks random, but depends only on the values."""
+    return (F.shiftrightunsigned(F.xxhash64(*values), 12) + 0.5) / 2**52
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """``ROW_KEY`` and the struct ``row``, inside which the caller's columns cannot clash with an operator's."""
     return docs.select(*row_key(), F.struct("*").alias("row"))

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsift.llm.arrays import slices
-from mailsift.llm.columns import valid_text, with_fields
-from mailsift.operators.joins import BROADCAST_BYTES, fits_broadcast
+from mailsift.llm.columns import chance, valid_text, with_fields
+from mailsift.operators.joins import BROADCAST_BYTES, Lookup, fits_broadcast
 from mailsift.session import materialize
 
 UNDETERMINED = "und"
@@ -21,6 +21,9 @@ LEVEL = 5
 # Further into a frame, a text matches itself rather than the dictionary. Each such part gets a frame of its own.
 FRAME_BYTES = 4096
 
+# So many times the texts needed are drawn, because some will be copies or have no letter.
+SPARE_DRAWS = 4
+
 _LETTER = r"\p{L}"
 _IGNORED = (string.digits + string.punctuation).encode()
 
@@ -28,23 +31,24 @@ _IGNORED = (string.digits + string.punctuation).encode()
 def fit_dictionaries(examples: DataFrame, passages: int = 1000, passage_chars: int = 256) -> dict[str, bytes]:
     """A raw-content dictionary for each ``lang``, from a bounded sample: one passage each of ``passages`` texts.
 
-    Hashes choose the texts and the place in each, so the contents do not depend on order, partitioning or copies.
+    Hashes choose the texts and the place in each, so the contents do not depend on order or partitioning.
     The commonest language comes first. Rows without a ``lang`` or without a letter teach nothing. Dictionaries that
     together exceed the broadcast budget are refused.
     """
-    texts = examples.select(F.col("lang").cast("string"), valid_text().alias("text"))
-    usable = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+    texts = examples.select(F.col("lang").cast("string"), valid_text().alias("text")).where("lang IS NOT NULL")
+    sizes = Lookup(texts.groupBy("lang").agg(F.count("*").alias("n_texts")), ["lang"])
+    drawn = sizes.join(texts).withColumn("draw", chance("text")).where(f"draw * n_texts < {SPARE_DRAWS * passages}")
     start = F.pmod(F.hash("text"), F.greatest(F.length("text") - passage_chars + 1, F.lit(1))) + 1
-    drawn = usable.select("lang", F.substring("text", start, passage_chars).alias("passage"))
+    passage = F.substring("text", start, passage_chars).alias("passage")
+    candidates = drawn.where(F.col("text").rlike(_LETTER)).select("lang", "n_texts", "draw", passage).distinct()
 
-    # Spark applies a limit of up to 1000 on a row number before the shuffle too, so no language is a hot key.
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("passage"), "passage")
-    sample = drawn.distinct().withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= passages)
-    contents = sample.groupBy("lang").agg(F.expr("listagg(passage, ' ') WITHIN GROUP (ORDER BY place) AS content"))
-    contents = materialize(contents.join(texts.groupBy("lang").count(), "lang"))
+    by_hash = Window.partitionBy("lang").orderBy("draw", "passage")
+    sample = candidates.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= passages)
+    content = F.expr("listagg(passage, ' ') WITHIN GROUP (ORDER BY place) AS content")
+    contents = materialize(sample.groupBy("lang", "n_texts").agg(content))
     if not fits_broadcast(contents):
         raise ValueError(f"the dictionaries exceed {BROADCAST_BYTES}: raise it or take fewer passages")
-    found = sorted(contents.collect(), key=lambda row: (-row["count"], row.lang))
+    found = sorted(contents.collect(), key=lambda row: (-row.n_texts, row.lang))
     return {row.lang: _folded(pa.array([row.content]))[0] for row in found}
 
 

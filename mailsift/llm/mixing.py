@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailsift.llm.columns import rank, whole_text, with_row, word_count
+from mailsift.llm.columns import chance, rank, whole_text, with_row, word_count
 from mailsift.operators.joins import Lookup, fits_broadcast, lookup
 from mailsift.operators.ordering import with_position
 from mailsift.session import materialize
@@ -159,7 +159,7 @@ def _with_priority(rows: DataFrame, mix: Mix) -> DataFrame:
 
     A priority is below one half with the probability of the rate's fraction, and is 1 for a whole rate.
     """
-    draw = (F.shiftrightunsigned(F.xxhash64("rank", F.lit(mix.seed)), 12) + 0.5) / 2**52
+    draw = chance("rank", F.lit(mix.seed))
     fraction = F.col("rate") % 1
     priority = draw * (1 - fraction) / (draw * (1 - fraction) + (1 - draw) * fraction)
     return rows.withColumn("rate", _rate(mix)).withColumn("priority", priority)

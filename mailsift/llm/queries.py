@@ -10,6 +10,7 @@ from mailsift.llm.neighbours import with_next
 from mailsift.llm.substring_dedup import drop_repeated_substrings
 from mailsift.llm.tokenizing import tokenizer_path
 from mailsift.operators.joins import having_keys
+from mailsift.session import materialize
 from mailsift.sources.filesystem import Location, literal_glob
 from mailsift.sources.tables import MIN_SPLIT_BYTES
 
@@ -31,7 +32,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.repartition(cores) if is_small else docs
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: str, training: toxicity.Training = toxicity.Training()) -> DataFrame:
     """Score every document for toxicity, having learnt from the two thirds that are not ``held_out``.
 
     Their labels give the confirmed toxic documents and the toxic share; no document is ever taken as clean. Null
@@ -42,8 +43,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts = labels.groupBy("doc_id").agg(F.max((F.col("toxic") == 1).cast("int")).alias("toxic"))
     prior = verdicts.select(F.avg("toxic")).first()[0] or 0.0
 
-    training = read_table(spark, data_dir, "documents").select("doc_id", "text").where(~held_out)
-    model = toxicity.fit(having_keys(training, verdicts.where("toxic = 1").select("doc_id")), training, prior)
+    # The bound on confirmed documents is applied to their ids, so that the texts need not be shuffled to find them.
+    confirmed = verdicts.where("toxic = 1").select("doc_id").orderBy(F.xxhash64("doc_id")).limit(training.max_toxic)
+    unlabelled = read_table(spark, data_dir, "documents").select("doc_id", "text").where(~held_out)
+    model = toxicity.fit(having_keys(unlabelled, materialize(confirmed)), unlabelled, prior, training)
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     return toxicity.with_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.llm.arrays import ranges, slices
-from mailsift.llm.columns import valid_text
+from mailsift.llm.columns import chance, valid_text
 from mailsift.session import materialize
 
 # Besides each word, its beginnings of these lengths are terms, so that inflected forms share their evidence.
@@ -102,7 +102,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def _sample(docs: DataFrame, size: int) -> DataFrame:
     share = size / max(docs.count(), 1)
     texts = docs.select(valid_text().alias("text"))
-    return texts.where(F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53 < share).distinct()
+    return texts.where(chance("text") < share).distinct()
 
 
 def _terms_of(texts: pa.Array, vocabulary: pa.Array | None, most: int = MAX_COUNT) -> tuple[pa.ListArray, pa.Array]:
