@@ -43,6 +43,14 @@ def running_totals(
 
 
 def with_position(rows: DataFrame, order: Column | str, name: str) -> DataFrame:
-    """Number the rows from 0 along ``order``, which must be unique."""
-    counted = running_totals(rows, order, {"_seen": "1"})
-    return counted.selectExpr(*(f"`{column}`" for column in rows.columns), f"_seen - 1 AS `{name}`")
+    """Number the rows from 0 along ``order``, which must be unique.
+
+    Spark numbers the rows of a sorted range consecutively as they pass, so unlike a sum this needs only one shuffle.
+    """
+    in_ranges = rows.repartitionByRange(order).sortWithinPartitions(order)
+    ranged = materialize(in_ranges.selectExpr("*", "spark_partition_id() _range", "monotonically_increasing_id() _id"))
+    sizes = ranged.groupBy("_range").agg(F.count("*").alias("_size"), F.max("_id").alias("_last"))
+    shifts = sizes.selectExpr("_range", "sum(_size) OVER (ORDER BY _range) - 1 - _last AS _shift")
+    # There is one shift per shuffle partition, whatever the number of rows.
+    shifted = ranged.join(F.broadcast(shifts), "_range")
+    return shifted.selectExpr(*(f"`{column}`" for column in rows.columns), f"_id + _shift AS `{name}`")
