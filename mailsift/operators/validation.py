@@ -4,7 +4,8 @@ In an *experiment* one fold is set aside for the test. Each other fold is valida
 validation counts are pooled into a summary, and a final model scores the test fold.
 
 Every split is scored in the same pass over the examples, so the number of passes does not depend on the number of
-folds or widths.
+folds or widths. Examples are computed once for counting and again for scoring, because a checkpoint of them would be
+two to three times the size of the corpus. Pass a checkpoint where they are costlier to compute than to store.
 """
 
 from __future__ import annotations
@@ -58,8 +59,6 @@ def train_and_score(
     """Train on one set of documents and score another, with exact terms, hashed terms or both."""
     if not lexicon and not hashings:
         raise ValueError("choose lexicon features, hashed features or both")
-    if lexicon and hashings:
-        training, test = materialize(training), materialize(test)
     results = []
     if lexicon:
         results.append(NaiveBayes.train(training).score(test))
@@ -75,7 +74,6 @@ def out_of_fold_models(examples: DataFrame, smoothing: float = 1.0) -> NaiveBaye
 
 def score_out_of_fold(examples: DataFrame, smoothing: float = 1.0) -> DataFrame:
     """Score every example by a model that has not seen its fold."""
-    examples = materialize(examples)
     return out_of_fold_models(examples, smoothing).score(examples)
 
 
@@ -126,7 +124,6 @@ def experiment(
     layout.require_enough_folds()
     layout.require_test_fold()
     left_out = None if refit else layout.last_validation_fold
-    examples = materialize(examples)
     counts = materialize(tally(hold_out(examples, test_fold)[0], "fold"))
     predictions = experiment_models(counts, test_fold, left_out, smoothing).score(examples)
     return in_stages(fold_results(predictions, folds, hashings), test_fold)

@@ -78,7 +78,7 @@ def cross_validate_lexicon(
     data = MailData(spark, data_dir, stop_file)
     folds = materialize(data.folds())
     FoldLayout.of(folds).require_enough_folds()
-    folds, documents = hold_out(folds, test_fold)[0], materialize(data.training(test_fold))
+    folds, documents = hold_out(folds, test_fold)[0], data.training(test_fold)
     counts = materialize(tally(documents, "fold").unionByName(empty_term_counts(folds)))
     models = NaiveBayes.leaving_each_fold_out(counts)
     results = confusion(models.score(documents), "fold", groups=folds).join(models.classes, "fold", "left")

@@ -93,7 +93,9 @@ def experiment_on_folders(
     folds, hashings = read_folds(spark, root), hashings_for(mode, widths)
     test_fold, stop_list = fold_at(folds, test_index), read_stop_list(spark, stop_file)
     documents = to_documents(read_corpus(spark, root).drop("name"), stop_list)
-    sections = to_sections(experiment(to_examples(documents, hashings), folds, test_fold, hashings, refit))
+    # Opening every mail file a second time would cost more than storing the examples.
+    examples = materialize(to_examples(documents, hashings))
+    sections = to_sections(experiment(examples, folds, test_fold, hashings, refit))
     this_run = append_text(sections, f"{output_folder(spark, output)}/report", "text", [stage_order(), "fold"])
     return from_sections(read_paragraphs(spark, this_run))
 
