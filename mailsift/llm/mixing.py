@@ -129,14 +129,16 @@ def _rate(mix: Mix) -> Column:
 def _tilts(cells: DataFrame, sources: DataFrame, mix: Mix) -> DataFrame:
     """Newton's method on the dual. The cut-off bends it, so a step that leaves the known bracket bisects instead."""
     state = sources.selectExpr("*", "0D AS tilt", "double('-inf') AS low", "double('inf') AS high")
-    strategy = "broadcast" if fits_broadcast(state) else "merge"
+    is_small = fits_broadcast(state)
     tokens = F.col("n_docs") * F.col("size")
     gradient = F.sum(tokens * _rate(mix)) - F.col("target")
     curvature = F.sum(F.when(_tilted(mix) <= mix.max_copies, tokens * _tilted(mix) * _moment(mix)))
 
     for _ in range(MAX_STEPS):
-        joined = cells.join(state.hint(strategy), "key").groupBy(*state.columns)
-        measured = materialize(joined.agg(gradient.alias("gradient"), curvature.alias("curvature")))
+        joined = cells.join(state.hint("broadcast" if is_small else "merge"), "key").groupBy(*state.columns)
+        measured = joined.agg(gradient.alias("gradient"), curvature.alias("curvature"))
+        # A state that fits a broadcast is stored as one file per step, not as one per shuffle partition.
+        measured = materialize(measured.coalesce(1) if is_small else measured)
         measured = measured.withColumn("solved", F.abs("gradient") <= F.col("target") * TOLERANCE)
         if measured.selectExpr("count_if(NOT solved)").first()[0] == 0:
             return measured.select(*sources.columns, "tilt")
