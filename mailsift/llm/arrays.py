@@ -16,6 +16,8 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     while start < len(texts):
         stop = max(start + 1, int(np.searchsorted(ends, ends[start] + limit, "right")) - 1)
         yield slice(start, stop)
+        # Workers outlive their tasks, and Arrow would keep what it has freed for itself.
+        pa.default_memory_pool().release_unused()
         start = stop
 
 
