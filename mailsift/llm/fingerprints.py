@@ -4,10 +4,10 @@ Plain MinHash sees a set. Here repeats of a k-mer are numbered, so their count m
 hashes its minimal k-mers in the order of the text, so moving a passage matters too.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.llm.columns import WORD, count_below, let, words
+from mailsift.llm.columns import WORD, count_below, let, with_fields, words
 
 _LOW_HALF = 2**32 - 1
 
@@ -42,6 +42,15 @@ def signature(text: Column, k: int = 2, tuple_size: int = 2, slots: int = 64, to
     return let(hashed, lambda kmers: let(_numbered(kmers), lambda ring: slots_of(kmers, ring)))
 
 
+def with_signature(docs: DataFrame, text: str = "text", name: str = "signature", **settings: int | str) -> DataFrame:
+    """Add or replace the column ``name``: the :func:`signature` of the column ``text``. Needs no shuffle.
+
+    It is computed once, however many later expressions use it. A null text has the signature of an empty one. Ids
+    are not read, so null ids and repeated rows pass through.
+    """
+    return with_fields(docs, F.struct(signature(F.col(text), **settings).alias(name)))
+
+
 def likeness(one: Column, other: Column) -> Column:
     """The share of slots in which two signatures agree."""
     agreeing = F.filter(F.zip_with(one, other, lambda left, right: left == right), lambda same: same)

@@ -105,6 +105,12 @@ def fingerprint_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint in hexadecimal, to be stored and compared with those of a later crawl."""
+    signed = fingerprints.with_signature(read_documents(spark, data_dir).select("doc_id", "text"))
+    return signed.select("doc_id", fingerprints.as_hex(F.col("signature")).alias("fingerprint"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of 150% of the corpus takes from each document, with sources weighing 3, 1, 2 in turn."""
     weights = mixing.cyclic_weights(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)

@@ -5,7 +5,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from mailsift.llm.fingerprints import as_hex, likeness, signature
+from mailsift.llm.fingerprints import as_hex, likeness, signature, with_signature
 from mailsift.llm.neighbours import with_next
 from tests.llm import brute_force
 from tests.llm.corpus import awkward, edited, frame, plan_of, prose, same_rows, with_clashes
@@ -66,6 +66,14 @@ def test_characters_as_tokens_and_texts_without_any(spark):
     assert spark.range(1).select(as_hex(F.lit([-1, 10]))).first()[0] == "ffffffff0000000a"
 
 
+@pytest.mark.parametrize("rows", [awkward(), []], ids=["awkward", "empty"])
+def test_signing_a_table_keeps_its_rows_and_other_columns(spark, rows):
+    docs = with_clashes(frame(spark, rows))
+    expected = docs.withColumn("signature", as_hex(signature(F.col("text"), slots=8))).collect()
+    signed = with_signature(docs.withColumn("signature", F.lit("old")), slots=8)
+    same_rows(signed.withColumn("signature", as_hex(F.col("signature"))), expected)
+
+
 @pytest.mark.parametrize("rows", [awkward(), [(7, None)], []], ids=["awkward", "single", "empty"])
 def test_each_row_is_paired_with_the_next(spark, tiny_broadcasts, rows):
     ring = sorted(((doc_id, text or "") for doc_id, text in rows), key=lambda row: (-brute_force.order(row[0]), row[1]))

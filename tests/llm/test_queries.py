@@ -64,6 +64,12 @@ def test_edited_copies_are_nearer_than_the_next_document(spark, data):
     assert len(found) == len(texts) and all(1 > row.near_edited > row.near_next for row in found[:24])
 
 
+def test_fingerprints_are_equal_only_for_equal_words(spark, data):
+    found = dict(queries.document_fingerprints(spark, data).collect())
+    pairs = {(tuple(brute_force.words(text)), found[at]) for at, text in documents()}
+    assert len(pairs) == len(dict(pairs)) == len(set(found.values()))
+
+
 def test_quality_verdicts(spark, data):
     verdicts = queries.quality_ledger(spark, data).select("doc_id", "base_failed", "kept")
     same_rows(verdicts, [(at, at >= 28, at < 26) for at, _ in documents()])
