@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.llm import fingerprints, language, line_dedup, mixing, packing, quality, token_counts, toxicity
-from mailsift.llm.columns import whole_text, with_fields
+from mailsift.llm.columns import whole_text
 from mailsift.llm.jaccard import JaccardJoin
-from mailsift.llm.neighbours import with_next
 from mailsift.llm.substring_dedup import drop_repeated_substrings
 from mailsift.llm.tokenizing import tokenizer_path
 from mailsift.operators.joins import having_keys
@@ -82,29 +81,6 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(whole_text(), 256).alias("kept_sha256"))
 
 
-def fingerprint_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's fingerprint, and how alike it is to those of an edited copy and of an unrelated document.
-
-    The unrelated one is the next by descending id. In the edited copy, its beginning replaces the last third. The gap
-    between the two likenesses shows where a threshold for near copies belongs on this corpus.
-    """
-    docs = with_next(read_table(spark, data_dir, "documents"), signature=fingerprints.signature(F.col("text")))
-    docs = docs.withColumn("n_chars", F.length("text").cast("long")).withColumn(
-        "edited", F.expr("concat(left(text, n_chars - n_chars div 3), left(next.text, n_chars div 3))")
-    )
-    signed = with_fields(docs, F.struct(fingerprints.signature(F.col("edited")).alias("edited_signature")))
-    own, edited = F.col("signature"), F.col("edited_signature")
-    return signed.select(
-        "doc_id",
-        "n_chars",
-        F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprints.as_hex(own).alias("fingerprint"),
-        fingerprints.as_hex(edited).alias("edited_fingerprint"),
-        fingerprints.likeness(own, edited).alias("near_edited"),
-        fingerprints.likeness(own, F.col("next.signature")).alias("near_next"),
-    )
-
-
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, to be stored and compared with those of a later crawl."""
     signed = fingerprints.with_signature(read_documents(spark, data_dir).select("doc_id", "text"))

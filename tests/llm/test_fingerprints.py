@@ -6,9 +6,8 @@ import xxhash
 from pyspark.sql import functions as F
 
 from mailsift.llm.fingerprints import as_hex, likeness, signature, with_signature
-from mailsift.llm.neighbours import with_next
 from tests.llm import brute_force
-from tests.llm.corpus import awkward, edited, frame, plan_of, prose, same_rows, with_clashes
+from tests.llm.corpus import awkward, edited, frame, prose, same_rows, with_clashes
 
 
 def spark_hash(*values: bytes) -> int:
@@ -72,12 +71,3 @@ def test_signing_a_table_keeps_its_rows_and_other_columns(spark, rows):
     expected = docs.withColumn("signature", as_hex(signature(F.col("text"), slots=8))).collect()
     signed = with_signature(docs.withColumn("signature", F.lit("old")), slots=8)
     same_rows(signed.withColumn("signature", as_hex(F.col("signature"))), expected)
-
-
-@pytest.mark.parametrize("rows", [awkward(), [(7, None)], []], ids=["awkward", "single", "empty"])
-def test_each_row_is_paired_with_the_next(spark, tiny_broadcasts, rows):
-    ring = sorted(((doc_id, text or "") for doc_id, text in rows), key=lambda row: (-brute_force.order(row[0]), row[1]))
-    paired = with_next(with_clashes(frame(spark, rows)), n=F.length("text"))
-    expected = [(*row, *after, len(after[1])) for row, after in zip(ring, ring[1:] + ring[:1])]
-    same_rows(paired.select("doc_id", "text", "next.*"), expected)
-    assert "SinglePartition" not in plan_of(paired)

@@ -55,15 +55,6 @@ def test_substring_digests(spark, data):
     same_rows(queries.repeated_substrings(spark, data), expected)
 
 
-def test_edited_copies_are_nearer_than_the_next_document(spark, data):
-    texts = [text or "" for _, text in documents()]
-    found = sorted(queries.fingerprint_sensitivity(spark, data).collect())
-    for row, text, following in zip(found, texts, texts[-1:] + texts, strict=False):
-        third = len(text) // 3
-        assert row[1:3] == (len(text), sha256((text[: len(text) - third] + following[:third]).encode()))
-    assert len(found) == len(texts) and all(1 > row.near_edited > row.near_next for row in found[:24])
-
-
 def test_fingerprints_are_equal_only_for_equal_words(spark, data):
     found = dict(queries.document_fingerprints(spark, data).collect())
     pairs = {(tuple(brute_force.words(text)), found[at]) for at, text in documents()}
