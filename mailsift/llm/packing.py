@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 from mailsift.llm.arrays import offsets_of, pack, ranges, slices, unpack
 from mailsift.llm.columns import valid_text, whole_text
+from mailsift.llm.plain_words import PlainWords
 from mailsift.llm.tokenizing import SharedTokenizer, load_tokenizer
 
 ENCODE_WORDS = 8192
@@ -119,13 +120,21 @@ def assign(lengths: Sequence[int], packing: Packing) -> Iterator[tuple[int, int,
                 heapq.heappush(waiting, (-rooms[sequence], sequence))
 
 
-def _stretch_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], pa.Array]:
-    def encode(stretches: list[str]) -> Iterator[list[int]]:
-        for start in range(0, len(stretches), ENCODE_WORDS):
-            some = stretches[start : start + ENCODE_WORDS]
-            yield from (encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False))
+def _stretch_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
+    plain_words, id_lists = PlainWords(tokenizer), pa.list_(pa.uint32())
 
-    return lambda stretches: pa.array(encode(stretches), pa.list_(pa.uint32()))
+    def by_tokenizer(stretches: pa.Array) -> pa.Array:
+        encodings = tokenizer.encode_batch_fast(stretches.to_numpy(False).tolist(), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], id_lists)
+
+    def encode(stretches: pa.Array) -> pa.Array:
+        is_plain, parts = plain_words.accepts(stretches), [pa.array([], id_lists)]
+        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        for rows, way in ((plain, plain_words.encode), (others, by_tokenizer)):
+            parts += [way(stretches.take(rows[at : at + ENCODE_WORDS])) for at in range(0, len(rows), ENCODE_WORDS)]
+        return pa.concat_arrays(parts).take(np.argsort(np.concatenate([plain, others]), kind="stable"))
+
+    return encode
 
 
 def _cut_to_capacity(

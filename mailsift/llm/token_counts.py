@@ -43,7 +43,7 @@ def with_token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     return docs.withColumn("n_tokens", count_tokens(valid_text()))
 
 
-def _stretch_counter(tokenizer: Tokenizer, whole: frozenset[str]) -> Callable[[list[str]], pa.Array]:
+def _stretch_counter(tokenizer: Tokenizer, whole: frozenset[str]) -> Callable[[pa.Array], pa.Array]:
     specials = sorted((token.content for token in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
     around_specials = re.compile("|".join(map(re.escape, specials)) or "(?!)").split
     normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer is not None else str
@@ -57,4 +57,4 @@ def _stretch_counter(tokenizer: Tokenizer, whole: frozenset[str]) -> Callable[[l
                 total += 1 if pre_token in whole else len(merge(pre_token))
         return total
 
-    return lambda stretches: pa.array(map(count, stretches), pa.int32())
+    return lambda stretches: pa.array(map(count, stretches.to_numpy(False)), pa.int32())

@@ -1,7 +1,8 @@
 """Exact tokenisation that looks at each distinct word once.
 
 A tokenizer never merges across the boundaries of its pre-tokens, and the white space before a word is such a
-boundary. Cutting there gives stretches, mostly one word with its punctuation, of which nine in ten were seen before.
+boundary. For most, so is a word's closing full stop or comma. Cutting there gives stretches, mostly one word, of which
+nine in ten were seen before.
 """
 
 import os
@@ -21,6 +22,7 @@ MEMO_BYTES = 64 * 2**20
 
 # In UTF-8, every white space character beyond ASCII begins with one of these bytes.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _PROBE = "It's  one of the 12 345 tests,\n\nand\tthat  is ... all \r\n of it. "
 
 
@@ -52,14 +54,15 @@ def load_tokenizer(path: str) -> Tokenizer:
 class WordMemo:
     """Applies ``compute`` to the stretches of texts. Results are remembered up to ``MEMO_BYTES``, then afresh."""
 
-    def __init__(self, tokenizer: Tokenizer, compute: Callable[[list[str]], pa.Array]):
-        self._word_leads = _word_leads(tokenizer)
+    def __init__(self, tokenizer: Tokenizer, compute: Callable[[pa.Array], pa.Array]):
+        self._word_leads, self._marks = _word_leads(tokenizer), _separate_marks(tokenizer)
         self._compute = compute
-        self._known, self._results = pa.array([], pa.string()), compute([])
+        self._known = pa.array([], pa.string())
+        self._results = compute(self._known)
 
     def __call__(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The result for each stretch, and the offsets of the texts among the stretches."""
-        stretches, offsets = _cut(texts, self._word_leads)
+        stretches, offsets = _cut(texts, self._word_leads, self._marks)
         encoded = stretches.dictionary_encode()
         distinct = encoded.dictionary
 
@@ -72,7 +75,7 @@ class WordMemo:
         slots[slots < 0] = len(self._known) + np.arange(len(unseen))
 
         self._known = pa.concat_arrays([self._known, unseen])
-        self._results = pa.concat_arrays([self._results, self._compute(unseen.to_numpy(False).tolist())])
+        self._results = pa.concat_arrays([self._results, self._compute(unseen)])
         results = self._results.take(slots)
         if self._known.nbytes + self._results.nbytes > MEMO_BYTES:
             self._known, self._results = distinct, results
@@ -108,12 +111,27 @@ def _word_leads(tokenizer: Tokenizer) -> np.ndarray:
     return leads
 
 
-def _cut(texts: pa.Array, word_leads: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+def _separate_marks(tokenizer: Tokenizer) -> bytes:
+    """Of the full stop and the comma, those that begin a pre-token of their own after a letter."""
+    specials = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer is not None else str
+
+    def pre_tokens(*texts: str) -> list[str]:
+        return [string for text in texts for string, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalize(text))]
+
+    marks = (mark for mark in ".," if mark not in specials)
+    return bytes(ord(mark) for mark in marks if pre_tokens(f" word{mark}") == pre_tokens(" word", mark))
+
+
+def _cut(texts: pa.Array, word_leads: np.ndarray, marks: bytes = b"") -> tuple[pa.Array, np.ndarray]:
     data, offsets = unpack(texts)
     before = data[:-1]
     spaces = np.flatnonzero((before == 0x20) | ((before >= 0x09) & (before <= 0x0D)))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces] = word_leads[data[spaces + 1]]
     is_cut[offsets] = True
+    for mark in marks:
+        closing = np.flatnonzero((data[1:] == mark) & is_cut[2:]) + 1
+        is_cut[closing] |= _IS_LETTER[data[closing - 1]]
     cuts = np.flatnonzero(is_cut)
     return pack(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
