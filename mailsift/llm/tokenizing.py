@@ -129,6 +129,8 @@ def _cut(texts: pa.Array, word_leads: np.ndarray, marks: bytes = b"") -> tuple[p
     spaces = np.flatnonzero((before == 0x20) | ((before >= 0x09) & (before <= 0x0D)))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces] = word_leads[data[spaces + 1]]
+    # White space that ends a text precedes no word, whatever the next text begins with.
+    is_cut[offsets[1:] - 1] = False
     is_cut[offsets] = True
     for mark in marks:
         closing = np.flatnonzero((data[1:] == mark) & is_cut[2:]) + 1

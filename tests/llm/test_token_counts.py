@@ -38,12 +38,19 @@ def test_a_tokenizer_whose_tokens_span_words_is_refused(tmp_path):
         load_tokenizer(str(tmp_path / "spanning.json"))
 
 
+def test_a_text_is_cut_alike_whatever_follows_it():
+    memo = WordMemo(load_tokenizer(tokenizer_path(COUNTING_TOKENIZER)), lambda stretches: stretches)
+    stretches, offsets = memo(pa.array(["", "one, two.\n\n", "next... 1."]))
+    assert stretches.to_pylist() == ["one", ",", " two.\n\n", "next...", " 1."]
+    assert offsets.tolist() == [0, 0, 3, 5]
+
+
 def test_the_memo_computes_once_and_forgets_when_full(monkeypatch):
     asked = []
 
     def lengths(stretches):
-        asked.extend(stretches)
-        return pa.array(map(len, stretches), pa.int32())
+        asked.extend(stretches.to_pylist())
+        return pa.array(map(len, stretches.to_pylist()), pa.int32())
 
     memo = WordMemo(load_tokenizer(tokenizer_path(COUNTING_TOKENIZER)), lengths)
     memo(pa.array([" a bb a"]))
