@@ -6,14 +6,20 @@ in progress, whose names end in ``._COPYING_``.
 
 from __future__ import annotations
 
+import logging
+
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 
 from mailsift.operators.bounded import literal_column
 from mailsift.operators.folds import in_folds
 from mailsift.operators.terms import StopList, stop_list_from
+from mailsift.session import materialize
+from mailsift.sources.file_tree import FileTree
 from mailsift.sources.filesystem import Location, literal_glob
 
 BYTES_PER_TASK = 16 * 2**20
+FILES_PER_TASK = 25_000
 
 _READ_OPTIONS = {
     "recursiveFileLookup": True,
@@ -22,21 +28,19 @@ _READ_OPTIONS = {
     "fs.file.impl.disable.cache": True,
 }
 
+log = logging.getLogger(__name__)
+
 
 def read_corpus(spark: SparkSession, root: str) -> DataFrame:
     """One row per non-empty file directly in a fold: ``file_path``, ``contents``, ``fold``, ``name`` and ``label``.
 
-    Bytes that are not UTF-8 are read as U+FFFD.
+    Bytes that are not UTF-8 are read as U+FFFD. The folds are listed by tasks, unless only Hadoop can reach the root.
     """
     root = _existing(spark, root).qualified()
-    # Unlike the text source, this one gives paths unescaped and does not take a name's ending for a compression.
-    files = spark.read.format("binaryFile").options(**_READ_OPTIONS).load(literal_glob(root))
-    # Spark reckons megabytes for opening a file, and would start a task for every few dozen mails.
-    listed_bytes = int(files._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    tasks = max(spark.sparkContext.defaultParallelism, listed_bytes // BYTES_PER_TASK)
-    below_root = f"substring(path, {len(root.rstrip('/')) + 2}) AS file_path"
-    mails = files.where("length > 0").selectExpr(below_root, "make_valid_utf8(string(content)) AS contents")
-    return in_folds(mails.coalesce(tasks))
+    tree = FileTree.at(root)
+    files = _listed_on_driver(spark, root) if tree is None else _listed_in_tasks(spark, tree)
+    texts = "make_valid_utf8(string(path)) AS file_path", "make_valid_utf8(string(content)) AS contents"
+    return in_folds(files.selectExpr(*texts))
 
 
 def read_folds(spark: SparkSession, root: str) -> DataFrame:
@@ -52,6 +56,28 @@ def read_stop_list(spark: SparkSession, path: str | None) -> StopList:
     return stop_list_from(spark.read.text(literal_glob(_existing(spark, path).qualified())).toDF("line_text"))
 
 
+def _listed_in_tasks(spark: SparkSession, tree: FileTree) -> DataFrame:
+    """The ``path`` below the root and the ``content`` of the non-empty files in its immediate folders."""
+    cores = spark.sparkContext.defaultParallelism
+    folds = tree.children(literal_column(spark, "path binary", [b""]), FileType.Directory)
+    paths = materialize(tree.children(folds.repartition(cores), FileType.File))
+    # Ranges spread a large fold over many tasks, and leave each task few folds to write.
+    spread = paths.repartitionByRange(max(cores, paths.count() // FILES_PER_TASK), "path")
+    return tree.read(spread).where("length(content) > 0")
+
+
+def _listed_on_driver(spark: SparkSession, root: str) -> DataFrame:
+    """The ``path`` below the root and the ``content`` of the non-empty files at any depth."""
+    log.warning("PyArrow cannot reach %s, so the driver has to hold the list of all its files", root)
+    # Unlike the text source, this one gives paths unescaped and does not take a name's ending for a compression.
+    files = spark.read.format("binaryFile").options(**_READ_OPTIONS).load(literal_glob(root))
+    # Spark reckons megabytes for opening a file, and would start a task for every few dozen mails.
+    listed_bytes = int(files._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    tasks = max(spark.sparkContext.defaultParallelism, listed_bytes // BYTES_PER_TASK)
+    below_root = f"substring(path, {len(root.rstrip('/')) + 2}) AS path"
+    return files.where("length > 0").selectExpr(below_root, "content").coalesce(tasks)
+
+
 def _existing(spark: SparkSession, path: str) -> Location:
     location = Location(spark, path)
     if not location.exists():
