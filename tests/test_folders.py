@@ -5,9 +5,11 @@ import os
 import pytest
 from pyarrow import fs
 
-from mailsift.sources import file_tree
+from mailsift.plans import corpus
+from mailsift.sources import file_tree, folders
 from mailsift.sources.file_tree import FileTree
 from mailsift.sources.folders import read_corpus
+from mailsift.sources.versions import publish
 from tests.compare import assert_rows
 from tests.test_experiments import write_files
 
@@ -43,3 +45,13 @@ def test_a_store_that_only_hadoop_reaches_gives_the_same_mails(spark, root):
 
 def test_a_root_without_folds_has_no_mails(spark, tmp_path):
     assert read_corpus(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_large_fold_is_ingested_by_many_tasks_without_a_list_on_the_driver(spark, tmp_path, monkeypatch):
+    files, listed = {f"only/{i}": f"mail {i}" for i in range(200)}, []
+    monkeypatch.setattr(folders, "FILES_PER_TASK", 20)
+    monkeypatch.setattr(corpus, "publish", lambda rows, *to: listed.extend(rows.inputFiles()) or publish(rows, *to))
+    table = corpus.ingest_folders(spark, write_files(tmp_path / "mail", files), output=str(tmp_path))
+    assert listed == []
+    assert_rows(table, [(*path.split("/"), 0, text) for path, text in files.items()])
+    assert len(list(tmp_path.glob("corpus/*/fold=only/part-*"))) == 10
