@@ -2,11 +2,14 @@
 
 Spark can neither group within an array nor index into a shared one. With built-ins, each takes a row per vector
 entry and an aggregation keyed by mail, which is several times slower and adds a shuffle.
+
+The working arrays take many times the bytes of a batch, and a worker keeps the memory that it once needed. Hashing and
+scoring therefore go through a batch in slices, and hand back each slice's result before they start on the next.
 """
 
 import hashlib
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,36 +22,75 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 VECTORS_TYPE = "array<struct<signed: boolean, width: int, features: array<int>, counts: array<int>>>"
 
+ENTRIES_PER_SLICE = 2**16
+
 
 def hashed_vectors(terms: Column | str, hashings: Sequence[tuple[int, bool]]) -> Column:
     """One sparse vector per ``(width, signed)`` pair, with ascending features and no zeros.
 
-    Buckets and signs are those of :mod:`mailsift.functions.hashing`. Each distinct term of a batch is hashed
+    Buckets and signs are those of :mod:`mailsift.functions.hashing`. Each distinct term of a slice is hashed
     once, however many widths there are.
     """
     pairs = [(width, signed) for width, signed in hashings]
 
     @F.arrow_udf(VECTORS_TYPE)
-    def hash_terms(mails: pa.Array) -> pa.Array:
-        encoded = mails.flatten().dictionary_encode()
-        vocabulary = encoded.dictionary.to_numpy(zero_copy_only=False)
-        digests = b"".join([hashlib.md5(term.encode(), usedforsecurity=False).digest() for term in vocabulary])
-        hashes = (np.frombuffer(digests, ">u8")[::2] >> 4).astype(np.int64)
-        odd = np.fromiter(map(len, vocabulary), np.int64, len(vocabulary)) & 1
-        owners, occurrences = mails.value_parent_indices().to_numpy(), encoded.indices.to_numpy()
-
-        size, vectors = len(mails), []
-        for width, signed in pairs:
-            codes = (hashes % width << 1) | (odd if signed else 1)
-            settings = [pa.repeat(signed, size), pa.repeat(pa.scalar(width, pa.int32()), size)]
-            columns = [*settings, *_sum_buckets(owners, codes[occurrences], size)]
-            vectors.append(pa.StructArray.from_arrays(columns, ["signed", "width", "features", "counts"]))
-        by_mail = np.arange(len(pairs) * size).reshape(len(pairs), size).T.ravel()
-        return pa.ListArray.from_arrays(np.arange(size + 1) * len(pairs), pa.concat_arrays(vectors).take(by_mail))
+    def hash_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for (mails,) in _in_slices((batch,) for batch in batches):
+            yield _hash_mails(mails, pairs)
 
     return hash_terms(terms)
 
 
+def hashed_vectors_by(terms: Column | str, choice: str, hashings: Sequence[Sequence[tuple[int, bool]]]) -> Column:
+    """Like :func:`hashed_vectors`, with the pairs ``hashings[n]`` where ``choice`` is n. One worker serves them all."""
+    choices = [[(width, signed) for width, signed in own] for own in hashings]
+
+    @F.arrow_udf(f"array<{VECTORS_TYPE}>")
+    def hash_terms(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for mails, chosen in _in_slices(batches):
+            rows, numbers = np.arange(len(mails)), chosen.to_numpy(zero_copy_only=False)
+            only = (mails.take(pa.array(rows, mask=numbers != number)) for number in range(len(choices)))
+            yield _side_by_side([_hash_mails(own, pairs) for own, pairs in zip(only, choices)])
+
+    return hash_terms(terms, choice)[F.col(choice)]
+
+
+def _in_slices(batches: Iterable[Sequence[pa.Array]]) -> Iterator[list[pa.Array]]:
+    """Cut batches into runs of rows whose lists in the first column fit a slice. A longer list is a slice by itself."""
+    for columns in batches:
+        ends = np.concatenate([[0], np.cumsum(columns[0].value_lengths().fill_null(0).to_numpy())])
+        start = 0
+        while start < len(columns[0]):
+            stop = max(start + 1, int(np.searchsorted(ends, ends[start] + ENTRIES_PER_SLICE, "right")) - 1)
+            yield [column[start:stop] for column in columns]
+            start = stop
+        pa.default_memory_pool().release_unused()
+
+
+def _hash_mails(mails: pa.Array, pairs: Sequence[tuple[int, bool]]) -> pa.Array:
+    encoded = mails.flatten().dictionary_encode()
+    vocabulary = encoded.dictionary.to_numpy(zero_copy_only=False)
+    digests = b"".join([hashlib.md5(term.encode(), usedforsecurity=False).digest() for term in vocabulary])
+    hashes = (np.frombuffer(digests, ">u8")[::2] >> 4).astype(np.int64)
+    odd = np.fromiter(map(len, vocabulary), np.int64, len(vocabulary)) & 1
+    owners, occurrences = mails.value_parent_indices().to_numpy(), encoded.indices.to_numpy()
+
+    size, vectors = len(mails), []
+    for width, signed in pairs:
+        codes = (hashes % width << 1) | (odd if signed else 1)
+        settings = [pa.repeat(signed, size), pa.repeat(pa.scalar(width, pa.int32()), size)]
+        columns = [*settings, *_sum_buckets(owners, codes[occurrences], size)]
+        vectors.append(pa.StructArray.from_arrays(columns, ["signed", "width", "features", "counts"]))
+    return _side_by_side(vectors)
+
+
+def _side_by_side(columns: Sequence[pa.Array]) -> pa.Array:
+    """For each row, the list of its values in the columns."""
+    size = len(columns[0])
+    by_row = np.arange(len(columns) * size).reshape(len(columns), size).T.ravel()
+    return pa.ListArray.from_arrays(np.arange(size + 1) * len(columns), pa.concat_arrays(columns).take(by_row))
+
+
 def _sum_buckets(owners: np.ndarray, codes: np.ndarray, size: int) -> tuple[pa.Array, pa.Array]:
     """Sum the signs per owner and bucket. A code is a bucket followed by one bit, which is set for +1."""
     keys = np.sort(owners << 32 | codes)
@@ -64,7 +106,6 @@ def _sum_buckets(owners: np.ndarray, codes: np.ndarray, size: int) -> tuple[pa.A
 def dot_products(features: Column | str, counts: Column | str, starts: Column | str, weights: Broadcast) -> Column:
     """The vector's dot product with each of the dense vectors that begin at ``starts`` in ``weights``."""
 
-    @F.arrow_udf("array<double>")
     def weigh(features: pa.Array, counts: pa.Array, starts: pa.Array) -> pa.Array:
         owners = features.value_parent_indices().to_numpy()
         positions, values = features.flatten().to_numpy(), counts.flatten().to_numpy()
@@ -78,7 +119,12 @@ def dot_products(features: Column | str, counts: Column | str, starts: Column |
             products[slots[has_nth]] = np.bincount(owners, found * values, len(features))[has_nth]
         return pa.ListArray.from_arrays(offsets, products)
 
-    return weigh(features, counts, starts)
+    @F.arrow_udf("array<double>")
+    def weigh_slices(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for columns in _in_slices(batches):
+            yield weigh(*columns)
+
+    return weigh_slices(features, counts, starts)
 
 
 def hinge_sums(weights: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.functions.hashing import bucket_of, sign_of
-from mailsift.functions.sparse import hashed_vectors
+from mailsift.functions.sparse import hashed_vectors, hashed_vectors_by
 from mailsift.operators.bounded import literal_column
 
 WIDTHS = (100, 300, 1000, 3000, 10000)
@@ -84,11 +84,8 @@ def to_vectors(documents: DataFrame, hashings: Iterable[Hashing]) -> DataFrame:
 
 def to_vectors_by(documents: DataFrame, choice: str, hashings: Sequence[Iterable[Hashing]]) -> DataFrame:
     """Like :func:`to_vectors`, but a row with n in the column ``choice`` gets only ``hashings[n]``."""
-    vectors = (
-        hashed_vectors(F.when(F.col(choice) == number, F.col("terms")).otherwise(F.array()), sorted(set(own)))
-        for number, own in enumerate(hashings)
-    )
-    return documents.select("*", F.inline_outer(F.array(*vectors)[F.col(choice)])).drop("terms")
+    vectors = hashed_vectors_by("terms", choice, [sorted(set(own)) for own in hashings])
+    return documents.select("*", F.inline_outer(vectors)).drop("terms")
 
 
 def to_examples(documents: DataFrame, hashings: Iterable[Hashing] | None) -> DataFrame:
