@@ -32,7 +32,7 @@ class KeyedTable:
     """A full copy plus the upserts made since. Of the rows with one key, the last by ``order`` counts.
 
     An upsert writes only its own rows, as one new version, so it happens whole or not at all. A large copy is
-    partitioned by a hash of the key and sorted within each bucket, so that the rows which a small upsert replaces are
+    partitioned by a hash of the key and sorted within each file, so that the rows which a small upsert replaces are
     found by reading a few Parquet pages.
     """
 
@@ -115,7 +115,8 @@ class KeyedTable:
             self._copies.write(version, rows)
             return
         column = f"{_BUCKET_PREFIX}{n_buckets}"
-        bucketed = rows.repartition(n_buckets, *self.keys).withColumn(column, self._bucket(n_buckets))
+        # Unlike a repartition, this lets Spark divide a bucket among tasks by the bytes that it really has.
+        bucketed = rows.hint("rebalance", n_buckets, *self.keys).withColumn(column, self._bucket(n_buckets))
         self._copies.write(version, bucketed.sortWithinPartitions(column, *self.keys), [column])
 
     def _read_copy(self, version: int, wanted: DataFrame | None = None) -> DataFrame:

@@ -82,6 +82,20 @@ def test_a_large_table_is_searched_in_the_buckets_of_the_keys_only(spark, tmp_pa
     assert table.find(readings(spark)).isEmpty()
 
 
+def test_a_large_bucket_is_written_by_several_tasks(spark, tmp_path, set_conf):
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    rows = spark.range(16_000, numPartitions=8).selectExpr("string(id) AS key", "0 AS time", "md5(string(id)) AS kind")
+    table = KeyedTable(spark, str(tmp_path), ["key"], ["time"])
+    table.create(rows, expected_bytes=2 * keyed.BUCKET_BYTES)
+
+    parts = [pq.read_table(file)["key"].to_pylist() for file in tmp_path.rglob("part-*")]
+    assert max(map(len, parts)) <= 16_000 / 6
+    assert all(keys == sorted(keys) for keys in parts)
+    assert sorted(int(key) for keys in parts for key in keys) == list(range(16_000))
+    wanted = rows.where("key LIKE '%000'")
+    assert_rows(table.find(wanted), rows_of(wanted))
+
+
 def test_upserts_and_their_summary_across_a_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed, "COMPACTION_INTERVAL", 2)
     monkeypatch.setattr(keyed, "BUCKET_BYTES", 2000)
